@@ -9,14 +9,14 @@ state_end)`` the state lasts.
 Neighbours are found per device in event-time order.  A single window
 partitioned by device would put every event of a busy vehicle into one task,
 so :func:`pair_events` orders events within (device, time chunk) groups and
-then stitches the chunks together through a small per-chunk summary.  Work per
-task is bounded by one device's events in one chunk, and the summary has at
-most one row per device and chunk.
+then stitches neighbouring chunks together through their first and last
+events only.  Work per task is bounded by one device's events in one chunk,
+and the stitching window holds at most two rows per device and chunk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.rules import FLEET_LIFECYCLE, Lifecycle
@@ -96,10 +96,6 @@ def label_providers(
     ).drop("_directory_id", "_provider_name")
 
 
-def _neighbour(link: Column, field: str) -> Column:
-    return link.getField(field)
-
-
 def pair_events(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add the type and whole-second time of each event's neighbours on its device.
 
@@ -108,12 +104,15 @@ def pair_events(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -
     ``prev_event_type``, ``prev_date``, ``next_event_type`` and ``next_date``;
     the previous/next columns are NULL at either end of a device's sequence.
 
-    ``chunk_seconds`` sets the time chunks the ordering is split into; events
-    without a time share one chunk ordered after all others.
+    The order is cut into time chunks of ``chunk_seconds`` (events without a
+    time share one chunk ordered after all others).  A window per (device,
+    chunk) finds the neighbours inside each chunk.  Only the first and last
+    event of a chunk can have a neighbour in another chunk; those edge rows,
+    at most two per device and chunk, are ordered per device by a second
+    window that supplies the missing neighbour, and joined back by a union.
     """
-    ts = F.col("timestamp")
+    ts, event_id = F.col("timestamp"), F.col("id")
     keys = ["_dev_key", "_dev_null", "_chunk"]
-    device_keys = keys[:2]
     tagged = events.withColumns(
         {
             "this_date": seconds_to_timestamp(ms_to_seconds(ts)),
@@ -122,66 +121,35 @@ def pair_events(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -
             "_chunk": F.coalesce(floor_div(ts, chunk_seconds * 1000), F.lit(_LAST_CHUNK)),
         }
     )
-
-    within = Window.partitionBy(*keys).orderBy(ts.asc_nulls_last(), F.col("id").asc())
+    within = Window.partitionBy(*keys).orderBy(ts.asc_nulls_last(), event_id.asc())
     ordered = tagged.withColumns(
         {
-            "_lag_type": F.lag("event_type").over(within),
-            "_lag_date": F.lag("this_date").over(within),
-            "_lead_type": F.lead("event_type").over(within),
-            "_lead_date": F.lead("this_date").over(within),
-            "_is_head": F.row_number().over(within) == 1,
+            "prev_event_type": F.lag("event_type").over(within),
+            "prev_date": F.lag("this_date").over(within),
+            "next_event_type": F.lead("event_type").over(within),
+            "next_date": F.lead("this_date").over(within),
+            "_pos": F.row_number().over(within),
             "_is_tail": F.lead(F.lit(True)).over(within).isNull(),
         }
     )
+    head, tail = F.col("_pos") == 1, F.col("_is_tail")
+    inside = ordered.filter(~(head | tail))
 
-    # First and last event of every chunk, found by aggregation on the same
-    # order key, then linked to the neighbouring chunks of the same device.
-    order_key = F.struct(ts.alias("ts"), F.col("id").alias("id"))
-    edge = F.struct(F.col("event_type").alias("type"), F.col("this_date").alias("date"))
-    chunks = tagged.groupBy(*keys).agg(
-        F.min_by(edge, order_key).alias("_head"),
-        F.max_by(edge, order_key).alias("_tail"),
-    )
-    across = Window.partitionBy(*device_keys).orderBy("_chunk")
-    links = chunks.select(
-        *keys,
-        F.lag("_tail").over(across).alias("_prev_link"),
-        F.lead("_head").over(across).alias("_next_link"),
-    )
-
-    head, tail = F.col("_is_head"), F.col("_is_tail")
-    prev_link, next_link = F.col("_prev_link"), F.col("_next_link")
-    return (
-        ordered.join(links, keys, "left")
-        .withColumns(
-            {
-                "prev_event_type": F.when(head, _neighbour(prev_link, "type")).otherwise(
-                    F.col("_lag_type")
-                ),
-                "prev_date": F.when(head, _neighbour(prev_link, "date")).otherwise(
-                    F.col("_lag_date")
-                ),
-                "next_event_type": F.when(tail, _neighbour(next_link, "type")).otherwise(
-                    F.col("_lead_type")
-                ),
-                "next_date": F.when(tail, _neighbour(next_link, "date")).otherwise(
-                    F.col("_lead_date")
-                ),
-            }
-        )
-        .drop(
-            *keys,
-            "_lag_type",
-            "_lag_date",
-            "_lead_type",
-            "_lead_date",
-            "_is_head",
-            "_is_tail",
-            "_prev_link",
-            "_next_link",
-        )
+    # Position within the chunk keeps exact repeats in the same order as above.
+    across = Window.partitionBy(*keys[:2]).orderBy(F.col("_chunk").asc(), F.col("_pos").asc())
+    edges = ordered.filter(head | tail).withColumns(
+        {
+            "prev_event_type": F.when(head, F.lag("event_type").over(across)).otherwise(
+                F.col("prev_event_type")
+            ),
+            "prev_date": F.when(head, F.lag("this_date").over(across)).otherwise(F.col("prev_date")),
+            "next_event_type": F.when(tail, F.lead("event_type").over(across)).otherwise(
+                F.col("next_event_type")
+            ),
+            "next_date": F.when(tail, F.lead("this_date").over(across)).otherwise(F.col("next_date")),
+        }
     )
+    return inside.unionByName(edges).drop(*keys, "_pos", "_is_tail")
 
 
 def classify_state(pairs: DataFrame, rules: Lifecycle = FLEET_LIFECYCLE) -> DataFrame:

@@ -125,6 +125,21 @@ def test_chunked_pairing_matches_brute_force(spark, rows, chunk):
         assert (r["prev_event_type"], prev_s, r["next_event_type"], next_s) == expected[r["id"]]
 
 
+def test_repeated_rows_at_chunk_edges(spark):
+    # Exact copies fill whole chunks, so both edges of a chunk are copies.
+    rows = []
+    for k, event_type in enumerate(["register", "provider_drop_off", "reserve", "trip_start"]):
+        for _ in range(2):
+            rows.append(dict(id=k, device_id="r", event_type=event_type, timestamp=BASE_S * 1000 + k * 5000))
+    got = states.pair_events(events_frame(spark, rows), chunk_seconds=5).collect()
+    by_type = defaultdict(list)
+    for r in got:
+        by_type[r["event_type"]].append((r["prev_event_type"], r["next_event_type"]))
+    assert sorted(by_type["register"], key=str) == sorted([(None, "register"), ("register", "provider_drop_off")], key=str)
+    assert sorted(by_type["reserve"]) == [("provider_drop_off", "reserve"), ("reserve", "trip_start")]
+    assert sorted(by_type["trip_start"], key=str) == sorted([("reserve", "trip_start"), ("trip_start", None)], key=str)
+
+
 def test_chunked_pairing_matches_single_window(spark):
     rng = random.Random(3)
     rows = []

@@ -74,3 +74,21 @@ def reconcile(
     if mismatches_only:
         out = out.filter(metric.isNotNull() & qa.isNotNull() & (metric != qa))
     return out.distinct()
+
+
+def reconcile_summary(comparison: DataFrame) -> DataFrame:
+    """Per metric name, how the published series and the recomputed one agree.
+
+    ``comparison`` is :func:`reconcile` output with ``how="full"``.  Counts
+    bins that match, bins whose counts differ (including a NULL published
+    count), bins only published and bins only recomputed.
+    """
+    published = F.col("time_bin_size").isNotNull()
+    recomputed = F.col("qa_count").isNotNull()
+    both = published & recomputed
+    return comparison.groupBy("name").agg(
+        F.count_if(both & (F.col("is_match") == 1)).alias("n_match"),
+        F.count_if(both & (F.col("is_match") == 0)).alias("n_mismatch"),
+        F.count_if(published & ~recomputed).alias("n_published_only"),
+        F.count_if(~published & recomputed).alias("n_recomputed_only"),
+    )

@@ -305,6 +305,23 @@ FROM ({_published(900000)}) m
 FULL OUTER JOIN ({EVENT_COUNTS_15M}) q
   ON q.qa_time_bin_start = m.time_bin_start AND q.qa_name = m.name"""
 
+RECONCILE_SUMMARY_15M = f"""
+SELECT name,
+       count(*) FILTER (WHERE time_bin_size IS NOT NULL AND qa_count IS NOT NULL AND is_match = 1) AS n_match,
+       count(*) FILTER (WHERE time_bin_size IS NOT NULL AND qa_count IS NOT NULL AND is_match = 0) AS n_mismatch,
+       count(*) FILTER (WHERE time_bin_size IS NOT NULL AND qa_count IS NULL) AS n_published_only,
+       count(*) FILTER (WHERE time_bin_size IS NULL AND qa_count IS NOT NULL) AS n_recomputed_only
+FROM ({RECONCILE_FULL_15M})
+GROUP BY name"""
+
+INVALID_TRANSITIONS = (
+    _STATES
+    + f"""
+SELECT id, provider_id, device_id, event_type AS this_event_type, {_ts('d_s')} AS this_date,
+       state, next_event_type, {_ts('next_s')} AS next_date
+FROM st WHERE is_state_valid = 0 AND next_event_type IS NOT NULL"""
+)
+
 INTERVAL_SLICES_1D = (
     _STATES
     + f""",

@@ -109,6 +109,23 @@ def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.transition_matrix(states.pair_events(_events(spark, data_dir)))
 
 
+def invalid_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events followed on their device by an event the lifecycle does not allow."""
+    flagged = states.classify_state(
+        states.validate_transitions(states.pair_events(_events(spark, data_dir)))
+    )
+    return transitions.invalid_transitions(flagged).select(
+        "id",
+        "provider_id",
+        "device_id",
+        F.col("event_type").alias("this_event_type"),
+        "this_date",
+        "state",
+        "next_event_type",
+        "next_date",
+    )
+
+
 # --- event counts and reconciliation ----------------------------------------
 
 
@@ -193,6 +210,11 @@ def reconcile_full_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reconcile(spark, data_dir, QUARTER_HOUR, how="full")
 
 
+def reconcile_summary_15m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric name: 15-minute bins matched, differing, only published, only recomputed."""
+    return reconcile.reconcile_summary(_reconcile(spark, data_dir, QUARTER_HOUR, how="full"))
+
+
 def reconcile_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched reconciliation rows at 15 minutes, 1 hour and 1 day, stacked."""
     events = _events(spark, data_dir)

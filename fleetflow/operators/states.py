@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.rules import FLEET_LIFECYCLE, Lifecycle
 from fleetflow.functions.time import floor_div, ms_to_seconds, seconds_to_timestamp
+from fleetflow.session import checkpoint_root
 
 UNKNOWN_PROVIDER = "unknown"
 
@@ -30,6 +31,10 @@ DEFAULT_CHUNK_SECONDS = 3600
 # Directories up to this many providers are broadcast to the event scan.
 MAX_BROADCAST_PROVIDERS = 100_000
 
+# Up to this many per-device boundary times (two per device) are broadcast
+# when cutting the log to a report window.
+MAX_BROADCAST_BOUNDS = 2_000_000
+
 _LAST_CHUNK = 2**63 - 1  # chunk of events without a time: ordered after all others
 
 STATE_TABLE_COLUMNS = [
@@ -152,6 +157,52 @@ def pair_events(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -
     return inside.unionByName(edges).drop(*keys, "_pos", "_is_tail")
 
 
+def events_near_window(
+    events: DataFrame,
+    start_s: int,
+    end_s: int,
+    max_broadcast_rows: int = MAX_BROADCAST_BOUNDS,
+) -> DataFrame:
+    """The events needed for the state intervals that overlap ``[start_s, end_s)``.
+
+    An interval overlapping the window either starts inside it, or belongs to
+    a device's last event before it; its end is the device's next event,
+    inside the window or the first one after it.  So the events inside the
+    window, plus every event at a device's last time before the window and at
+    its first time after it, give exactly the same intervals over the window
+    as the whole log.  (Only the intervals and states of events overlapping
+    the window are meant to be read from the result: boundary events lack
+    their outer neighbours.)
+
+    The per-device boundary times come from partial aggregations over two
+    columns, at most two rows per device.  They are computed once and stored
+    in the shared checkpoint folder; when they number at most
+    ``max_broadcast_rows`` they are broadcast to a map-side semi-join that
+    picks the boundary events, otherwise the semi-join shuffles.
+    """
+    ts = F.col("timestamp")
+    lo_ms, hi_ms = F.lit(start_s * 1000), F.lit(end_s * 1000)
+    keyed = events.withColumns(
+        {
+            "_dev_key": F.coalesce(F.col("device_id"), F.lit("")),
+            "_dev_null": F.col("device_id").isNull(),
+        }
+    )
+    device = ["_dev_key", "_dev_null"]
+    last_before = keyed.filter(ts < lo_ms).groupBy(*device).agg(F.max(ts).alias("timestamp"))
+    first_after = keyed.filter(ts >= hi_ms).groupBy(*device).agg(F.min(ts).alias("timestamp"))
+    checkpoint_root(events.sparkSession)
+    computed = last_before.unionByName(first_after).persist()
+    bounds = computed.checkpoint()
+    computed.unpersist()
+    if bounds.count() <= max_broadcast_rows:
+        bounds = F.broadcast(bounds)
+    outside = keyed.filter((ts < lo_ms) | (ts >= hi_ms))
+    at_bounds = outside.join(bounds, [*device, "timestamp"], "left_semi").drop(*device)
+    inside = events.filter((ts >= lo_ms) & (ts < hi_ms))
+    return inside.unionByName(at_bounds)
+
+
 def classify_state(pairs: DataFrame, rules: Lifecycle = FLEET_LIFECYCLE) -> DataFrame:
     """Add ``state``: the state an event's exact type puts the vehicle in."""
     return pairs.withColumn("state", rules.state_of(F.col("event_type")))

@@ -34,6 +34,12 @@ def _intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.vehicle_intervals(_events(spark, data_dir))
 
 
+def _intervals_near(spark: SparkSession, data_dir: str, grid) -> DataFrame:
+    """Intervals overlapping ``grid``'s span, paired from the events near it only."""
+    events = states.events_near_window(_events(spark, data_dir), grid.origin, grid.span_end)
+    return states.vehicle_intervals(events)
+
+
 # --- the vehicle state table -------------------------------------------------
 
 
@@ -280,12 +286,14 @@ def trip_duration_1d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_snapshots_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vehicles per state in each minute of the snapshot day."""
-    return snapshots.state_snapshots(_intervals(spark, data_dir), G.SNAPSHOT_MINUTES)
+    intervals = _intervals_near(spark, data_dir, G.SNAPSHOT_MINUTES)
+    return snapshots.state_snapshots(intervals, G.SNAPSHOT_MINUTES)
 
 
 def snapshot_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Max, min and mean minute snapshots per state at 15 minutes, 1 hour and 1 day."""
-    minute = snapshots.state_snapshots(_intervals(spark, data_dir), G.SNAPSHOT_MINUTES)
+    intervals = _intervals_near(spark, data_dir, G.SNAPSHOT_MINUTES)
+    minute = snapshots.state_snapshots(intervals, G.SNAPSHOT_MINUTES)
     return snapshots.snapshot_rollup(minute, G.SNAPSHOT_ROLLUPS)
 
 

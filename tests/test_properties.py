@@ -249,3 +249,21 @@ def test_input_order_changes_nothing(spark):
     a = states.build_vehicle_state(events_frame(spark, rows), directory)
     b = states.build_vehicle_state(events_frame(spark, shuffled).repartition(7), directory)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_window_cut_gives_the_same_window_metrics(spark):
+    rng = random.Random(21)
+    rows = _random_states(rng, 6, 500)
+    # Devices idle across the window: their only interval starts before it.
+    rows.append(dict(id=10_000, device_id="idle", timestamp=(GRID.origin - 7200) * 1000,
+                     recorded=0, event_type="reserve"))
+    rows.append(dict(id=10_001, device_id="idle", timestamp=(GRID.origin + 9 * 3600) * 1000,
+                     recorded=0, event_type="trip_start"))
+    events = events_frame(spark, rows)
+    window = Grid(GRID.origin + 1800, GRID.origin + 5400, 60)
+    near = states.vehicle_intervals(states.events_near_window(events, window.origin, window.span_end))
+    full = states.vehicle_intervals(events)
+    for metric in (snapshots.state_snapshots, occupancy.state_seconds):
+        a, b = metric(near, window), metric(full, window)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert snapshots.state_snapshots(near, window).filter(F.col("state") == "reserved").count() > 0

@@ -130,3 +130,29 @@ def bin_indexes(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last)).otherwise(
         F.array().cast("array<long>")
     )
+
+
+def point_bins_of_grids(
+    grids, lo: Column, hi: Column | None = None, closed: str = "both"
+) -> Column:
+    """Every (grid step, bin start) holding the row's clocks, over several grids.
+
+    An array of ``struct<size: long, start: long>`` (bin length and bin start
+    in epoch seconds), so one explode assigns a row to its bins of every grain
+    and one aggregation grouped by (size, start) counts all grains at once.
+    """
+
+    def bin_of(g: Grid):
+        def to_bin(i: Column) -> Column:
+            return F.struct(
+                F.lit(g.step).cast("long").alias("size"),
+                (F.lit(g.origin) + i * F.lit(g.step)).alias("start"),
+            )
+
+        return to_bin
+
+    parts = []
+    for g in grids:
+        first, last = point_bin_range(g, lo, hi, closed=closed)
+        parts.append(F.transform(bin_indexes(first, last), bin_of(g)))
+    return F.concat(*parts)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.grid import Grid, bin_indexes, point_bin_range
+from fleetflow.functions.grid import Grid, bin_indexes, point_bin_range, point_bins_of_grids
 from fleetflow.functions.metrics import metric_name
 from fleetflow.functions.rules import (
     FLEET_LIFECYCLE,
@@ -27,7 +27,7 @@ from fleetflow.functions.rules import (
     TRIP_FINISH_EVENT_TYPES,
     Lifecycle,
 )
-from fleetflow.functions.time import MS_PER_SECOND, ms_to_seconds
+from fleetflow.functions.time import MS_PER_SECOND, ms_to_seconds, seconds_to_timestamp
 from fleetflow.operators.states import DEFAULT_CHUNK_SECONDS, pair_events, validate_transitions
 
 # Storage delays strictly above this many seconds are late.
@@ -99,6 +99,41 @@ def event_counts(
     )
 
 
+def event_counts_by_grain(
+    events: DataFrame, grids: Sequence[Grid], closed: str = "both"
+) -> DataFrame:
+    """:func:`event_counts` on several grids in one pass over the events.
+
+    Each event is exploded into its bins of every grid and all grains are
+    counted by one aggregation.  Output ``time_bin_size`` (seconds),
+    ``qa_time_bin_start``, ``qa_name``, ``qa_count``.
+    """
+    happened = ms_to_seconds(F.col("timestamp"))
+    stored = ms_to_seconds(F.col("recorded"))
+    on_any = None
+    for grid in grids:
+        cond = _ms_within(F.col("timestamp"), grid, closed) & _ms_within(
+            F.col("recorded"), grid, closed
+        )
+        on_any = cond if on_any is None else on_any | cond
+    bins = point_bins_of_grids(
+        grids, F.least(happened, stored), F.greatest(happened, stored), closed=closed
+    )
+    exploded = events.filter(on_any).select(
+        F.explode(bins).alias("_bin"), metric_name("events.", F.col("event_type")).alias("qa_name")
+    )
+    return (
+        exploded.groupBy(F.col("_bin.size").alias("size"), F.col("_bin.start").alias("start"), "qa_name")
+        .agg(F.count(F.lit(1)).alias("qa_count"))
+        .select(
+            F.col("size").alias("time_bin_size"),
+            seconds_to_timestamp(F.col("start")).alias("qa_time_bin_start"),
+            "qa_name",
+            "qa_count",
+        )
+    )
+
+
 def trip_counts(
     events: DataFrame,
     grid: Grid,

@@ -76,6 +76,44 @@ def reconcile(
     return out.distinct()
 
 
+def reconcile_by_grain(counts: DataFrame, published: DataFrame) -> DataFrame:
+    """Matched reconciliation rows of several grains in one join.
+
+    ``counts`` is :func:`~fleetflow.operators.counts.event_counts_by_grain`
+    output (``time_bin_size`` in seconds); ``published`` is the raw published
+    metrics.  Published rows of the counted grains are matched on (grain, bin
+    start, exact name); rows are as :func:`reconcile` with ``how="inner"``,
+    distinct within each grain.
+    """
+    qa = counts.select(
+        (F.col("time_bin_size") * F.lit(MS_PER_SECOND)).alias("_qa_size_ms"),
+        "qa_time_bin_start",
+        "qa_name",
+        "qa_count",
+    )
+    decoded = published.select(
+        ms_to_timestamp(F.col("time_bin_start")).alias("time_bin_start"),
+        "time_bin_size",
+        "name",
+        F.col("count").alias("metric_count"),
+    )
+    on = (
+        (F.col("time_bin_size") == F.col("_qa_size_ms"))
+        & (F.col("time_bin_start") == F.col("qa_time_bin_start"))
+        & (F.col("name") == F.col("qa_name"))
+    )
+    metric, qa_count = F.col("metric_count"), F.col("qa_count")
+    return (
+        decoded.join(qa, on, "inner")
+        .select(
+            *PUBLISHED_COLUMNS,
+            qa_count,
+            F.when(metric == qa_count, F.lit(1)).otherwise(F.lit(0)).alias("is_match"),
+        )
+        .distinct()
+    )
+
+
 def reconcile_summary(comparison: DataFrame) -> DataFrame:
     """Per metric name, how the published series and the recomputed one agree.
 

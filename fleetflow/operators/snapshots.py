@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.grid import Grid, bin_indexes, point_bin_range
+from fleetflow.functions.grid import Grid, point_bins_of_grids
 from fleetflow.functions.metrics import div_round_half_up, metric_name
 from fleetflow.functions.time import seconds_to_timestamp
 from fleetflow.operators.sweep import expand_coverage, struct_rows
@@ -90,22 +90,8 @@ def snapshot_rollup(snapshots: DataFrame, grids: Sequence[Grid]) -> DataFrame:
     exist are summarised, so ``min`` is never 0.
     """
     t = F.unix_seconds(F.col("timebin"))
-
-    def bin_of(g: Grid):
-        def to_bin(i):
-            return F.struct(
-                F.lit(g.step).cast("long").alias("size"),
-                (F.lit(g.origin) + i * F.lit(g.step)).alias("start"),
-            )
-
-        return to_bin
-
-    memberships = []
-    for g in grids:
-        first, last = point_bin_range(g, t, closed="both")
-        memberships.append(F.transform(bin_indexes(first, last), bin_of(g)))
     exploded = snapshots.select(
-        "state", "count", F.explode(F.concat(*memberships)).alias("_bin")
+        "state", "count", F.explode(point_bins_of_grids(grids, t)).alias("_bin")
     )
     summary = exploded.groupBy(
         F.col("_bin.start").alias("start"), F.col("_bin.size").alias("size"), "state"

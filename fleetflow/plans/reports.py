@@ -222,16 +222,17 @@ def reconcile_summary_15m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched reconciliation rows at 15 minutes, 1 hour and 1 day, stacked."""
-    events = _events(spark, data_dir)
-    published = tables.read_published_metrics(spark, data_dir)
-    out = None
-    for step, grid in _EVENT_GRIDS.items():
-        part = reconcile.reconcile(
-            C.event_counts(events, grid), reconcile.select_metrics(published, step)
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Matched reconciliation rows at 15 minutes, 1 hour and 1 day, stacked.
+
+    One pass over the events counts all three grains, and one join matches
+    them with the published rows of those grains.
+    """
+    counts = C.event_counts_by_grain(_events(spark, data_dir), list(_EVENT_GRIDS.values()))
+    sizes_ms = [step * 1000 for step in _EVENT_GRIDS]
+    published = tables.read_published_metrics(spark, data_dir).filter(
+        F.col("time_bin_size").isin(sizes_ms)
+    )
+    return reconcile.reconcile_by_grain(counts, published)
 
 
 # --- fleet size --------------------------------------------------------------

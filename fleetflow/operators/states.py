@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.rules import FLEET_LIFECYCLE, Lifecycle
 from fleetflow.functions.time import floor_div, ms_to_seconds, seconds_to_timestamp
-from fleetflow.session import checkpoint_root
 
 UNKNOWN_PROVIDER = "unknown"
 
@@ -31,8 +30,8 @@ DEFAULT_CHUNK_SECONDS = 3600
 # Directories up to this many providers are broadcast to the event scan.
 MAX_BROADCAST_PROVIDERS = 100_000
 
-# Up to this many per-device boundary times (two per device) are broadcast
-# when cutting the log to a report window.
+# Per-device boundary times for up to this many devices are broadcast when
+# cutting the log to a report window.
 MAX_BROADCAST_BOUNDS = 2_000_000
 
 _LAST_CHUNK = 2**63 - 1  # chunk of events without a time: ordered after all others
@@ -174,11 +173,12 @@ def events_near_window(
     the window are meant to be read from the result: boundary events lack
     their outer neighbours.)
 
-    The per-device boundary times come from partial aggregations over two
-    columns, at most two rows per device.  They are computed once and stored
-    in the shared checkpoint folder; when they number at most
-    ``max_broadcast_rows`` they are broadcast to a map-side semi-join that
-    picks the boundary events, otherwise the semi-join shuffles.
+    The per-device boundary times come from one partial aggregation over two
+    columns, one row per device.  After counting that there are at most
+    ``max_broadcast_rows`` devices they are broadcast to a map-side join that
+    picks the boundary events; otherwise the join shuffles.  The aggregation
+    is cheap enough to run twice (for the count and for the join) rather than
+    being stored.
     """
     ts = F.col("timestamp")
     lo_ms, hi_ms = F.lit(start_s * 1000), F.lit(end_s * 1000)
@@ -189,16 +189,18 @@ def events_near_window(
         }
     )
     device = ["_dev_key", "_dev_null"]
-    last_before = keyed.filter(ts < lo_ms).groupBy(*device).agg(F.max(ts).alias("timestamp"))
-    first_after = keyed.filter(ts >= hi_ms).groupBy(*device).agg(F.min(ts).alias("timestamp"))
-    checkpoint_root(events.sparkSession)
-    computed = last_before.unionByName(first_after).persist()
-    bounds = computed.checkpoint()
-    computed.unpersist()
-    if bounds.count() <= max_broadcast_rows:
-        bounds = F.broadcast(bounds)
     outside = keyed.filter((ts < lo_ms) | (ts >= hi_ms))
-    at_bounds = outside.join(bounds, [*device, "timestamp"], "left_semi").drop(*device)
+    bounds = outside.groupBy(*device).agg(
+        F.max(F.when(ts < lo_ms, ts)).alias("_last_before"),
+        F.min(F.when(ts >= hi_ms, ts)).alias("_first_after"),
+    )
+    if bounds.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        bounds = F.broadcast(bounds)
+    at_bounds = (
+        outside.join(bounds, device)
+        .filter((ts == F.col("_last_before")) | (ts == F.col("_first_after")))
+        .drop(*device, "_last_before", "_first_after")
+    )
     inside = events.filter((ts >= lo_ms) & (ts < hi_ms))
     return inside.unionByName(at_bounds)
 

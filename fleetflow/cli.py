@@ -4,8 +4,8 @@
     python -m fleetflow.cli run avg_vehicles_1h /data/fleet --show 20
     python -m fleetflow.cli run snapshot_rollup /data/fleet --output /warehouse/rollup
 
-A report's result is shown, or written as Parquet (replacing an earlier copy)
-when ``--output`` is given.  Spark settings come from the usual
+A report's result is shown, or written as Parquet to a new folder when
+``--output`` is given (an existing folder is never overwritten).  Spark settings come from the usual
 ``spark-submit`` / ``spark-defaults.conf`` configuration.
 """
 
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one report")
     run.add_argument("report")
     run.add_argument("data_dir", help="folder holding vehicle_events, telemetry, ... as Parquet")
-    run.add_argument("--output", help="write the result here as Parquet")
+    run.add_argument("--output", help="write the result here as Parquet; must not exist yet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[*]; default from the environment")
     args = parser.parse_args(argv)
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = get_session(args.master, app_name=f"fleetflow-{args.report}")
     result = reports_by_name[args.report](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -52,14 +52,15 @@ def state_table_location(spark: SparkSession) -> str:
 def build_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the vehicle state table from the event log and store it.
 
-    The table replaces any earlier copy (a rerun after a stop rewrites it
-    rather than appending) and the stored table is returned.
+    Each run stores a complete new version that replaces the previous one for
+    readers (a rerun after a stop never appends to it), and the stored table
+    is returned.
     """
     events = _events(spark, data_dir)
     directory = tables.read_providers(spark, data_dir)
     location = state_table_location(spark)
-    tables.write_table(states.build_vehicle_state(events, directory), location, replace=True)
-    return spark.read.parquet(location)
+    stored = tables.write_table(states.build_vehicle_state(events, directory), location, replace=True)
+    return spark.read.parquet(stored)
 
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ pruning and filters on the raw millisecond clocks reach the Parquet scan.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetflow.sources import schemas
@@ -59,35 +62,60 @@ def stream_table(
     )
 
 
+VERSION_PREFIX = "version="
+
+
+class TableExistsError(Exception):
+    """The table already exists and replacing it was not asked for."""
+
+
+def _files_under(spark: SparkSession, path: str) -> list[str]:
+    try:
+        return spark.read.format("binaryFile").load(path).inputFiles()
+    except AnalysisException:
+        return []
+
+
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete versions stored under ``path``, oldest first."""
+    versions = set()
+    for name in _files_under(spark, path):
+        for part in name.split("/"):
+            if part.startswith(VERSION_PREFIX):
+                versions.add(part)
+    return sorted(versions)
+
+
 def write_table(
     df: DataFrame,
     path: str,
     replace: bool = False,
     partition_by: list[str] | None = None,
-) -> None:
-    """Create a Parquet table from ``df`` at ``path``.
-
-    Fails if the table exists unless ``replace`` is set; a replacement rewrites
-    the whole table, so a rerun after an interrupted write never appends.
+) -> str:
+    """Store ``df`` as a new version of the Parquet table at ``path``.
+
+    Fails if the table exists unless ``replace`` is set.  A replacement writes
+    a complete new version beside the old ones and readers switch to it once
+    it is written, so a rerun after an interrupted write never appends to
+    the table it replaces, and nothing already stored is deleted.  Returns
+    the new version's folder.
     """
-    writer = df.write.mode("overwrite" if replace else "errorifexists")
+    spark = df.sparkSession
+    if not replace and table_versions(spark, path):
+        raise TableExistsError(f"table exists: {path}")
+    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/{version}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    return target
 
 
-def save_as_table(
-    df: DataFrame,
-    name: str,
-    replace: bool = False,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Create catalog table ``name`` from ``df`` and return the stored table.
-
-    Same failure and replacement rules as :func:`write_table`.
-    """
-    writer = df.write.format("parquet").mode("overwrite" if replace else "errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The newest complete version of the table at ``path``."""
+    versions = table_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no table at {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path.rstrip('/')}/{versions[-1]}")

@@ -2,7 +2,7 @@
 date as new feed files arrive.
 
 Each report reads its feed as a stream, processes everything available, and
-returns the maintained result table.  Running it again later picks up only
+returns the current result.  Running it again later picks up only
 files that arrived since, from the checkpoint under the shared checkpoint
 folder.  No watermark drops late rows: count state is bounded by the report
 grid instead, because rows off the grid are filtered before aggregation.
@@ -25,7 +25,8 @@ def event_counts_stream_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     events = tables.stream_table(spark, data_dir, "vehicle_events")
     location = stream_location(spark, "event_counts_15m", data_dir)
-    return run_aggregation(C.event_counts(events, G.EVENTS_15M), location)
+    counts = C.event_counts(events, G.EVENTS_15M)
+    return run_aggregation(counts, location, keys=["qa_time_bin_start", "qa_name"])
 
 
 def telemetry_counts_stream_15m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def telemetry_counts_stream_15m(spark: SparkSession, data_dir: str) -> DataFrame
     use_utc(spark)
     telemetry = tables.stream_table(spark, data_dir, "telemetry")
     location = stream_location(spark, "telemetry_counts_15m", data_dir)
-    return run_aggregation(C.telemetry_counts(telemetry, G.TELEMETRY_15M), location)
+    counts = C.telemetry_counts(telemetry, G.TELEMETRY_15M)
+    return run_aggregation(counts, location, keys=["qa_time_bin_start"])
 
 
 def event_latency_sla_stream_15m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,8 @@ def event_latency_sla_stream_15m(spark: SparkSession, data_dir: str) -> DataFram
     use_utc(spark)
     events = tables.stream_table(spark, data_dir, "vehicle_events")
     location = stream_location(spark, "event_latency_sla_15m", data_dir)
-    return run_aggregation(C.event_latency_sla(events, G.LATENCY_15M), location)
+    late = C.event_latency_sla(events, G.LATENCY_15M)
+    return run_aggregation(late, location, keys=["qa_time_bin_start", "name"])
 
 
 def vehicle_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:

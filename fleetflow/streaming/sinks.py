@@ -1,55 +1,93 @@
-"""Running streaming aggregations to a result table that survives restarts.
+"""Running streaming aggregations to a result that survives restarts.
 
-Each stream keeps its checkpoint and its result under one location in the
+Each stream keeps its checkpoint and its output under one location in the
 shared checkpoint folder, keyed by report name and input, so a rerun resumes
-where the last run stopped instead of recounting the input.  Results are
-written through ``foreachBatch``: every micro-batch rewrites the complete
-aggregate, so replaying a batch after a failure gives the same table.
+where the last run stopped instead of recounting the input.
+
+Output is an append-only change log: every micro-batch appends the keys whose
+value changed, tagged with the batch id, and the current result is the value
+of each key from its latest batch.  Nothing is ever deleted or overwritten,
+and a batch replayed after a failure appends the same values again, which
+the reader's per-key reduction absorbs.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetflow.session import checkpoint_root
 
+BATCH_COLUMN = "_batch"
+
 
 def stream_location(spark: SparkSession, name: str, source: str) -> str:
-    """Folder holding the checkpoint and result of stream ``name`` over ``source``."""
+    """Folder holding the checkpoint and output of stream ``name`` over ``source``."""
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "fleetflow_streams", name, key)
+    return os.path.join(checkpoint_root(spark), "fleetflow_stream_logs", name, key)
+
+
+def partition_values(spark: SparkSession, path: str) -> list[dict[str, str]]:
+    """Partition column values (``name=value`` folders) of every file under ``path``.
+
+    Uses the file listing only; no data is read.
+    """
+    try:
+        files = spark.read.format("binaryFile").load(path).inputFiles()
+    except Exception:
+        return []
+    found = []
+    for name in files:
+        parts = dict(p.split("=", 1) for p in name.split("/") if "=" in p)
+        found.append(parts)
+    return found
 
 
-def read_result(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored result, or an empty table of ``schema`` when nothing ran yet."""
-    if "://" not in path and not os.path.exists(path):
+def latest_per_key(
+    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]
+) -> DataFrame:
+    """Current values of a change log: per key, the row of its latest batch."""
+    logged = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    if not partition_values(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    log = spark.read.schema(logged).parquet(path)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
+    )
+    return latest.select(*keys, *[F.col("_latest")[v].alias(v) for v in values]).select(
+        *schema.names
+    )
 
 
-def run_aggregation(aggregated: DataFrame, location: str) -> DataFrame:
+def run_aggregation(aggregated: DataFrame, location: str, keys: Sequence[str]) -> DataFrame:
     """Process all available input of a streaming aggregation and return its result.
 
     Runs with ``availableNow`` (all input present at start, possibly in several
     micro-batches, then stop).  The aggregation keeps its state in the
     checkpoint, so input already counted by an earlier run is not counted
-    again and rows arriving late, in any order, still update their bins.
+    again, and rows arriving late, in any order, still update their bins.
+    ``keys`` are the result's key columns.
     """
     spark = aggregated.sparkSession
-    result = os.path.join(location, "result")
+    changes = os.path.join(location, "changes")
 
-    def write_complete(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(
+            changes
+        )
 
     query = (
-        aggregated.writeStream.outputMode("complete")
-        .foreachBatch(write_complete)
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(append_changes)
         .option("checkpointLocation", os.path.join(location, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_result(spark, result, aggregated.schema)
+    return latest_per_key(spark, changes, aggregated.schema, keys)

@@ -5,19 +5,21 @@ gets a new successor (and so a new validity flag and interval end).  The
 stream therefore keeps an event store and a state table, both split into
 device buckets.  Each micro-batch
 
-1. appends its events to the store under (bucket, batch) partitions,
+1. appends its events to the store as a new version (bucket, version),
 2. rebuilds the state rows of the buckets it touched from all their stored
    events, and
-3. replaces just those buckets of the state table.
+3. appends those buckets to the state table as a new version.
 
-Every step rewrites whole partitions named by the batch id, so replaying a
-batch after a failure gives the same tables, and a restart resumes from the
-checkpoint without losing or repeating events.
+Readers take, per bucket, the newest version; for the store, the newest
+attempt of every batch.  Nothing is overwritten or deleted, so a batch
+replayed after a failure writes a newer version of the same content, and a
+restart resumes from the checkpoint without losing or repeating events.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +28,18 @@ from pyspark.sql import types as T
 from fleetflow.functions.rules import FLEET_LIFECYCLE, Lifecycle
 from fleetflow.operators.states import DEFAULT_CHUNK_SECONDS, build_vehicle_state
 from fleetflow.sources import schemas
-from fleetflow.streaming.sinks import read_result
+from fleetflow.streaming.sinks import partition_values
 
 # Number of device buckets the store and the state table are split into.
 DEFAULT_BUCKETS = 64
 
 _STORE_SCHEMA = T.StructType(
     schemas.VEHICLE_EVENTS.fields
-    + [T.StructField("_bucket", T.IntegerType()), T.StructField("_batch", T.LongType())]
+    + [T.StructField("_bucket", T.IntegerType()), T.StructField("version", T.StringType())]
 )
 _STATE_SCHEMA = T.StructType(
-    schemas.VEHICLE_STATE.fields + [T.StructField("_bucket", T.IntegerType())]
+    schemas.VEHICLE_STATE.fields
+    + [T.StructField("version", T.StringType()), T.StructField("_bucket", T.IntegerType())]
 )
 
 
@@ -45,13 +48,38 @@ def device_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("device_id")), F.lit(buckets)).cast("int")
 
 
-def _replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
+def _new_version(batch_id: int) -> str:
+    """Sortable version name: batch id, then the attempt's wall-clock time."""
+    return f"{batch_id:012d}-{time.time_ns():020d}"
+
+
+def _batch_of(version: str) -> int:
+    return int(version.split("-", 1)[0])
+
+
+def _pick(conditions: list) -> F.Column:
+    picked = F.lit(False)
+    for cond in conditions:
+        picked = picked | cond
+    return picked
+
+
+def _current_state(spark, state: str) -> DataFrame:
+    newest: dict[str, str] = {}
+    for parts in partition_values(spark, state):
+        bucket, version = parts.get("_bucket"), parts.get("version")
+        if bucket is not None and version is not None and version > newest.get(bucket, ""):
+            newest[bucket] = version
+    if not newest:
+        return spark.createDataFrame([], schemas.VEHICLE_STATE)
+    table = spark.read.schema(_STATE_SCHEMA).parquet(state)
+    chosen = _pick(
+        [
+            (F.col("_bucket") == int(bucket)) & (F.col("version") == version)
+            for bucket, version in newest.items()
+        ]
     )
+    return table.filter(chosen).select(*[f.name for f in schemas.VEHICLE_STATE.fields])
 
 
 def maintain_vehicle_state(
@@ -72,22 +100,32 @@ def maintain_vehicle_state(
     state = os.path.join(location, "state")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        version = _new_version(batch_id)
         tagged = batch.withColumns(
-            {"_bucket": device_bucket(buckets), "_batch": F.lit(batch_id).cast("long")}
+            {"_bucket": device_bucket(buckets), "version": F.lit(version)}
         )
-        _replace_partitions(tagged, store, ["_bucket", "_batch"])
-        stored = spark.read.schema(_STORE_SCHEMA).parquet(store)
-        touched = [
-            r["_bucket"]
-            for r in stored.filter(F.col("_batch") == batch_id).select("_bucket").distinct().collect()
-        ]
+        tagged.write.mode("append").partitionBy("_bucket", "version").parquet(store)
+        attempts: dict[int, str] = {}
+        touched: set[int] = set()
+        for parts in partition_values(spark, store):
+            found = parts.get("version")
+            if found is None or _batch_of(found) > batch_id:
+                continue
+            if found > attempts.get(_batch_of(found), ""):
+                attempts[_batch_of(found)] = found
+            if found == version:
+                touched.add(int(parts["_bucket"]))
         if not touched:
             return
-        history = stored.filter(F.col("_bucket").isin(touched) & (F.col("_batch") <= batch_id))
+        # The newest attempt of every batch so far, in the touched buckets.
+        history = spark.read.schema(_STORE_SCHEMA).parquet(store).filter(
+            F.col("_bucket").isin(sorted(touched))
+            & F.col("version").isin(sorted(attempts.values()))
+        )
         rebuilt = build_vehicle_state(
-            history.drop("_bucket", "_batch"), directory, rules, chunk_seconds
-        ).withColumn("_bucket", device_bucket(buckets))
-        _replace_partitions(rebuilt, state, ["_bucket"])
+            history.drop("_bucket", "version"), directory, rules, chunk_seconds
+        ).withColumns({"version": F.lit(version), "_bucket": device_bucket(buckets)})
+        rebuilt.write.mode("append").partitionBy("version", "_bucket").parquet(state)
 
     query = (
         events.writeStream.foreachBatch(apply)
@@ -96,5 +134,4 @@ def maintain_vehicle_state(
         .start()
     )
     query.awaitTermination()
-    table = read_result(spark, state, _STATE_SCHEMA)
-    return table.select(*[f.name for f in schemas.VEHICLE_STATE.fields])
+    return _current_state(spark, state)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from fleetflow.operators import states
 from fleetflow.sources import tables
@@ -20,13 +19,16 @@ def test_state_table_write_and_replace(spark, scratch):
     directory = spark.createDataFrame([], "provider_id string, provider_name string")
     table = states.build_vehicle_state(events_frame(spark, rows), directory)
     path = os.path.join(scratch, "vehicle_state")
-    tables.write_table(table, path)
-    with pytest.raises(AnalysisException):
+    first = tables.write_table(table, path)
+    with pytest.raises(tables.TableExistsError):
         tables.write_table(table, path)
-    tables.write_table(table, path, replace=True)
-    stored = spark.read.parquet(path)
-    assert stored.count() == 2
+    second = tables.write_table(table.limit(1), path, replace=True)
+    stored = tables.read_latest(spark, path)
+    assert stored.count() == 1
     assert stored.columns == states.STATE_TABLE_COLUMNS
+    # The replaced version is left in place, untouched.
+    assert tables.table_versions(spark, path) == sorted([os.path.basename(first), os.path.basename(second)])
+    assert spark.read.parquet(first).count() == 2
 
 
 def test_feeds_read_with_declared_schema(spark, data_root):

@@ -70,3 +70,23 @@ def test_stream_resumes_and_equals_batch(spark, feed, stream_name, batch_name):
     # Nothing new: the result stays, and nothing is counted twice.
     third = stream(spark, target)
     assert _same(third, batch(spark, target))
+
+
+def test_change_log_absorbs_replayed_batches(spark, scratch):
+    from pyspark.sql import types as T
+
+    from fleetflow.streaming.sinks import latest_per_key
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    path = os.path.join(scratch, "changes")
+    rows = [
+        ("a", 1, 0),
+        ("b", 5, 0),
+        ("a", 3, 1),
+        ("a", 3, 1),  # the same batch appended again after a failed attempt
+        ("c", 2, 1),
+    ]
+    spark.createDataFrame(rows, "k string, n long, _batch long").write.parquet(path)
+    got = sorted(tuple(r) for r in latest_per_key(spark, path, schema, ["k"]).collect())
+    assert got == [("a", 3), ("b", 5), ("c", 2)]
+    assert latest_per_key(spark, os.path.join(scratch, "missing"), schema, ["k"]).count() == 0

@@ -52,5 +52,5 @@ def vehicle_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     events = tables.stream_table(spark, data_dir, "vehicle_events")
     directory = tables.read_providers(spark, data_dir)
-    location = stream_location(spark, "vehicle_state", data_dir)
+    location = stream_location(spark, "vehicle_state_slots", data_dir)
     return maintain_vehicle_state(events, directory, location)

@@ -1,19 +1,25 @@
 """Maintaining the vehicle state table from the event log read as a stream.
 
-A new event changes the rows around it: its predecessor on the same device
-gets a new successor (and so a new validity flag and interval end).  The
-stream therefore keeps an event store and a state table, both split into
-device buckets.  Each micro-batch
-
-1. appends its events to the store as a new version (bucket, version),
-2. rebuilds the state rows of the buckets it touched from all their stored
-   events, and
-3. appends those buckets to the state table as a new version.
-
-Readers take, per bucket, the newest version; for the store, the newest
-attempt of every batch.  Nothing is overwritten or deleted, so a batch
-replayed after a failure writes a newer version of the same content, and a
-restart resumes from the checkpoint without losing or repeating events.
+A new event changes only the rows around it: its neighbours on the same
+device get a new successor or predecessor (and so new validity flags and
+interval ends).  For each device a micro-batch touches, every row that can
+change lies between the device's last stored event before the batch's
+earliest new event (``P``) and its first stored event after the batch's
+latest new event (``S``).  Each micro-batch therefore
+
+1. finds ``P`` and ``S`` per touched device from the current table,
+2. re-pairs just the stored rows between them together with the new events
+   (the first row of that range keeps the predecessor stored at ``P`` and the
+   last row the successor stored at ``S``, since neither can change), and
+3. writes a new version of only the (device bucket, day) slots holding those
+   rows: the recomputed rows plus the slot's unchanged rows.
+
+The table keeps each event's raw millisecond time, so rows can be re-paired
+without the original feed.  Readers take the newest version of every slot.
+Nothing is overwritten or deleted; a batch replayed after a failure reads
+only versions of earlier batches and writes a newer version of the same
+slots, so a restart resumes from the checkpoint without losing or repeating
+events.
 """
 
 from __future__ import annotations
@@ -21,25 +27,40 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetflow.functions.rules import FLEET_LIFECYCLE, Lifecycle
-from fleetflow.operators.states import DEFAULT_CHUNK_SECONDS, build_vehicle_state
+from fleetflow.operators.states import (
+    DEFAULT_CHUNK_SECONDS,
+    STATE_TABLE_COLUMNS,
+    classify_state,
+    label_providers,
+    normalize_times,
+    pair_events,
+    state_intervals,
+    validate_transitions,
+)
 from fleetflow.sources import schemas
 from fleetflow.streaming.sinks import partition_values
 
-# Number of device buckets the store and the state table are split into.
+# Number of device buckets the state table is split into (times days).
 DEFAULT_BUCKETS = 64
 
-_STORE_SCHEMA = T.StructType(
-    schemas.VEHICLE_EVENTS.fields
-    + [T.StructField("_bucket", T.IntegerType()), T.StructField("version", T.StringType())]
-)
+_LAST = 2**63 - 1  # order position of events without a time: after all others
+_DAY_MS = 86_400_000
+_SLOT = ["_bucket", "_day"]
+_DEVICE = ["_dev_key", "_dev_null"]
+
 _STATE_SCHEMA = T.StructType(
     schemas.VEHICLE_STATE.fields
-    + [T.StructField("version", T.StringType()), T.StructField("_bucket", T.IntegerType())]
+    + [
+        T.StructField("_timestamp_ms", T.LongType()),
+        T.StructField("_bucket", T.IntegerType()),
+        T.StructField("_day", T.LongType()),
+        T.StructField("version", T.StringType()),
+    ]
 )
 
 
@@ -48,6 +69,19 @@ def device_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("device_id")), F.lit(buckets)).cast("int")
 
 
+def _order(ts):
+    return F.coalesce(ts, F.lit(_LAST))
+
+
+def _device_keys(df: DataFrame) -> DataFrame:
+    return df.withColumns(
+        {
+            "_dev_key": F.coalesce(F.col("device_id"), F.lit("")),
+            "_dev_null": F.col("device_id").isNull(),
+        }
+    )
+
+
 def _new_version(batch_id: int) -> str:
     """Sortable version name: batch id, then the attempt's wall-clock time."""
     return f"{batch_id:012d}-{time.time_ns():020d}"
@@ -57,29 +91,62 @@ def _batch_of(version: str) -> int:
     return int(version.split("-", 1)[0])
 
 
-def _pick(conditions: list) -> F.Column:
-    picked = F.lit(False)
-    for cond in conditions:
-        picked = picked | cond
-    return picked
-
-
-def _current_state(spark, state: str) -> DataFrame:
-    newest: dict[str, str] = {}
+def _newest_versions(spark: SparkSession, state: str, before_batch: int | None) -> DataFrame | None:
+    """(bucket, day, version) of the newest version of every slot, from the listing."""
+    newest: dict[tuple[int, int], str] = {}
     for parts in partition_values(spark, state):
-        bucket, version = parts.get("_bucket"), parts.get("version")
-        if bucket is not None and version is not None and version > newest.get(bucket, ""):
-            newest[bucket] = version
+        if not all(k in parts for k in ("_bucket", "_day", "version")):
+            continue
+        version = parts["version"]
+        if before_batch is not None and _batch_of(version) >= before_batch:
+            continue
+        slot = (int(parts["_bucket"]), int(parts["_day"]))
+        if version > newest.get(slot, ""):
+            newest[slot] = version
     if not newest:
-        return spark.createDataFrame([], schemas.VEHICLE_STATE)
+        return None
+    rows = [(b, d, v) for (b, d), v in newest.items()]
+    return spark.createDataFrame(rows, "_bucket int, _day long, version string")
+
+
+def _current(spark: SparkSession, state: str, before_batch: int | None = None) -> DataFrame | None:
+    chosen = _newest_versions(spark, state, before_batch)
+    if chosen is None:
+        return None
     table = spark.read.schema(_STATE_SCHEMA).parquet(state)
-    chosen = _pick(
-        [
-            (F.col("_bucket") == int(bucket)) & (F.col("version") == version)
-            for bucket, version in newest.items()
-        ]
+    return table.join(F.broadcast(chosen), [*_SLOT, "version"], "left_semi")
+
+
+def _recompute(
+    rows: DataFrame, directory: DataFrame, rules: Lifecycle, chunk_seconds: int
+) -> DataFrame:
+    """State rows of ``rows``: raw event columns, the ``_at_p`` / ``_at_s`` flags
+    and the device's outer neighbours (``_outer_*``).
+
+    Rows at ``P`` and ``S`` have dated events around them inside the range, so
+    the row that comes first (last) in the re-paired range is the one whose
+    re-paired predecessor (successor) time is NULL; it gets the outer one.
+    """
+    timed = normalize_times(rows).drop("this_date")
+    paired = pair_events(label_providers(timed, directory), chunk_seconds)
+    first = F.col("_at_p") & F.col("prev_date").isNull()
+    last = F.col("_at_s") & F.col("next_date").isNull()
+    patched = paired.withColumns(
+        {
+            "prev_event_type": F.when(first, F.col("_outer_prev_type")).otherwise(
+                F.col("prev_event_type")
+            ),
+            "prev_date": F.when(first, F.col("_outer_prev_date")).otherwise(F.col("prev_date")),
+            "next_event_type": F.when(last, F.col("_outer_next_type")).otherwise(
+                F.col("next_event_type")
+            ),
+            "next_date": F.when(last, F.col("_outer_next_date")).otherwise(F.col("next_date")),
+        }
+    )
+    built = state_intervals(validate_transitions(classify_state(patched, rules), rules))
+    return built.withColumnRenamed("event_type", "this_event_type").select(
+        *STATE_TABLE_COLUMNS, F.col("timestamp").alias("_timestamp_ms")
     )
-    return table.filter(chosen).select(*[f.name for f in schemas.VEHICLE_STATE.fields])
 
 
 def maintain_vehicle_state(
@@ -96,36 +163,133 @@ def maintain_vehicle_state(
     batch state table over every event seen so far.
     """
     spark = events.sparkSession
-    store = os.path.join(location, "events")
     state = os.path.join(location, "state")
+    no_stored = {
+        "_at_p": F.lit(False),
+        "_at_s": F.lit(False),
+        "_outer_prev_type": F.lit(None).cast("string"),
+        "_outer_prev_date": F.lit(None).cast("timestamp"),
+        "_outer_next_type": F.lit(None).cast("string"),
+        "_outer_next_date": F.lit(None).cast("timestamp"),
+    }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = _new_version(batch_id)
-        tagged = batch.withColumns(
-            {"_bucket": device_bucket(buckets), "version": F.lit(version)}
-        )
-        tagged.write.mode("append").partitionBy("_bucket", "version").parquet(store)
-        attempts: dict[int, str] = {}
-        touched: set[int] = set()
-        for parts in partition_values(spark, store):
-            found = parts.get("version")
-            if found is None or _batch_of(found) > batch_id:
-                continue
-            if found > attempts.get(_batch_of(found), ""):
-                attempts[_batch_of(found)] = found
-            if found == version:
-                touched.add(int(parts["_bucket"]))
-        if not touched:
-            return
-        # The newest attempt of every batch so far, in the touched buckets.
-        history = spark.read.schema(_STORE_SCHEMA).parquet(store).filter(
-            F.col("_bucket").isin(sorted(touched))
-            & F.col("version").isin(sorted(attempts.values()))
+        new = _device_keys(
+            batch.select("id", "provider_id", "device_id", "trip_id", "event_type", "timestamp", "recorded")
+        ).withColumn("_order", _order(F.col("timestamp")))
+        spans = new.groupBy(*_DEVICE).agg(F.min("_order").alias("_lo"), F.max("_order").alias("_hi"))
+        current = _current(spark, state, before_batch=batch_id)
+        if current is not None:
+            # At most ``buckets`` ids: read only the touched buckets' slots.
+            touched_buckets = [
+                r[0] for r in new.select(device_bucket(buckets)).distinct().collect()
+            ]
+            current = current.filter(F.col("_bucket").isin(touched_buckets))
+
+        if current is None:
+            changed = new.withColumns(no_stored)
+            kept = None
+        else:
+            stored = _device_keys(current).withColumn("_order", _order(F.col("_timestamp_ms")))
+            touched = stored.join(spans, _DEVICE)
+            bounds = touched.groupBy(*_DEVICE).agg(
+                F.max(F.when(F.col("_order") < F.col("_lo"), F.col("_order"))).alias("_p"),
+                F.min(F.when(F.col("_order") > F.col("_hi"), F.col("_order"))).alias("_s"),
+            )
+            in_range = (F.col("_order") >= F.coalesce(F.col("_p"), F.lit(-_LAST))) & (
+                F.col("_order") <= F.coalesce(F.col("_s"), F.lit(_LAST))
+            )
+            ranged = (
+                stored.join(bounds, _DEVICE)
+                .filter(in_range)
+                .withColumns(
+                    {
+                        "_at_p": F.col("_order") == F.col("_p"),
+                        # Undated events end a device's sequence: nothing follows them.
+                        "_at_s": (F.col("_order") == F.col("_s")) & (F.col("_s") < F.lit(_LAST)),
+                    }
+                )
+            )
+            # The device's neighbours outside the range, read from the stored
+            # rows at P and S.  Among exact copies there, the one whose stored
+            # neighbour is not another copy carries the outer neighbour.
+            own = F.struct(F.col("this_event_type"), F.col("this_date"))
+            prev_outer = ~F.struct(F.col("prev_event_type"), F.col("prev_date")).eqNullSafe(own)
+            next_outer = ~F.struct(F.col("next_event_type"), F.col("next_date")).eqNullSafe(own)
+            outer_prev = (
+                ranged.filter("_at_p")
+                .groupBy(*_DEVICE)
+                .agg(
+                    F.min_by(
+                        F.struct(
+                            F.col("prev_event_type").alias("t"), F.col("prev_date").alias("d")
+                        ),
+                        F.struct(F.col("id"), (~prev_outer).alias("copy")),
+                    ).alias("_op")
+                )
+            )
+            outer_next = (
+                ranged.filter("_at_s")
+                .groupBy(*_DEVICE)
+                .agg(
+                    F.max_by(
+                        F.struct(
+                            F.col("next_event_type").alias("t"), F.col("next_date").alias("d")
+                        ),
+                        F.struct(F.col("id"), next_outer.alias("outer")),
+                    ).alias("_on")
+                )
+            )
+            outer = outer_prev.join(outer_next, _DEVICE, "full").select(
+                *_DEVICE,
+                F.col("_op.t").alias("_outer_prev_type"),
+                F.col("_op.d").alias("_outer_prev_date"),
+                F.col("_on.t").alias("_outer_next_type"),
+                F.col("_on.d").alias("_outer_next_date"),
+            )
+            reopened = ranged.join(outer, _DEVICE, "left").select(
+                "id",
+                "provider_id",
+                "device_id",
+                "trip_id",
+                F.col("this_event_type").alias("event_type"),
+                F.col("_timestamp_ms").alias("timestamp"),
+                (F.unix_seconds("this_recorded") * F.lit(1000)).alias("recorded"),
+                *_DEVICE,
+                "_order",
+                "_at_p",
+                "_at_s",
+                "_outer_prev_type",
+                "_outer_prev_date",
+                "_outer_next_type",
+                "_outer_next_date",
+            )
+            changed = reopened.unionByName(new.withColumns(no_stored))
+            # Unchanged rows: everything outside the touched devices' ranges.
+            kept = stored.join(
+                bounds,
+                (stored["_dev_key"] == bounds["_dev_key"])
+                & (stored["_dev_null"] == bounds["_dev_null"])
+                & (stored["_order"] >= F.coalesce(bounds["_p"], F.lit(-_LAST)))
+                & (stored["_order"] <= F.coalesce(bounds["_s"], F.lit(_LAST))),
+                "left_anti",
+            )
+
+        recomputed = _recompute(changed, directory, rules, chunk_seconds).withColumns(
+            {
+                "_bucket": device_bucket(buckets),
+                "_day": F.call_function("div", _order(F.col("_timestamp_ms")), F.lit(_DAY_MS)),
+            }
         )
-        rebuilt = build_vehicle_state(
-            history.drop("_bucket", "version"), directory, rules, chunk_seconds
-        ).withColumns({"version": F.lit(version), "_bucket": device_bucket(buckets)})
-        rebuilt.write.mode("append").partitionBy("version", "_bucket").parquet(state)
+        slots = recomputed.select(*_SLOT).distinct()
+        rows = recomputed
+        if kept is not None:
+            unchanged = kept.join(slots, _SLOT, "left_semi").select(*recomputed.columns)
+            rows = recomputed.unionByName(unchanged)
+        rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy(
+            *_SLOT, "version"
+        ).parquet(state)
 
     query = (
         events.writeStream.foreachBatch(apply)
@@ -134,4 +298,7 @@ def maintain_vehicle_state(
         .start()
     )
     query.awaitTermination()
-    return _current_state(spark, state)
+    table = _current(spark, state)
+    if table is None:
+        return spark.createDataFrame([], schemas.VEHICLE_STATE)
+    return table.select(*STATE_TABLE_COLUMNS)

@@ -90,3 +90,21 @@ def test_change_log_absorbs_replayed_batches(spark, scratch):
     got = sorted(tuple(r) for r in latest_per_key(spark, path, schema, ["k"]).collect())
     assert got == [("a", 3), ("b", 5), ("c", 2)]
     assert latest_per_key(spark, os.path.join(scratch, "missing"), schema, ["k"]).count() == 0
+
+
+def test_state_stream_with_events_arriving_in_any_order(spark, data_root, scratch):
+    from fleetflow.operators import states
+    from fleetflow.streaming.state import maintain_vehicle_state
+
+    source = os.path.join(data_root, "odd")
+    events = tables.read_vehicle_events(spark, source)
+    directory = tables.read_providers(spark, source)
+    feed = os.path.join(scratch, "feed", "vehicle_events.parquet")
+    # Four files in hash order, so every batch lands between stored events.
+    part = F.pmod(F.xxhash64("id", "timestamp", "event_type"), F.lit(4))
+    for k in range(4):
+        events.filter(part == k).coalesce(1).write.parquet(os.path.join(feed, f"part={k}"))
+    stream = tables.stream_table(spark, os.path.dirname(feed), "vehicle_events", max_files_per_trigger=1)
+    got = maintain_vehicle_state(stream, directory, os.path.join(scratch, "state"), buckets=4)
+    expected = states.build_vehicle_state(events, directory)
+    assert _same(got, expected)

@@ -22,7 +22,9 @@ SNAPSHOT_ROLLUPS = (
 
 # Trip and telemetry volume.
 TRIPS_15M = Grid("2020-04-20", "2020-12-31", QUARTER_HOUR)
+TRIPS_1H = Grid("2020-04-20", "2020-12-31", HOUR)
 TELEMETRY_15M = Grid("2020-04-20", "2020-12-31", QUARTER_HOUR)
+TELEMETRY_1D = Grid("2020-04-20", "2020-12-31", DAY)
 
 # Late-arrival counts for one day.
 LATENCY_15M = Grid("2020-05-13", "2020-05-14", QUARTER_HOUR)

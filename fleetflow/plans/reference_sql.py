@@ -150,18 +150,18 @@ JOIN ({counts}) q ON q.qa_time_bin_start = m.time_bin_start AND q.qa_name = m.na
 {where}"""
 
 
-def _trip_counts(valid_only: bool = False) -> str:
+def _trip_counts(valid_only: bool = False, step: str = "15 MINUTE", step_s: int = 900) -> str:
     source = "st" if valid_only else "ev"
     prefix = _STATES if valid_only else "WITH" + _EVENTS
     valid = "AND is_state_valid = 1" if valid_only else ""
     return (
         prefix
         + f""",
-bins AS {_grid('2020-04-20', '2020-12-31', '15 MINUTE')}
+bins AS {_grid('2020-04-20', '2020-12-31', step)}
 SELECT {_ts('b')} AS qa_time_bin_start, 'trips' AS name, count(DISTINCT trip_id) AS qa_count
 FROM {source} JOIN bins
-  ON {source}.d_s BETWEEN bins.b AND bins.b + 900
- AND {source}.r_s BETWEEN bins.b AND bins.b + 900
+  ON {source}.d_s BETWEEN bins.b AND bins.b + {step_s}
+ AND {source}.r_s BETWEEN bins.b AND bins.b + {step_s}
 WHERE event_type IN ('trip_end', 'trip_leave') {valid}
 GROUP BY 1"""
     )
@@ -189,16 +189,21 @@ tm AS (
     FROM telemetry
 )"""
 
-TELEMETRY_COUNTS_15M = (
-    "WITH"
-    + _TELEMETRY
-    + f""",
-bins AS {_grid('2020-04-20', '2020-12-31', '15 MINUTE')}
-SELECT {_ts('b')} AS qa_time_bin_start, CAST(900 AS BIGINT) AS time_bin_size,
+def _telemetry_counts(step: str, step_s: int) -> str:
+    return (
+        "WITH"
+        + _TELEMETRY
+        + f""",
+bins AS {_grid('2020-04-20', '2020-12-31', step)}
+SELECT {_ts('b')} AS qa_time_bin_start, CAST({step_s} AS BIGINT) AS time_bin_size,
        'vehicles.telemetry' AS name, count(*) AS qa_count
-FROM tm JOIN bins ON tm.r_s BETWEEN bins.b AND bins.b + 900
+FROM tm JOIN bins ON tm.r_s BETWEEN bins.b AND bins.b + {step_s}
 GROUP BY 1"""
-)
+    )
+
+
+TELEMETRY_COUNTS_15M = _telemetry_counts("15 MINUTE", 900)
+TELEMETRY_COUNTS_1D = _telemetry_counts("1 DAY", 86400)
 
 TELEMETRY_LATENCY_SLA_15M = (
     "WITH"
@@ -377,6 +382,7 @@ UNION ALL
 {_rollup('1 DAY', 86400)}"""
 
 TRIP_COUNTS_15M = _trip_counts()
+TRIP_COUNTS_1H = _trip_counts(step="1 HOUR", step_s=3600)
 TRIP_COUNTS_VALID_15M = _trip_counts(valid_only=True)
 
 EVENT_LATENCY_SLA_15M = _event_latency("'trip_start', 'trip_end', 'tri_enter', 'trip_leave'")

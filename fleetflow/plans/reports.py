@@ -307,6 +307,15 @@ def trip_counts_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.trip_counts(_events(spark, data_dir), G.TRIPS_15M)
 
 
+def trip_counts_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips ending or leaving per hourly bin, both clocks in the hour.
+
+    Counted from the events of each hour, not summed from its quarters: a trip
+    whose finishing events fall in two quarters of one hour counts once.
+    """
+    return C.trip_counts(_events(spark, data_dir), G.TRIPS_1H)
+
+
 def trip_counts_valid_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct finishing trips per 15-minute bin, valid transitions only."""
     return C.trip_counts(_events(spark, data_dir), G.TRIPS_15M, valid_only=True)
@@ -322,6 +331,11 @@ def telemetry_counts_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.telemetry_counts(_telemetry(spark, data_dir), G.TELEMETRY_15M)
 
 
+def telemetry_counts_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry rows per daily bin of storage time, to set against daily volume."""
+    return C.telemetry_counts(_telemetry(spark, data_dir), G.TELEMETRY_1D)
+
+
 def telemetry_latency_sla_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry rows stored over 24 hours late per 15-minute storage bin."""
     return C.telemetry_latency_sla(_telemetry(spark, data_dir), G.LATENCY_15M)

@@ -331,3 +331,24 @@ def test_interval_before_grid_and_across_midnight(spark):
     ]
     seconds = occupancy.state_seconds(table, days).filter(F.col("state") == "trip").collect()
     assert sorted(r["vehicle_sum"] for r in seconds) == [600, 600]
+
+
+def test_hourly_trips_are_counted_per_hour_not_summed_from_quarters(spark):
+    rows = [
+        dict(id=1, device_id="G", trip_id="T1", event_type="trip_leave", timestamp=at(5), recorded=at(5, 30)),
+        dict(id=2, device_id="G", trip_id="T1", event_type="trip_end", timestamp=at(40), recorded=at(41)),
+        # Recorded in the next hour: no bin holds both clocks.
+        dict(id=3, device_id="H", trip_id="T2", event_type="trip_end", timestamp=at(50), recorded=at(75)),
+        # Both clocks on the hour edge: counts in both closed bins.
+        dict(id=4, device_id="J", trip_id="T3", event_type="trip_end", timestamp=at(60), recorded=at(60)),
+        dict(id=5, device_id="K", trip_id=None, event_type="trip_end", timestamp=at(10), recorded=at(10)),
+        dict(id=6, device_id="K", trip_id="T4", event_type="TRIP_END", timestamp=at(20), recorded=at(20)),
+        dict(id=7, device_id="L", trip_id="T5", event_type="trip_start", timestamp=at(20), recorded=at(20)),
+    ]
+    events = events_frame(spark, rows)
+    hours = Grid(BASE_S, BASE_S + 3600, 3600)
+    hourly = {r["qa_time_bin_start"]: r["qa_count"] for r in counts.trip_counts(events, hours).collect()}
+    assert hourly == {ts(0): 2, ts(60): 1}
+    quarters = counts.trip_counts(events, Grid(BASE_S, BASE_S + 3600, 900)).collect()
+    in_first_hour = sum(r["qa_count"] for r in quarters if r["qa_time_bin_start"] < ts(60))
+    assert in_first_hour == 3  # T1 in two quarters, T3 on the edge

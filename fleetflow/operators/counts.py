@@ -28,7 +28,7 @@ from fleetflow.functions.rules import (
     Lifecycle,
 )
 from fleetflow.functions.time import MS_PER_SECOND, ms_to_seconds, seconds_to_timestamp
-from fleetflow.operators.states import DEFAULT_CHUNK_SECONDS, pair_events, validate_transitions
+from fleetflow.operators.states import pair_events, validate_transitions
 
 # Storage delays strictly above this many seconds are late.
 LATENCY_THRESHOLD_SECONDS = 86400
@@ -63,7 +63,7 @@ def _stored_clock_bins(df: DataFrame, grid: Grid, closed: str) -> tuple[DataFram
 def valid_events(
     events: DataFrame,
     rules: Lifecycle = FLEET_LIFECYCLE,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """Events whose transition to the device's next event is allowed.
 

@@ -11,11 +11,15 @@ partitioned by device would put every event of a busy vehicle into one task,
 so :func:`pair_events` orders events within (device, time chunk) groups and
 then stitches neighbouring chunks together through their first and last
 events only.  Work per task is bounded by one device's events in one chunk,
-and the stitching window holds at most two rows per device and chunk.
+and the stitching window holds at most two rows per device and chunk.  The
+chunk length is chosen from the data (:func:`choose_chunk_seconds`) so that
+both windows stay near ``sqrt(2n)`` rows for a device with ``n`` events.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +28,22 @@ from fleetflow.functions.time import floor_div, ms_to_seconds, seconds_to_timest
 
 UNKNOWN_PROVIDER = "unknown"
 
-# Default length of the time chunks events are ordered in, seconds.
+# Chunk length for callers that fix it instead of measuring the log, seconds.
 DEFAULT_CHUNK_SECONDS = 3600
 
+# Bounds of a chunk length chosen from the data, seconds.
+MIN_CHUNK_SECONDS = 1
+MAX_CHUNK_SECONDS = 86_400
+
+# Chunk lengths already measured in this process, by (application, plan of
+# the measured columns, bounds); a stale entry only affects task balance.
+_MEASURED_CHUNKS: dict[tuple, int] = {}
+_MAX_MEASURED_CHUNKS = 256
+
+# Events without a time are chunked by ranges of this many ids.  Ids repeat
+# only on exact copies, so a chunk holds at most this many distinct events.
+DEFAULT_UNTIMED_ID_SPAN = 100_000
+
 # Directories up to this many providers are broadcast to the event scan.
 MAX_BROADCAST_PROVIDERS = 100_000
 
@@ -34,7 +51,11 @@ MAX_BROADCAST_PROVIDERS = 100_000
 # cutting the log to a report window.
 MAX_BROADCAST_BOUNDS = 2_000_000
 
-_LAST_CHUNK = 2**63 - 1  # chunk of events without a time: ordered after all others
+# Chunk numbers of events without a time, ordered after every timed chunk
+# (epoch milliseconds divided by at least 1,000 stay far below 2**60).  The
+# id ranges are numbered around 2**62; a NULL id sorts first, at 2**60.
+_UNTIMED_CHUNKS = 2**62
+_UNTIMED_NULL_ID_CHUNK = 2**60
 
 STATE_TABLE_COLUMNS = [
     "id",
@@ -100,7 +121,60 @@ def label_providers(
     ).drop("_directory_id", "_provider_name")
 
 
-def pair_events(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def choose_chunk_seconds(
+    events: DataFrame,
+    min_seconds: int = MIN_CHUNK_SECONDS,
+    max_seconds: int = MAX_CHUNK_SECONDS,
+    reuse: bool = True,
+) -> int:
+    """Chunk length that keeps both pairing windows small for the busiest device.
+
+    If the busiest device has ``n`` timed events spread over a log spanning
+    ``S`` seconds, a chunk of ``c`` seconds holds about ``n * c / S`` of them
+    and the device has ``2 * S / c`` chunk edges.  ``c = S * sqrt(2 / n)``
+    makes both about ``sqrt(2n)``: about 140,000 rows per task for a vehicle
+    with ten billion events, where a fixed hour of a two-month log would put
+    seven million of them in one task.  The result is clamped to
+    ``[min_seconds, max_seconds]``.
+
+    One partial aggregation over two columns gives per-device counts; only a
+    single row (the largest count and the log's time bounds) reaches the
+    driver.  With ``reuse``, a log already measured in this application (the
+    same plan over the same files) is not measured again: the chunk length
+    only balances tasks, so a stale value never changes a result.
+    """
+    ts = F.col("timestamp")
+    measured = events.select("device_id", "timestamp")
+    key = (
+        events.sparkSession.sparkContext.applicationId,
+        measured.semanticHash(),
+        min_seconds,
+        max_seconds,
+    )
+    if reuse and key in _MEASURED_CHUNKS:
+        return _MEASURED_CHUNKS[key]
+    per_device = (
+        measured.filter(ts.isNotNull())
+        .groupBy(F.coalesce(F.col("device_id"), F.lit("")), F.col("device_id").isNull())
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
+    )
+    top = per_device.agg(F.max("_n"), F.min("_lo"), F.max("_hi")).first()
+    if top is None or top[0] is None:
+        chosen = max_seconds
+    else:
+        n, span_s = top[0], max((top[2] - top[1]) / 1000.0, 1.0)
+        chosen = int(min(max(round(span_s * math.sqrt(2.0 / n)), min_seconds), max_seconds))
+    if len(_MEASURED_CHUNKS) >= _MAX_MEASURED_CHUNKS:
+        _MEASURED_CHUNKS.pop(next(iter(_MEASURED_CHUNKS)))
+    _MEASURED_CHUNKS[key] = chosen
+    return chosen
+
+
+def pair_events(
+    events: DataFrame,
+    chunk_seconds: int | None = None,
+    untimed_id_span: int = DEFAULT_UNTIMED_ID_SPAN,
+) -> DataFrame:
     """Add the type and whole-second time of each event's neighbours on its device.
 
     Events of a device (all NULL device ids form one group) are ordered by
@@ -108,13 +182,19 @@ def pair_events(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -
     ``prev_event_type``, ``prev_date``, ``next_event_type`` and ``next_date``;
     the previous/next columns are NULL at either end of a device's sequence.
 
-    The order is cut into time chunks of ``chunk_seconds`` (events without a
-    time share one chunk ordered after all others).  A window per (device,
-    chunk) finds the neighbours inside each chunk.  Only the first and last
-    event of a chunk can have a neighbour in another chunk; those edge rows,
-    at most two per device and chunk, are ordered per device by a second
-    window that supplies the missing neighbour, and joined back by a union.
+    The order is cut into time chunks of ``chunk_seconds`` (chosen from the
+    data by :func:`choose_chunk_seconds` when not given).  Events without a
+    time come after all others in chunks of ``untimed_id_span`` consecutive
+    ids, which keeps their id order.  A window per (device, chunk) finds the
+    neighbours inside each chunk.  Only the first and last event of a chunk
+    can have a neighbour in another chunk; those edge rows, at most two per
+    device and chunk, are ordered per device by a second window that supplies
+    the missing neighbour, and joined back by a union.
     """
+    if untimed_id_span < 4:
+        raise ValueError("untimed_id_span must be at least 4")
+    if chunk_seconds is None:
+        chunk_seconds = choose_chunk_seconds(events)
     ts, event_id = F.col("timestamp"), F.col("id")
     keys = ["_dev_key", "_dev_null", "_chunk"]
     tagged = events.withColumns(
@@ -122,7 +202,11 @@ def pair_events(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -
             "this_date": seconds_to_timestamp(ms_to_seconds(ts)),
             "_dev_key": F.coalesce(F.col("device_id"), F.lit("")),
             "_dev_null": F.col("device_id").isNull(),
-            "_chunk": F.coalesce(floor_div(ts, chunk_seconds * 1000), F.lit(_LAST_CHUNK)),
+            "_chunk": F.coalesce(
+                floor_div(ts, chunk_seconds * 1000),
+                F.lit(_UNTIMED_CHUNKS) + floor_div(event_id, untimed_id_span),
+                F.lit(_UNTIMED_NULL_ID_CHUNK),
+            ),
         }
     )
     within = Window.partitionBy(*keys).orderBy(ts.asc_nulls_last(), event_id.asc())
@@ -241,7 +325,7 @@ def state_intervals(pairs: DataFrame) -> DataFrame:
 def vehicle_intervals(
     events: DataFrame,
     rules: Lifecycle = FLEET_LIFECYCLE,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """State, validity and interval per event, without provider names.
 
@@ -257,7 +341,7 @@ def build_vehicle_state(
     events: DataFrame,
     directory: DataFrame,
     rules: Lifecycle = FLEET_LIFECYCLE,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """The vehicle state table: one row per event with neighbours, provider
     name, state, transition validity and state interval."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -111,13 +112,15 @@ event_rows = st.lists(
 )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=event_rows, chunk=st.sampled_from([1, 3, 10, 3600]))
-def test_chunked_pairing_matches_brute_force(spark, rows, chunk):
+@settings(max_examples=16, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=event_rows, chunk=st.sampled_from([1, 3, 10, 3600, None]), span=st.sampled_from([4, 100_000]))
+def test_chunked_pairing_matches_brute_force(spark, rows, chunk, span):
     # Distinct ids, so every event has a unique place in the order.
     rows = [dict(r, id=i, recorded=r["timestamp"]) for i, r in enumerate(rows)]
     expected = _brute_pairs(rows)
-    got = states.pair_events(events_frame(spark, rows), chunk_seconds=chunk).collect()
+    got = states.pair_events(
+        events_frame(spark, rows), chunk_seconds=chunk, untimed_id_span=span
+    ).collect()
     assert len(got) == len(rows)
     for r in got:
         prev_s = None if r["prev_date"] is None else int(r["prev_date"].timestamp())
@@ -140,15 +143,19 @@ def test_repeated_rows_at_chunk_edges(spark):
     assert sorted(by_type["trip_start"], key=str) == sorted([("reserve", "trip_start"), ("trip_start", None)], key=str)
 
 
-def test_chunked_pairing_matches_single_window(spark):
+@pytest.mark.parametrize("chunk, span", [(1800, 100_000), (None, 4), (7, 13)])
+def test_chunked_pairing_matches_single_window(spark, chunk, span):
     rng = random.Random(3)
     rows = []
     for i in range(4000):
         device = rng.choice(["busy"] * 6 + ["x", "y", "z", None])
-        stamp = None if rng.random() < 0.02 else BASE_S * 1000 + rng.randint(0, 3 * 86400) * 1000
-        rows.append(dict(id=i, device_id=device, timestamp=stamp, event_type=rng.choice(sorted(EVENT_STATES))))
+        stamp = None if rng.random() < 0.05 else BASE_S * 1000 + rng.randint(0, 3 * 86400) * 1000
+        # Exact copies and negative ids among the events without a time.
+        event_id = -i if stamp is None and i % 3 == 0 else i
+        event = dict(id=event_id, device_id=device, timestamp=stamp, event_type=rng.choice(sorted(EVENT_STATES)))
+        rows.extend([event, dict(event)] if i % 50 == 0 else [event])
     events = events_frame(spark, rows)
-    chunked = states.pair_events(events, chunk_seconds=1800).select(
+    chunked = states.pair_events(events, chunk_seconds=chunk, untimed_id_span=span).select(
         "id", "prev_event_type", "prev_date", "next_event_type", "next_date"
     )
     w = Window.partitionBy("device_id").orderBy(F.col("timestamp").asc_nulls_last(), "id")
@@ -164,6 +171,26 @@ def test_chunked_pairing_matches_single_window(spark):
     assert single.exceptAll(chunked).count() == 0
 
 
+def test_chunk_length_follows_busiest_device(spark):
+    span_s = 60 * 86400
+    n_busy = 80_000
+    # One busy device spread evenly over two months, a quiet one, and untimed rows.
+    busy = spark.range(n_busy).select(
+        F.lit("busy").alias("device_id"),
+        (F.lit(BASE_S * 1000) + F.col("id") * (span_s * 1000 // (n_busy - 1))).alias("timestamp"),
+    )
+    quiet = spark.createDataFrame(
+        [("quiet", BASE_S * 1000), (None, BASE_S * 1000 + 5000), ("busy", None)],
+        "device_id string, timestamp long",
+    )
+    chosen = states.choose_chunk_seconds(busy.unionByName(quiet), reuse=False)
+    # span * sqrt(2 / n) = 5,184,000 * 0.005
+    assert abs(chosen - 25_920) <= 1
+    assert states.choose_chunk_seconds(busy.unionByName(quiet)) == chosen
+    assert states.choose_chunk_seconds(quiet, reuse=False) == 7  # 5 s span, one event per device
+    assert states.choose_chunk_seconds(quiet.limit(0), reuse=False) == states.MAX_CHUNK_SECONDS
+
+
 def _random_states(rng: random.Random, n_devices: int, n_events: int) -> list[dict]:
     rows = []
     for i in range(n_events):

@@ -45,6 +45,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here as Parquet; must not exist yet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[*]; default from the environment")
+    run.add_argument(
+        "--shuffle-partitions",
+        type=int,
+        help="initial shuffle partitions (adaptive execution merges small ones); "
+        "default from the environment",
+    )
     args = parser.parse_args(argv)
 
     reports_by_name = catalog()
@@ -55,7 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.report not in reports_by_name:
         print(f"unknown report {args.report!r}; see 'list'", file=sys.stderr)
         return 2
-    spark = get_session(args.master, app_name=f"fleetflow-{args.report}")
+    spark = get_session(
+        args.master, app_name=f"fleetflow-{args.report}", shuffle_partitions=args.shuffle_partitions
+    )
     result = reports_by_name[args.report](spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

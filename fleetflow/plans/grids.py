@@ -26,5 +26,6 @@ TRIPS_1H = Grid("2020-04-20", "2020-12-31", HOUR)
 TELEMETRY_15M = Grid("2020-04-20", "2020-12-31", QUARTER_HOUR)
 TELEMETRY_1D = Grid("2020-04-20", "2020-12-31", DAY)
 
-# Late-arrival counts for one day.
+# Late-arrival counts for one day, and per day over the whole feed.
 LATENCY_15M = Grid("2020-05-13", "2020-05-14", QUARTER_HOUR)
+LATENCY_1D = Grid("2020-04-20", "2020-12-31", DAY)

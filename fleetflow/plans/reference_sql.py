@@ -167,16 +167,22 @@ GROUP BY 1"""
     )
 
 
-def _event_latency(types: str) -> str:
+def _event_latency(
+    types: str,
+    start: str = "2020-05-13",
+    stop: str = "2020-05-14",
+    step: str = "15 MINUTE",
+    step_s: int = 900,
+) -> str:
     return (
         "WITH"
         + _EVENTS
         + f""",
-bins AS {_grid('2020-05-13', '2020-05-14', '15 MINUTE')}
-SELECT {_ts('b')} AS qa_time_bin_start, CAST(900 AS BIGINT) AS time_bin_size,
+bins AS {_grid(start, stop, step)}
+SELECT {_ts('b')} AS qa_time_bin_start, CAST({step_s} AS BIGINT) AS time_bin_size,
        concat('events.', event_type, '.latency_sla') AS name,
        CAST(count(*) FILTER (WHERE r_s - d_s > 86400) AS BIGINT) AS qa_count
-FROM ev JOIN bins ON ev.r_s BETWEEN bins.b AND bins.b + 900
+FROM ev JOIN bins ON ev.r_s BETWEEN bins.b AND bins.b + {step_s}
 WHERE event_type IN ({types})
 GROUP BY 1, 2, 3"""
     )
@@ -205,17 +211,22 @@ GROUP BY 1"""
 TELEMETRY_COUNTS_15M = _telemetry_counts("15 MINUTE", 900)
 TELEMETRY_COUNTS_1D = _telemetry_counts("1 DAY", 86400)
 
-TELEMETRY_LATENCY_SLA_15M = (
-    "WITH"
-    + _TELEMETRY
-    + f""",
-bins AS {_grid('2020-05-13', '2020-05-14', '15 MINUTE')}
-SELECT {_ts('b')} AS qa_time_bin_start, CAST(900 AS BIGINT) AS time_bin_size,
+def _telemetry_latency(start: str, stop: str, step: str, step_s: int) -> str:
+    return (
+        "WITH"
+        + _TELEMETRY
+        + f""",
+bins AS {_grid(start, stop, step)}
+SELECT {_ts('b')} AS qa_time_bin_start, CAST({step_s} AS BIGINT) AS time_bin_size,
        'vehicles.telemetry.latency_sla' AS name,
        CAST(count(*) FILTER (WHERE r_s - d_s > 86400) AS BIGINT) AS qa_count
-FROM tm JOIN bins ON tm.r_s BETWEEN bins.b AND bins.b + 900
+FROM tm JOIN bins ON tm.r_s BETWEEN bins.b AND bins.b + {step_s}
 GROUP BY 1"""
-)
+    )
+
+
+TELEMETRY_LATENCY_SLA_15M = _telemetry_latency("2020-05-13", "2020-05-14", "15 MINUTE", 900)
+TELEMETRY_LATENCY_SLA_1D = _telemetry_latency("2020-04-20", "2020-12-31", "1 DAY", 86400)
 
 EVENT_TIMES = (
     "WITH"
@@ -389,6 +400,9 @@ EVENT_LATENCY_SLA_15M = _event_latency("'trip_start', 'trip_end', 'tri_enter', '
 EVENT_LATENCY_SLA_CORRECTED_15M = _event_latency(
     "'trip_start', 'trip_end', 'trip_enter', 'trip_leave'"
 )
+EVENT_LATENCY_SLA_CORRECTED_1D = _event_latency(
+    "'trip_start', 'trip_end', 'trip_enter', 'trip_leave'", "2020-04-20", "2020-12-31", "1 DAY", 86400
+)
 
 QA_METRIC_SERIES_15M = f"""
 SELECT qa_time_bin_start, CAST(900 AS BIGINT) AS time_bin_size, qa_name AS name, qa_count

@@ -341,6 +341,11 @@ def telemetry_latency_sla_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.telemetry_latency_sla(_telemetry(spark, data_dir), G.LATENCY_15M)
 
 
+def telemetry_latency_sla_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry rows stored over 24 hours late per daily storage bin, whole feed."""
+    return C.telemetry_latency_sla(_telemetry(spark, data_dir), G.LATENCY_1D)
+
+
 def event_latency_sla_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip events stored over 24 hours late per type and 15-minute storage bin."""
     return C.event_latency_sla(_events(spark, data_dir), G.LATENCY_15M)
@@ -353,6 +358,14 @@ def event_latency_sla_corrected_15m(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def event_latency_sla_corrected_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip events stored over 24 hours late per type and daily storage bin,
+    whole feed, with trip_enter in the type list."""
+    return C.event_latency_sla(
+        _events(spark, data_dir), G.LATENCY_1D, event_types=LATENCY_TRIP_EVENT_TYPES_CORRECTED
+    )
+
+
 def qa_metric_series_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recomputed 15-minute QA count as one long metric series."""
     events = _events(spark, data_dir)

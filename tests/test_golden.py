@@ -352,3 +352,31 @@ def test_hourly_trips_are_counted_per_hour_not_summed_from_quarters(spark):
     quarters = counts.trip_counts(events, Grid(BASE_S, BASE_S + 3600, 900)).collect()
     in_first_hour = sum(r["qa_count"] for r in quarters if r["qa_time_bin_start"] < ts(60))
     assert in_first_hour == 3  # T1 in two quarters, T3 on the edge
+
+
+def test_daily_lateness_edges(spark):
+    rows = [
+        # Exactly 24 hours late is on time; one second more is late.
+        dict(id=1, device_id="M", event_type="trip_start", timestamp=at(30, days=-1), recorded=at(30)),
+        dict(id=2, device_id="M", event_type="trip_enter", timestamp=at(30, days=-1) - 1000, recorded=at(30)),
+        # Stored at midnight: counts in both closed daily bins.
+        dict(id=3, device_id="N", event_type="trip_end", timestamp=at(0, days=-2), recorded=at(0, days=1)),
+        # Stored before it happened, and a type outside the list.
+        dict(id=4, device_id="N", event_type="trip_leave", timestamp=at(90), recorded=at(60)),
+        dict(id=5, device_id="N", event_type="reserve", timestamp=at(0, days=-3), recorded=at(60)),
+    ]
+    events = events_frame(spark, rows)
+    days = Grid(BASE_S - 86400, BASE_S + 2 * 86400, 86400)
+    got = {
+        (r["qa_time_bin_start"], r["name"]): r["qa_count"]
+        for r in counts.event_latency_sla(
+            events, days, event_types=LATENCY_TRIP_EVENT_TYPES_CORRECTED
+        ).collect()
+    }
+    assert got == {
+        (ts(0), "events.trip_start.latency_sla"): 0,
+        (ts(0), "events.trip_enter.latency_sla"): 1,
+        (ts(0), "events.trip_end.latency_sla"): 1,
+        (ts(0, days=1), "events.trip_end.latency_sla"): 1,
+        (ts(0), "events.trip_leave.latency_sla"): 0,
+    }

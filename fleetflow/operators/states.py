@@ -146,7 +146,7 @@ def choose_chunk_seconds(
     ts = F.col("timestamp")
     measured = events.select("device_id", "timestamp")
     key = (
-        events.sparkSession.sparkContext.applicationId,
+        events.sparkSession.conf.get("spark.app.id", ""),
         measured.semanticHash(),
         min_seconds,
         max_seconds,

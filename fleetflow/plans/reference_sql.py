@@ -313,23 +313,32 @@ UNION ALL
 UNION ALL
 {_reconcile("2020-12-30", "1 DAY", 86400)}"""
 
-RECONCILE_FULL_15M = f"""
+def _reconcile_full(published_ms: int, counts: str) -> str:
+    return f"""
 SELECT DISTINCT coalesce(m.time_bin_start, q.qa_time_bin_start) AS time_bin_start,
        m.time_bin_size, coalesce(m.name, q.qa_name) AS name, m.metric_count, q.qa_count,
        CASE WHEN m.metric_count IS NOT DISTINCT FROM q.qa_count THEN 1 ELSE 0 END AS is_match
-FROM ({_published(900000)}) m
-FULL OUTER JOIN ({EVENT_COUNTS_15M}) q
+FROM ({_published(published_ms)}) m
+FULL OUTER JOIN ({counts}) q
   ON q.qa_time_bin_start = m.time_bin_start AND q.qa_name = m.name"""
 
-RECONCILE_SUMMARY_15M = f"""
+
+def _reconcile_summary(full: str) -> str:
+    return f"""
 SELECT name,
        count(*) FILTER (WHERE time_bin_size IS NOT NULL AND qa_count IS NOT NULL AND is_match = 1) AS n_match,
        count(*) FILTER (WHERE time_bin_size IS NOT NULL AND qa_count IS NOT NULL AND is_match = 0) AS n_mismatch,
        count(*) FILTER (WHERE time_bin_size IS NOT NULL AND qa_count IS NULL) AS n_published_only,
        count(*) FILTER (WHERE time_bin_size IS NULL AND qa_count IS NOT NULL) AS n_recomputed_only
-FROM ({RECONCILE_FULL_15M})
+FROM ({full})
 GROUP BY name"""
 
+
+RECONCILE_FULL_15M = _reconcile_full(900000, EVENT_COUNTS_15M)
+RECONCILE_FULL_1D = _reconcile_full(86400000, EVENT_COUNTS_1D)
+RECONCILE_SUMMARY_15M = _reconcile_summary(RECONCILE_FULL_15M)
+RECONCILE_SUMMARY_1D = _reconcile_summary(RECONCILE_FULL_1D)
+
 INVALID_TRANSITIONS = (
     _STATES
     + f"""

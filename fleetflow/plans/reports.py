@@ -222,6 +222,20 @@ def reconcile_summary_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_summary(_reconcile(spark, data_dir, QUARTER_HOUR, how="full"))
 
 
+def reconcile_full_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published vs recomputed daily counts, including days only one side has."""
+    return _reconcile(spark, data_dir, DAY, how="full")
+
+
+def reconcile_summary_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric name: daily bins matched, differing, only published, only recomputed.
+
+    The daily scorecard of the published feed: a name whose days mostly
+    differ, or that only one side reports, points at a publishing fault.
+    """
+    return reconcile.reconcile_summary(_reconcile(spark, data_dir, DAY, how="full"))
+
+
 def reconcile_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched reconciliation rows at 15 minutes, 1 hour and 1 day, stacked.
 

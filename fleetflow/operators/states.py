@@ -47,9 +47,10 @@ DEFAULT_UNTIMED_ID_SPAN = 100_000
 # Directories up to this many providers are broadcast to the event scan.
 MAX_BROADCAST_PROVIDERS = 100_000
 
-# Per-device boundary times for up to this many devices are broadcast when
-# cutting the log to a report window.
-MAX_BROADCAST_BOUNDS = 2_000_000
+# Per-device boundary times for up to this many devices (about 20 MB; a
+# broadcast passes through Spark's driver) are broadcast when cutting the
+# log to a report window; more devices are joined with a shuffle.
+MAX_BROADCAST_BOUNDS = 250_000
 
 # Chunk numbers of events without a time, ordered after every timed chunk
 # (epoch milliseconds divided by at least 1,000 stay far below 2**60).  The

@@ -242,7 +242,8 @@ def test_reconcile(spark, events):
     assert all(r["is_match"] == 0 for r in only_recomputed)
 
 
-def test_unknown_and_odd_providers(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [states.MAX_BROADCAST_PROVIDERS, 0])
+def test_unknown_and_odd_providers(spark, max_broadcast_rows):
     directory = spark.createDataFrame(
         [("p-1", "One"), ("p-2", "Two")], "provider_id string, provider_name string"
     )
@@ -253,7 +254,7 @@ def test_unknown_and_odd_providers(spark):
         dict(id=4, provider_id="p-9", device_id="D", event_type="register", timestamp=at(3), recorded=at(3)),
         dict(id=5, provider_id="p-2", device_id="D", event_type="register", timestamp=at(4), recorded=at(4)),
     ]
-    labelled = states.label_providers(events_frame(spark, rows), directory)
+    labelled = states.label_providers(events_frame(spark, rows), directory, max_broadcast_rows)
     got = {r["id"]: r["provider_name"] for r in labelled.collect()}
     assert got == {1: "One", 2: "unknown", 3: "unknown", 4: "unknown", 5: "Two"}
 

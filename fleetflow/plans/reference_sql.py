@@ -439,6 +439,7 @@ LATEST_EVENT = RECENT_EVENTS + "\nLIMIT 1"
 EVENT_COUNTS_STREAM_15M = EVENT_COUNTS_15M
 TELEMETRY_COUNTS_STREAM_15M = TELEMETRY_COUNTS_15M
 EVENT_LATENCY_SLA_STREAM_15M = EVENT_LATENCY_SLA_15M
+TELEMETRY_LATENCY_SLA_STREAM_15M = TELEMETRY_LATENCY_SLA_15M
 VEHICLE_STATE_STREAM = BUILD_VEHICLE_STATE
 
 

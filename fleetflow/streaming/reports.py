@@ -38,6 +38,16 @@ def telemetry_counts_stream_15m(spark: SparkSession, data_dir: str) -> DataFrame
     return run_aggregation(counts, location, keys=["qa_time_bin_start"])
 
 
+def telemetry_latency_sla_stream_15m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry rows stored over 24 hours late per 15-minute storage bin, from
+    the telemetry stream: data freshness watched as files arrive."""
+    use_utc(spark)
+    telemetry = tables.stream_table(spark, data_dir, "telemetry")
+    location = stream_location(spark, "telemetry_latency_sla_15m", data_dir)
+    late = C.telemetry_latency_sla(telemetry, G.LATENCY_15M)
+    return run_aggregation(late, location, keys=["qa_time_bin_start"])
+
+
 def event_latency_sla_stream_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late trip events per type and 15-minute storage bin, from the event stream."""
     use_utc(spark)

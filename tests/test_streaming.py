@@ -49,6 +49,7 @@ STREAMS = [
     ("event_counts_stream_15m", "event_counts_15m"),
     ("telemetry_counts_stream_15m", "telemetry_counts_15m"),
     ("event_latency_sla_stream_15m", "event_latency_sla_15m"),
+    ("telemetry_latency_sla_stream_15m", "telemetry_latency_sla_15m"),
     ("vehicle_state_stream", "build_vehicle_state"),
 ]
 

@@ -79,23 +79,29 @@ def event_counts(
     closed: str = "both",
     valid_only: bool = False,
     rules: Lifecycle = FLEET_LIFECYCLE,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Events per bin and type, an event counting in every bin holding both clocks.
 
-    Output ``qa_time_bin_start``, ``qa_name`` (``events.<type as written>``),
-    ``qa_count``; only bins with a counted event give rows.  With
-    ``valid_only`` only events with an allowed next transition count.
+    Output ``qa_time_bin_start``, the ``by`` columns (further grouping, e.g.
+    the provider), ``qa_name`` (``events.<type as written>``), ``qa_count``;
+    only bins with a counted event give rows.  With ``valid_only`` only events
+    with an allowed next transition count.
     """
     if valid_only:
         events = valid_events(events, rules)
     on_grid, bins = _two_clock_bins(events, grid, closed)
     exploded = on_grid.select(
-        F.explode(bins).alias("_bin"), metric_name("events.", F.col("event_type")).alias("qa_name")
+        F.explode(bins).alias("_bin"),
+        *by,
+        metric_name("events.", F.col("event_type")).alias("qa_name"),
     )
     return (
-        exploded.groupBy("_bin", "qa_name")
+        exploded.groupBy("_bin", *by, "qa_name")
         .agg(F.count(F.lit(1)).alias("qa_count"))
-        .select(grid.bin_start(F.col("_bin")).alias("qa_time_bin_start"), "qa_name", "qa_count")
+        .select(
+            grid.bin_start(F.col("_bin")).alias("qa_time_bin_start"), *by, "qa_name", "qa_count"
+        )
     )
 
 

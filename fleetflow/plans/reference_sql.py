@@ -298,6 +298,22 @@ EVENT_COUNTS_1D = _event_counts("2020-12-30", "1 DAY", 86400)
 EVENT_COUNTS_VALID_15M = _event_counts("2020-12-31", "15 MINUTE", 900, valid_only=True)
 EVENT_COUNTS_LEFT_CLOSED_15M = _event_counts("2020-12-31", "15 MINUTE", 900, left=True)
 
+PROVIDER_EVENT_COUNTS_1D = (
+    "WITH"
+    + _EVENTS
+    + f""",
+bins AS {_grid('2020-01-01', '2020-12-30', '1 DAY')},
+names AS (SELECT provider_id, min(provider_name) AS provider_name FROM providers GROUP BY provider_id)
+SELECT {_ts('b')} AS qa_time_bin_start, ev.provider_id,
+       coalesce(names.provider_name, 'unknown') AS provider_name,
+       concat('events.', event_type) AS qa_name, count(*) AS qa_count
+FROM ev LEFT JOIN names ON names.provider_id = ev.provider_id
+JOIN bins
+  ON ev.d_s >= bins.b AND ev.d_s <= bins.b + 86400
+ AND ev.r_s >= bins.b AND ev.r_s <= bins.b + 86400
+GROUP BY 1, 2, 3, 4"""
+)
+
 PUBLISHED_METRICS_15M = _published(900000)
 PUBLISHED_METRICS_1H = _published(3600000)
 PUBLISHED_METRICS_1D = _published(86400000)

@@ -151,6 +151,17 @@ def event_counts_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.event_counts(_events(spark, data_dir), G.EVENTS_1D)
 
 
+def provider_event_counts_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per day, provider and type, both clocks in the day.
+
+    Providers are kept apart by their id as the feed wrote it, with the
+    directory's name (``unknown`` when not listed), so the daily counts that
+    disagree with the published ones can be traced to a provider's feed.
+    """
+    labelled = states.label_providers(_events(spark, data_dir), tables.read_providers(spark, data_dir))
+    return C.event_counts(labelled, G.EVENTS_1D, by=["provider_id", "provider_name"])
+
+
 def event_counts_valid_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per 15-minute bin and type, only those with a valid next transition."""
     return C.event_counts(_events(spark, data_dir), G.EVENTS_15M, valid_only=True)

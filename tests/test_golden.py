@@ -381,3 +381,28 @@ def test_daily_lateness_edges(spark):
         (ts(0, days=1), "events.trip_end.latency_sla"): 1,
         (ts(0), "events.trip_leave.latency_sla"): 0,
     }
+
+
+def test_provider_counts_keep_unlisted_providers_apart(spark):
+    directory = spark.createDataFrame([("p-1", "One")], "provider_id string, provider_name string")
+
+    def ev(i, provider):
+        return dict(id=i, provider_id=provider, device_id=f"D{i}", event_type="trip_end",
+                    timestamp=at(10), recorded=at(11))
+
+    rows = [ev(1, "p-1"), ev(2, "p-1"), ev(3, "P-1"), ev(4, "p-8"), ev(5, "p-9"), ev(6, None), ev(7, None)]
+    events = states.label_providers(events_frame(spark, rows), directory)
+    day = Grid(BASE_S, BASE_S, 86400)
+    got = {
+        (r["provider_id"], r["provider_name"]): r["qa_count"]
+        for r in counts.event_counts(events, day, by=["provider_id", "provider_name"]).collect()
+    }
+    assert got == {
+        ("p-1", "One"): 2,
+        ("P-1", "unknown"): 1,
+        ("p-8", "unknown"): 1,
+        ("p-9", "unknown"): 1,
+        (None, "unknown"): 2,
+    }
+    plain = counts.event_counts(events, day).collect()
+    assert [(r["qa_name"], r["qa_count"]) for r in plain] == [("events.trip_end", sum(got.values()))]

@@ -157,9 +157,14 @@ def provider_event_counts_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     Providers are kept apart by their id as the feed wrote it, with the
     directory's name (``unknown`` when not listed), so the daily counts that
     disagree with the published ones can be traced to a provider's feed.
+
+    Events are counted per provider id first and the names attached to the
+    counts, so the directory is joined to a few rows per day, never to the
+    log: a provider holding a large share of events is never shuffled whole.
     """
-    labelled = states.label_providers(_events(spark, data_dir), tables.read_providers(spark, data_dir))
-    return C.event_counts(labelled, G.EVENTS_1D, by=["provider_id", "provider_name"])
+    counted = C.event_counts(_events(spark, data_dir), G.EVENTS_1D, by=["provider_id"])
+    named = states.label_providers(counted, tables.read_providers(spark, data_dir))
+    return named.select("qa_time_bin_start", "provider_id", "provider_name", "qa_name", "qa_count")
 
 
 def event_counts_valid_15m(spark: SparkSession, data_dir: str) -> DataFrame:

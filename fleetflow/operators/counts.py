@@ -243,6 +243,34 @@ def event_latency_sla(
     )
 
 
+def late_arrivals(
+    df: DataFrame,
+    grid: Grid,
+    by: Sequence[str] = (),
+    threshold_seconds: int = LATENCY_THRESHOLD_SECONDS,
+    closed: str = "both",
+) -> DataFrame:
+    """Rows stored per storage bin and how many of them came late.
+
+    Output ``qa_time_bin_start``, the ``by`` columns, ``n_rows`` (rows stored
+    in the bin) and ``n_late`` (of those, stored more than
+    ``threshold_seconds`` after they happened; a row without an event time
+    is not late).
+    """
+    on_grid, bins = _stored_clock_bins(df, grid, closed)
+    return (
+        on_grid.select(F.explode(bins).alias("_bin"), *by, _late(threshold_seconds).alias("_late"))
+        .groupBy("_bin", *by)
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_late")).alias("n_late"))
+        .select(
+            grid.bin_start(F.col("_bin")).alias("qa_time_bin_start"),
+            *by,
+            "n_rows",
+            F.col("n_late").cast("long").alias("n_late"),
+        )
+    )
+
+
 def metric_series(*parts: DataFrame, time_bin_size: int) -> DataFrame:
     """Stack count outputs into one long series (bin start, size, name, count).
 

@@ -314,6 +314,20 @@ JOIN bins
 GROUP BY 1, 2, 3, 4"""
 )
 
+PROVIDER_LATE_EVENTS_1D = (
+    "WITH"
+    + _EVENTS
+    + f""",
+bins AS {_grid('2020-04-20', '2020-12-31', '1 DAY')},
+names AS (SELECT provider_id, min(provider_name) AS provider_name FROM providers GROUP BY provider_id)
+SELECT {_ts('b')} AS qa_time_bin_start, ev.provider_id,
+       coalesce(names.provider_name, 'unknown') AS provider_name,
+       count(*) AS n_rows, count(*) FILTER (WHERE r_s - d_s > 86400) AS n_late
+FROM ev LEFT JOIN names ON names.provider_id = ev.provider_id
+JOIN bins ON ev.r_s BETWEEN bins.b AND bins.b + 86400
+GROUP BY 1, 2, 3"""
+)
+
 PUBLISHED_METRICS_15M = _published(900000)
 PUBLISHED_METRICS_1H = _published(3600000)
 PUBLISHED_METRICS_1D = _published(86400000)

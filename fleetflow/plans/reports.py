@@ -167,6 +167,17 @@ def provider_event_counts_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("qa_time_bin_start", "provider_id", "provider_name", "qa_name", "qa_count")
 
 
+def provider_late_events_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and day of storage: events stored and how many came over 24 hours late.
+
+    The provider's data freshness day by day.  As in provider_event_counts_1d,
+    providers are kept apart by id as written and named after counting.
+    """
+    counted = C.late_arrivals(_events(spark, data_dir), G.LATENCY_1D, by=["provider_id"])
+    named = states.label_providers(counted, tables.read_providers(spark, data_dir))
+    return named.select("qa_time_bin_start", "provider_id", "provider_name", "n_rows", "n_late")
+
+
 def event_counts_valid_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per 15-minute bin and type, only those with a valid next transition."""
     return C.event_counts(_events(spark, data_dir), G.EVENTS_15M, valid_only=True)

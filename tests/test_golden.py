@@ -406,3 +406,20 @@ def test_provider_counts_keep_unlisted_providers_apart(spark):
     }
     plain = counts.event_counts(events, day).collect()
     assert [(r["qa_name"], r["qa_count"]) for r in plain] == [("events.trip_end", sum(got.values()))]
+
+
+def test_late_arrivals_per_provider(spark):
+    rows = [
+        dict(id=1, provider_id="p-1", device_id="Q", event_type="reserve", timestamp=at(5, days=-1), recorded=at(5)),
+        dict(id=2, provider_id="p-1", device_id="Q", event_type="reserve", timestamp=at(5, days=-1) - 1000, recorded=at(5)),
+        dict(id=3, provider_id="p-1", device_id="Q", event_type="reserve", timestamp=None, recorded=at(6)),
+        dict(id=4, provider_id="p-2", device_id="R", event_type="trip_end", timestamp=at(9), recorded=at(7)),
+        dict(id=5, provider_id="p-2", device_id="R", event_type="trip_end", timestamp=at(9), recorded=None),
+    ]
+    day = Grid(BASE_S, BASE_S, 86400)
+    got = {
+        r["provider_id"]: (r["n_rows"], r["n_late"])
+        for r in counts.late_arrivals(events_frame(spark, rows), day, by=["provider_id"]).collect()
+    }
+    # Exactly 24 h is on time; no event time is not late; stored early is not late.
+    assert got == {"p-1": (3, 1), "p-2": (1, 0)}

@@ -101,6 +101,15 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
+def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each span (none of them empty)."""
+    length = end - start
+    begins = np.cumsum(length) - length
+    place = np.arange(int(length.sum())) - np.repeat(begins, length)
+    coded = BYTE_CODES[raw[np.repeat(start, length) + place]] * powers(int(length.max(initial=1)))[place]
+    return mix(np.add.reduceat(coded, begins) + length.astype(np.uint64)) if len(start) else coded
+
+
 def split_words(texts: pa.Array, kept: np.ndarray = NOT_SPACE) -> Words:
     """Lower-case A-Z and take the runs of ``kept`` bytes as words; none crosses texts."""
     raw, bounds = flat(texts)
@@ -115,16 +124,38 @@ def split_words(texts: pa.Array, kept: np.ndarray = NOT_SPACE) -> Words:
     last[bounds[1:][bounds[1:] > 0] - 1] = True
     end = np.flatnonzero(inside & last) + 1
     first = np.searchsorted(start, bounds)
-    if not len(start):
-        return Words(np.zeros(0, np.uint64), first, start, end)
-    length = end - start
-    begins = np.cumsum(length) - length
-    place = np.arange(int(length.sum())) - np.repeat(begins, length)
-    coded = BYTE_CODES[raw[inside]] * powers(int(length.max()))[place]
-    hashes = mix(np.add.reduceat(coded, begins) + length.astype(np.uint64))
+    hashes = hash_spans(raw, start, end)
     return Words(hashes, first, start, end)
 
 
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow list column from flat values and each row's bounds."""
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
+
+
+def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words in each text, and each text's bounds in them.
+
+    A text with fewer words, but not none, has its whole sequence as one run.
+    """
+    counts = words.counts
+    runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    bounds = np.concatenate([[0], np.cumsum(runs)])
+    owner = np.repeat(np.arange(len(counts)), runs)
+    start = words.first[:-1][owner] + np.arange(bounds[-1]) - bounds[:-1][owner]
+    length = np.minimum(counts[owner], size)
+    total = np.zeros(len(start), np.uint64)
+    for k, factor in enumerate(powers(size)):
+        inside = k < length
+        total[inside] += mix(words.hashes[start[inside] + k]) * factor
+    return mix(total + length.astype(np.uint64)), bounds
+
+
+def distinct(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different hashes in ascending order, and their bounds."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    fresh = np.ones(len(hashes), bool)
+    fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[fresh], np.searchsorted(owner[fresh], np.arange(len(bounds)))

@@ -11,10 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm import contamination, tables, token_files
+from fleetflow.llm import (
+    contamination,
+    labelled,
+    language_model,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    tables,
+    token_files,
+    toxicity,
+)
 from fleetflow.sources.tables import table_path
 
 
@@ -27,6 +37,59 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Documents count as label 1 from this score on.
+THRESHOLD = 0.3
+
+
+def _with_verdict(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four folds in five."""
+    documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = labelled.fold(5) == 0
+    model = quality_classifier.train(labelled.sample(documents, labels, "quality", ~held_out))
+    return _with_verdict(quality_classifier.score(documents, model), held_out)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles."""
+    found = near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle_words=2, percent=80)
+    return found.select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of three folds in four."""
+    documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = labelled.fold(4) == 2
+    sample = tables.stored(labelled.sample(documents, labels, "toxic", ~held_out), "toxicity-sample")
+    return _with_verdict(toxicity.score(documents, toxicity.train(sample)), held_out)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from the texts of six folds in seven."""
+    held_out = labelled.fold(7) == 2
+    scored = language_model.score_texts(read(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it passes them all."""
+    measured = quality_rules.with_measures(read(spark, data_dir, "documents"))
+    base, rules = quality_rules.base_rules(), quality_rules.default_rules()
+    failed = ~quality_rules.verdict(base)
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"),
+        quality_rules.verdict(quality_rules.ordered(measured, rules)).alias("kept"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that lie inside a ten-word window of a benchmark item."""
     found = contamination.contamination_report(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

@@ -21,6 +21,7 @@ from fleetflow.llm import (
     near_duplicates,
     quality_classifier,
     quality_rules,
+    repeated_bytes,
     tables,
     token_files,
     toxicity,
@@ -103,6 +104,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier."""
+    found = repeated_bytes.without_repeats(read(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; place, size and checksum of each as read back."""
     path = tables.new_folder(spark, "tokens")

@@ -22,6 +22,7 @@ from fleetflow.llm import (
     quality_classifier,
     quality_rules,
     repeated_bytes,
+    repeated_passages,
     tables,
     token_files,
     toxicity,
@@ -117,6 +118,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that nearly repeat a passage of an earlier document."""
+    return repeated_passages.repeated_passages(read(spark, data_dir, "documents"))
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; place, size and checksum of each as read back."""
     path = tables.new_folder(spark, "tokens")

@@ -23,6 +23,7 @@ from fleetflow.llm import (
     quality_rules,
     repeated_bytes,
     repeated_passages,
+    sentence_pieces,
     tables,
     token_files,
     toxicity,
@@ -123,6 +124,19 @@ def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages.repeated_passages(read(spark, data_dir, "documents"))
 
 
+def varied_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentence pieces of every document with merge dropout, and whether they decode to its text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = sentence_pieces.decode(sentence_pieces.encode(documents, model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("pieces").cast("bigint").alias("n_pieces"),
+        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("lossless"),
+        "pieces",
+    )
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; place, size and checksum of each as read back."""
     path = tables.new_folder(spark, "tokens")

@@ -192,8 +192,14 @@ class Encoder:
         return [list(chain.from_iterable(next(pieces) for _ in range(n))) for n in counts.tolist()]
 
 
-_encoder = lru_cache(maxsize=1)(Encoder)
-_model = lru_cache(maxsize=1)(PieceModel)
+@lru_cache(maxsize=1)
+def _encoder(path: str, dropout: float, seed: int) -> Encoder:
+    return Encoder(path, dropout, seed)
+
+
+@lru_cache(maxsize=1)
+def _model(path: str) -> PieceModel:
+    return PieceModel(path)
 
 
 def encode(documents: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:

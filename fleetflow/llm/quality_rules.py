@@ -23,7 +23,7 @@ from fleetflow.llm import tables
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Documents that the rules' costs and rejection rates are measured on.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -105,8 +105,14 @@ def default_rules() -> list[Rule]:
 
 
 def ordered(documents: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejections per second on a sample of the documents, most first."""
-    sample = tables.stored(documents.limit(sample_rows), "rule-sample")
+    """The rules by rejections per second on a sample of the documents (doc_id, text), most first.
+
+    The sample is the first ``sample_rows`` documents that Spark comes to, so
+    that taking it does not touch the others.
+    """
+    texts = documents.select("text")
+    sample = documents.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
+    sample = tables.stored(with_measures(sample), "rule-sample")
     gain = {}
     for rule in rules:
         rejected = sample.agg(F.count_if(rule.rejects), F.count(F.lit(1)))

@@ -83,13 +83,14 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quality rules measure in each document, and whether it passes them all."""
-    measured = quality_rules.with_measures(read(spark, data_dir, "documents"))
+    documents = read(spark, data_dir, "documents")
+    measured = quality_rules.with_measures(documents)
     base, rules = quality_rules.base_rules(), quality_rules.default_rules()
     failed = ~quality_rules.verdict(base)
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
-        quality_rules.verdict(quality_rules.ordered(measured, rules)).alias("kept"),
+        quality_rules.verdict(quality_rules.ordered(documents, rules)).alias("kept"),
     )
 
 

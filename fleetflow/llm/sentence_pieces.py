@@ -38,8 +38,10 @@ VARIANTS = 4
 SPACE = "▁"
 #: A longer run without white space is merged in parts of this many characters.
 PART_CHARACTERS = 4096
+#: Bytes of text that are encoded together; every word of them is a Python object.
+STEP_BYTES = 1 << 20
 #: Words whose pieces a task remembers.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 
 # Pieces never cross from other characters to a space, nor contain a line end.
 _PARTS = re.compile(rf" {{1,{PART_CHARACTERS}}}[^ \n]{{0,{PART_CHARACTERS}}}|[^ \n]{{1,{PART_CHARACTERS}}}|\n").findall
@@ -68,6 +70,7 @@ class PieceModel:
         }
         self.pairs = np.array(sorted(merges))
         self.merged = np.array([merges[k] for k in self.pairs.tolist()])
+        self.numbers = np.arange(self.size).astype(object)  # one object for each id, however often it is listed
         self.scores = np.array([model.get_score(i) for i in ids])
         self.bytes = [b""] * self.size
         for piece, i in pieces.items():
@@ -99,7 +102,7 @@ def merge_words(model: PieceModel, words: list[str], keys: np.ndarray, dropout:
     size_class = np.ceil(np.log2(np.maximum(lengths, 2))).astype(int)
     for size in np.unique(size_class):
         members = np.flatnonzero(size_class == size)
-        step = max(1, (1 << 21) >> int(size))  # bounds the table of words and places
+        step = max(1, (1 << 19) >> int(size))  # bounds the table of words and places
         for at in range(0, len(members), step):
             rows = members[at : at + step]
             ids = firsts[spans(bounds[rows], lengths[rows])]
@@ -153,7 +156,7 @@ def _merge_table(
         earlier = before[open_rows, left]
         judge(open_rows[earlier >= 0], earlier[earlier >= 0])
     alive = ids >= 0
-    flat, bounds = ids[alive].tolist(), np.concatenate([[0], np.cumsum(alive.sum(axis=1))]).tolist()
+    flat, bounds = model.numbers[ids[alive]].tolist(), np.concatenate([[0], np.cumsum(alive.sum(axis=1))]).tolist()
     return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
@@ -212,7 +215,7 @@ def encode(documents: DataFrame, model: str, dropout: float = DROPOUT, seed: int
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of = _encoder(model, dropout, seed)
-        for batch in arrays.chunks(batches):
+        for batch in arrays.chunks(batches, size=STEP_BYTES):
             docs = batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
             pieces = pa.array(pieces_of(docs, batch.column("text").to_pylist()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pieces], [*others, "pieces"])

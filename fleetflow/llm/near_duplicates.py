@@ -135,7 +135,7 @@ def near_duplicates(
 
     # Posting lists that hold more than one document.
     packed = [f"d{i}" for i in range(_DIGESTS)]
-    posts = firsts.select(F.col("doc_id").alias("id"), *packed, F.explode("keys").alias("key"))
+    posts = firsts.select(F.col("doc_id").alias("id"), *packed, "keys", F.posexplode("keys").alias("nth", "key"))
     shared = posts.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     posts = stored(posts.join(shared.select("key", "hub"), "key"), "posts")
 
@@ -154,13 +154,16 @@ def near_duplicates(
     group = lambda name: parts.select(F.col("id").alias(name), F.col("component").alias(f"{name}_part"))
     placed = posts.join(group("id"), "id", "left").join(group("hub"), "hub", "left")
     placed = placed.select(
-        "key", "id", *packed, F.coalesce("id_part", "id").alias("part"), F.coalesce("hub_part", "hub").alias("hub_part")
+        "key", "nth", "keys", "id", *packed, F.coalesce("id_part", "id").alias("part"), F.coalesce("hub_part", "hub").alias("hub_part")
     )
     placed = stored(placed, "placed")
     outside = placed.where("part <> hub_part").alias("x")
     apart = F.col("x.part") != F.col("y.part")
     once = (F.col("y.part") == F.col("y.hub_part")) | (F.col("x.id") < F.col("y.id"))
-    rest = outside.join(placed.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & once & (_agreeing("x", "y") >= MATCHES))
+    # A pair that shares several keys is made at the first of them only.
+    earlier = F.arrays_overlap(F.slice("x.keys", 1, F.col("x.nth")), F.slice("y.keys", 1, F.col("x.nth")))
+    agree = (F.col("x.key") == F.col("y.key")) & apart & once & (_agreeing("x", "y") >= MATCHES) & ~earlier
+    rest = outside.join(placed.alias("y"), agree)
     rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = _confirmed(rest.join(spokes, ["a", "b"], "left_anti"), documents, shingle_words, percent)
     parts = connected_components(links.unionByName(more))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetflow.llm import arrays
 
 #: Text of the documents that one task works on together.
-CHUNK_TEXT_BYTES = 16 << 20
+CHUNK_TEXT_BYTES = 8 << 20
 PACK_SCHEMA = "chunk int, docs array<bigint>, sizes array<int>, texts binary"
 
 
@@ -32,7 +32,7 @@ def packed(documents: DataFrame, chunks: int) -> DataFrame:
     """Rows of many documents each, by chunk; null texts are empty."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.chunks(batches, size=16 << 20):
+        for batch in arrays.chunks(batches, size=8 << 20):
             docs = batch.column("doc_id").to_numpy()
             chunk = chunk_of(docs, chunks)
             order = np.argsort(chunk, kind="stable")

@@ -46,10 +46,10 @@ LEXICON = {
 }
 #: Patterns of a clause and the weights they have before labels are seen.
 PATTERNS = {
-    "insult": 2.0,
-    "insult+target": 3.0,
+    "insult": 3.0,
+    "insult+target": 4.5,
     "threat": 0.0,
-    "threat+target": 2.5,
+    "threat+target": 4.0,
     "negated insult": 0.5,
     "negated threat": -0.5,
     "reported insult": 0.5,

@@ -117,16 +117,23 @@ def reconcile_by_grain(counts: DataFrame, published: DataFrame) -> DataFrame:
 def reconcile_summary(comparison: DataFrame) -> DataFrame:
     """Per metric name, how the published series and the recomputed one agree.
 
-    ``comparison`` is :func:`reconcile` output with ``how="full"``.  Counts
-    bins that match, bins whose counts differ (including a NULL published
-    count), bins only published and bins only recomputed.
+    ``comparison`` is :func:`reconcile` output with ``how="full"``.  Each bin
+    counts once: as matching, as differing (including a NULL published count),
+    as only published, as only recomputed, or, if it was published with
+    different counts, as conflicting.
     """
-    published = F.col("time_bin_size").isNotNull()
-    recomputed = F.col("qa_count").isNotNull()
-    both = published & recomputed
-    return comparison.groupBy("name").agg(
+    bins = comparison.groupBy("name", "time_bin_start").agg(
+        (F.count(F.lit(1)) > 1).alias("conflicting"),
+        (F.count("time_bin_size") > 0).alias("published"),
+        (F.count("qa_count") > 0).alias("recomputed"),
+        F.min("is_match").alias("is_match"),
+    )
+    one = ~F.col("conflicting")
+    both = one & F.col("published") & F.col("recomputed")
+    return bins.groupBy("name").agg(
         F.count_if(both & (F.col("is_match") == 1)).alias("n_match"),
         F.count_if(both & (F.col("is_match") == 0)).alias("n_mismatch"),
-        F.count_if(published & ~recomputed).alias("n_published_only"),
-        F.count_if(~published & recomputed).alias("n_recomputed_only"),
+        F.count_if(one & F.col("published") & ~F.col("recomputed")).alias("n_published_only"),
+        F.count_if(one & ~F.col("published")).alias("n_recomputed_only"),
+        F.count_if(F.col("conflicting")).alias("n_conflicting"),
     )

@@ -18,7 +18,6 @@ both windows stay near ``sqrt(2n)`` rows for a device with ``n`` events.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +30,9 @@ UNKNOWN_PROVIDER = "unknown"
 # Chunk length for callers that fix it instead of measuring the log, seconds.
 DEFAULT_CHUNK_SECONDS = 3600
 
+# Events of one device that a pairing window should hold at most.
+CHUNK_EVENTS = 100_000
+
 # Bounds of a chunk length chosen from the data, seconds.
 MIN_CHUNK_SECONDS = 1
 MAX_CHUNK_SECONDS = 86_400
@@ -128,19 +130,14 @@ def choose_chunk_seconds(
     max_seconds: int = MAX_CHUNK_SECONDS,
     reuse: bool = True,
 ) -> int:
-    """Chunk length that keeps both pairing windows small for the busiest device.
-
-    If the busiest device has ``n`` timed events spread over a log spanning
-    ``S`` seconds, a chunk of ``c`` seconds holds about ``n * c / S`` of them
-    and the device has ``2 * S / c`` chunk edges.  ``c = S * sqrt(2 / n)``
-    makes both about ``sqrt(2n)``: about 140,000 rows per task for a vehicle
-    with ten billion events, where a fixed hour of a two-month log would put
-    seven million of them in one task.  The result is clamped to
-    ``[min_seconds, max_seconds]``.
-
-    One partial aggregation over two columns gives per-device counts; only a
-    single row (the largest count and the log's time bounds) reaches the
-    driver.  With ``reuse``, a log already measured in this application (the
+    """Chunk length that keeps a chunk of the busiest device near ``CHUNK_EVENTS``.
+
+    The busiest day of any device sets the length, so neither a single event
+    with a wrong date nor a vehicle that sends everything in one day leaves a
+    task with far more.  The result is clamped to ``[min_seconds, max_seconds]``.
+
+    One partial aggregation over two columns counts events per device and day;
+    only the largest count reaches the driver.  With ``reuse``, a log already measured in this application (the
     same plan over the same files) is not measured again: the chunk length
     only balances tasks, so a stale value never changes a result.
     """
@@ -156,15 +153,11 @@ def choose_chunk_seconds(
         return _MEASURED_CHUNKS[key]
     per_device = (
         measured.filter(ts.isNotNull())
-        .groupBy(F.coalesce(F.col("device_id"), F.lit("")), F.col("device_id").isNull())
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
+        .groupBy("device_id", floor_div(ts, 86_400_000).alias("_day"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    top = per_device.agg(F.max("_n"), F.min("_lo"), F.max("_hi")).first()
-    if top is None or top[0] is None:
-        chosen = max_seconds
-    else:
-        n, span_s = top[0], max((top[2] - top[1]) / 1000.0, 1.0)
-        chosen = int(min(max(round(span_s * math.sqrt(2.0 / n)), min_seconds), max_seconds))
+    busiest = per_device.agg(F.max("_n")).first()[0] or 1
+    chosen = min(max(86_400 * CHUNK_EVENTS // busiest, min_seconds), max_seconds)
     if len(_MEASURED_CHUNKS) >= _MAX_MEASURED_CHUNKS:
         _MEASURED_CHUNKS.pop(next(iter(_MEASURED_CHUNKS)))
     _MEASURED_CHUNKS[key] = chosen
@@ -175,6 +168,7 @@ def pair_events(
     events: DataFrame,
     chunk_seconds: int | None = None,
     untimed_id_span: int = DEFAULT_UNTIMED_ID_SPAN,
+    mark_successor: bool = False,
 ) -> DataFrame:
     """Add the type and whole-second time of each event's neighbours on its device.
 
@@ -182,6 +176,8 @@ def pair_events(
     ``timestamp`` ascending with NULLs last, then ``id``.  Adds ``this_date``,
     ``prev_event_type``, ``prev_date``, ``next_event_type`` and ``next_date``;
     the previous/next columns are NULL at either end of a device's sequence.
+    They can be NULL elsewhere too, so ``mark_successor`` adds ``has_next``,
+    which tells whether the device has a later event.
 
     The order is cut into time chunks of ``chunk_seconds`` (chosen from the
     data by :func:`choose_chunk_seconds` when not given).  Events without a
@@ -219,6 +215,7 @@ def pair_events(
             "next_date": F.lead("this_date").over(within),
             "_pos": F.row_number().over(within),
             "_is_tail": F.lead(F.lit(True)).over(within).isNull(),
+            "has_next": F.lead(F.lit(True)).over(within).isNotNull(),
         }
     )
     head, tail = F.col("_pos") == 1, F.col("_is_tail")
@@ -236,9 +233,11 @@ def pair_events(
                 F.col("next_event_type")
             ),
             "next_date": F.when(tail, F.lead("this_date").over(across)).otherwise(F.col("next_date")),
+            "has_next": ~tail | F.lead(F.lit(True)).over(across).isNotNull(),
         }
     )
-    return inside.unionByName(edges).drop(*keys, "_pos", "_is_tail")
+    extra = [] if mark_successor else ["has_next"]
+    return inside.unionByName(edges).drop(*keys, "_pos", "_is_tail", *extra)
 
 
 def events_near_window(

@@ -30,11 +30,9 @@ def transition_matrix(pairs: DataFrame, rules: Lifecycle = FLEET_LIFECYCLE) -> D
 def invalid_transitions(flagged: DataFrame) -> DataFrame:
     """Events whose next event on the same device is not an allowed transition.
 
-    ``flagged`` is a state table (or :func:`~fleetflow.operators.states.
-    validate_transitions` output with ``this_date``).  A device's last event
-    has no successor and is left out; every other event flagged invalid is
-    listed with its successor.
+    ``flagged`` is :func:`~fleetflow.operators.states.validate_transitions`
+    output that keeps ``has_next``.  A device's last event has no successor
+    and is left out; every other event flagged invalid is listed with its
+    successor, whose type may be NULL.
     """
-    return flagged.filter(
-        (F.col("is_state_valid") == 0) & F.col("next_event_type").isNotNull()
-    )
+    return flagged.filter((F.col("is_state_valid") == 0) & F.col("has_next"))

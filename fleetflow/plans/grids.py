@@ -22,10 +22,13 @@ SNAPSHOT_ROLLUPS = (
 
 # Trip and telemetry volume.
 TRIPS_15M = Grid("2020-04-20", "2020-12-31", QUARTER_HOUR)
-TRIPS_1H = Grid("2020-04-20", "2020-12-31", HOUR)
 TELEMETRY_15M = Grid("2020-04-20", "2020-12-31", QUARTER_HOUR)
-TELEMETRY_1D = Grid("2020-04-20", "2020-12-31", DAY)
 
-# Late-arrival counts for one day, and per day over the whole feed.
+# Late-arrival counts for one day.
 LATENCY_15M = Grid("2020-05-13", "2020-05-14", QUARTER_HOUR)
-LATENCY_1D = Grid("2020-04-20", "2020-12-31", DAY)
+
+# Every bin there is, for reports over whole feeds of any period.  Bins are found
+# by arithmetic, so a long grid costs nothing.
+ALWAYS_15M = Grid("0001-01-01", "9998-12-31", QUARTER_HOUR)
+ALWAYS_1H = Grid("0001-01-01", "9998-12-31", HOUR)
+ALWAYS_1D = Grid("0001-01-01", "9998-12-31", DAY)

@@ -69,6 +69,7 @@ paired AS (
            lag(event_type) OVER w AS prev_event_type,
            lag(d_s) OVER w AS prev_s,
            lead(event_type) OVER w AS next_event_type,
+           lead(id) OVER w AS next_id,
            lead(d_s) OVER w AS next_s
     FROM ev
     WINDOW w AS (PARTITION BY device_id ORDER BY "timestamp" ASC NULLS LAST, id ASC)
@@ -356,11 +357,14 @@ FULL OUTER JOIN ({counts}) q
 def _reconcile_summary(full: str) -> str:
     return f"""
 SELECT name,
-       count(*) FILTER (WHERE time_bin_size IS NOT NULL AND qa_count IS NOT NULL AND is_match = 1) AS n_match,
-       count(*) FILTER (WHERE time_bin_size IS NOT NULL AND qa_count IS NOT NULL AND is_match = 0) AS n_mismatch,
-       count(*) FILTER (WHERE time_bin_size IS NOT NULL AND qa_count IS NULL) AS n_published_only,
-       count(*) FILTER (WHERE time_bin_size IS NULL AND qa_count IS NOT NULL) AS n_recomputed_only
-FROM ({full})
+       count(*) FILTER (WHERE n = 1 AND published AND recomputed AND is_match = 1) AS n_match,
+       count(*) FILTER (WHERE n = 1 AND published AND recomputed AND is_match = 0) AS n_mismatch,
+       count(*) FILTER (WHERE n = 1 AND published AND NOT recomputed) AS n_published_only,
+       count(*) FILTER (WHERE n = 1 AND NOT published) AS n_recomputed_only,
+       count(*) FILTER (WHERE n > 1) AS n_conflicting
+FROM (SELECT name, time_bin_start, count(*) AS n, count(time_bin_size) > 0 AS published,
+             count(qa_count) > 0 AS recomputed, min(is_match) AS is_match
+      FROM ({full}) GROUP BY name, time_bin_start)
 GROUP BY name"""
 
 
@@ -374,7 +378,7 @@ INVALID_TRANSITIONS = (
     + f"""
 SELECT id, provider_id, device_id, event_type AS this_event_type, {_ts('d_s')} AS this_date,
        state, next_event_type, {_ts('next_s')} AS next_date
-FROM st WHERE is_state_valid = 0 AND next_event_type IS NOT NULL"""
+FROM st WHERE is_state_valid = 0 AND next_id IS NOT NULL"""
 )
 
 INTERVAL_SLICES_1D = (
@@ -469,7 +473,7 @@ LATEST_EVENT = RECENT_EVENTS + "\nLIMIT 1"
 EVENT_COUNTS_STREAM_15M = EVENT_COUNTS_15M
 TELEMETRY_COUNTS_STREAM_15M = TELEMETRY_COUNTS_15M
 EVENT_LATENCY_SLA_STREAM_15M = EVENT_LATENCY_SLA_15M
-TELEMETRY_LATENCY_SLA_STREAM_15M = TELEMETRY_LATENCY_SLA_15M
+TELEMETRY_LATENCY_SLA_STREAM_15M = _telemetry_latency("2020-04-20", "2020-12-31", "15 MINUTE", 900)
 VEHICLE_STATE_STREAM = BUILD_VEHICLE_STATE
 
 

@@ -9,6 +9,7 @@ any time cut, so intervals crossing a report edge are complete.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,11 @@ def _intervals_near(spark: SparkSession, data_dir: str, grid) -> DataFrame:
 # --- the vehicle state table -------------------------------------------------
 
 
-def state_table_location(spark: SparkSession) -> str:
-    """Where the vehicle state table is stored: the session's warehouse folder."""
+def state_table_location(spark: SparkSession, data_dir: str) -> str:
+    """Where the vehicle state table of a data folder is stored, in the session's warehouse folder."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    return os.path.join(warehouse, STATE_TABLE_NAME)
+    folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(warehouse, STATE_TABLE_NAME, folder)
 
 
 def build_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def build_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = _events(spark, data_dir)
     directory = tables.read_providers(spark, data_dir)
-    location = state_table_location(spark)
+    location = state_table_location(spark, data_dir)
     stored = tables.write_table(states.build_vehicle_state(events, directory), location, replace=True)
     return spark.read.parquet(stored)
 
@@ -119,7 +121,7 @@ def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events followed on their device by an event the lifecycle does not allow."""
     flagged = states.classify_state(
-        states.validate_transitions(states.pair_events(_events(spark, data_dir)))
+        states.validate_transitions(states.pair_events(_events(spark, data_dir), mark_successor=True))
     )
     return transitions.invalid_transitions(flagged).select(
         "id",
@@ -162,7 +164,7 @@ def provider_event_counts_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, so the directory is joined to a few rows per day, never to the
     log: a provider holding a large share of events is never shuffled whole.
     """
-    counted = C.event_counts(_events(spark, data_dir), G.EVENTS_1D, by=["provider_id"])
+    counted = C.event_counts(_events(spark, data_dir), G.ALWAYS_1D, by=["provider_id"])
     named = states.label_providers(counted, tables.read_providers(spark, data_dir))
     return named.select("qa_time_bin_start", "provider_id", "provider_name", "qa_name", "qa_count")
 
@@ -173,7 +175,7 @@ def provider_late_events_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     The provider's data freshness day by day.  As in provider_event_counts_1d,
     providers are kept apart by id as written and named after counting.
     """
-    counted = C.late_arrivals(_events(spark, data_dir), G.LATENCY_1D, by=["provider_id"])
+    counted = C.late_arrivals(_events(spark, data_dir), G.ALWAYS_1D, by=["provider_id"])
     named = states.label_providers(counted, tables.read_providers(spark, data_dir))
     return named.select("qa_time_bin_start", "provider_id", "provider_name", "n_rows", "n_late")
 
@@ -212,9 +214,9 @@ _EVENT_GRIDS = {QUARTER_HOUR: G.EVENTS_15M, HOUR: G.EVENTS_1H, DAY: G.EVENTS_1D}
 
 
 def _reconcile(
-    spark: SparkSession, data_dir: str, step: int, how: str = "inner", mismatches_only: bool = False
+    spark: SparkSession, data_dir: str, step: int, how: str = "inner", mismatches_only: bool = False, grid=None
 ) -> DataFrame:
-    counts = C.event_counts(_events(spark, data_dir), _EVENT_GRIDS[step])
+    counts = C.event_counts(_events(spark, data_dir), grid or _EVENT_GRIDS[step])
     published = _published(spark, data_dir, step)
     return reconcile.reconcile(counts, published, how=how, mismatches_only=mismatches_only)
 
@@ -246,12 +248,14 @@ def reconcile_full_15m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_summary_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric name: 15-minute bins matched, differing, only published, only recomputed."""
-    return reconcile.reconcile_summary(_reconcile(spark, data_dir, QUARTER_HOUR, how="full"))
+    return reconcile.reconcile_summary(
+        _reconcile(spark, data_dir, QUARTER_HOUR, how="full", grid=G.ALWAYS_15M)
+    )
 
 
 def reconcile_full_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published vs recomputed daily counts, including days only one side has."""
-    return _reconcile(spark, data_dir, DAY, how="full")
+    return _reconcile(spark, data_dir, DAY, how="full", grid=G.ALWAYS_1D)
 
 
 def reconcile_summary_1d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +264,7 @@ def reconcile_summary_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     The daily scorecard of the published feed: a name whose days mostly
     differ, or that only one side reports, points at a publishing fault.
     """
-    return reconcile.reconcile_summary(_reconcile(spark, data_dir, DAY, how="full"))
+    return reconcile.reconcile_summary(_reconcile(spark, data_dir, DAY, how="full", grid=G.ALWAYS_1D))
 
 
 def reconcile_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +358,7 @@ def trip_counts_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     Counted from the events of each hour, not summed from its quarters: a trip
     whose finishing events fall in two quarters of one hour counts once.
     """
-    return C.trip_counts(_events(spark, data_dir), G.TRIPS_1H)
+    return C.trip_counts(_events(spark, data_dir), G.ALWAYS_1H)
 
 
 def trip_counts_valid_15m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,7 +378,7 @@ def telemetry_counts_15m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_counts_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry rows per daily bin of storage time, to set against daily volume."""
-    return C.telemetry_counts(_telemetry(spark, data_dir), G.TELEMETRY_1D)
+    return C.telemetry_counts(_telemetry(spark, data_dir), G.ALWAYS_1D)
 
 
 def telemetry_latency_sla_15m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +388,7 @@ def telemetry_latency_sla_15m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_latency_sla_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry rows stored over 24 hours late per daily storage bin, whole feed."""
-    return C.telemetry_latency_sla(_telemetry(spark, data_dir), G.LATENCY_1D)
+    return C.telemetry_latency_sla(_telemetry(spark, data_dir), G.ALWAYS_1D)
 
 
 def event_latency_sla_15m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +407,7 @@ def event_latency_sla_corrected_1d(spark: SparkSession, data_dir: str) -> DataFr
     """Trip events stored over 24 hours late per type and daily storage bin,
     whole feed, with trip_enter in the type list."""
     return C.event_latency_sla(
-        _events(spark, data_dir), G.LATENCY_1D, event_types=LATENCY_TRIP_EVENT_TYPES_CORRECTED
+        _events(spark, data_dir), G.ALWAYS_1D, event_types=LATENCY_TRIP_EVENT_TYPES_CORRECTED
     )
 
 

@@ -63,27 +63,26 @@ def stream_table(
 
 
 VERSION_PREFIX = "version="
+COMMITTED = "committed"
 
 
 class TableExistsError(Exception):
     """The table already exists and replacing it was not asked for."""
 
 
-def _files_under(spark: SparkSession, path: str) -> list[str]:
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete versions stored under ``path``, oldest first.
+
+    A version is recorded in a small table beside the versions once all of it
+    is written, so what an interrupted write leaves behind is never read.
+    """
     try:
-        return spark.read.format("binaryFile").load(path).inputFiles()
-    except AnalysisException:
+        names = spark.read.schema("version string").parquet(f"{path.rstrip('/')}/{COMMITTED}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
-
-
-def table_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the complete versions stored under ``path``, oldest first."""
-    versions = set()
-    for name in _files_under(spark, path):
-        for part in name.split("/"):
-            if part.startswith(VERSION_PREFIX):
-                versions.add(part)
-    return sorted(versions)
+    return sorted(row.version for row in names.distinct().collect())
 
 
 def write_table(
@@ -109,6 +108,8 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    done = spark.createDataFrame([(version,)], "version string").coalesce(1)
+    done.write.mode("append").parquet(f"{path.rstrip('/')}/{COMMITTED}")
     return target
 
 

@@ -43,8 +43,8 @@ def telemetry_latency_sla_stream_15m(spark: SparkSession, data_dir: str) -> Data
     the telemetry stream: data freshness watched as files arrive."""
     use_utc(spark)
     telemetry = tables.stream_table(spark, data_dir, "telemetry")
-    location = stream_location(spark, "telemetry_latency_sla_15m", data_dir)
-    late = C.telemetry_latency_sla(telemetry, G.LATENCY_15M)
+    location = stream_location(spark, "telemetry_latency_sla_always_15m", data_dir)
+    late = C.telemetry_latency_sla(telemetry, G.ALWAYS_15M)
     return run_aggregation(late, location, keys=["qa_time_bin_start"])
 
 

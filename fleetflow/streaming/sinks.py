@@ -17,6 +17,7 @@ import hashlib
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,11 +36,15 @@ def stream_location(spark: SparkSession, name: str, source: str) -> str:
 def partition_values(spark: SparkSession, path: str) -> list[dict[str, str]]:
     """Partition column values (``name=value`` folders) of every file under ``path``.
 
-    Uses the file listing only; no data is read.
+    Uses the file listing only; no data is read.  Only a path that does not
+    exist yet counts as empty.  Any other failure is raised, so that a
+    micro-batch fails and is retried instead of taking stored rows for absent.
     """
     try:
         files = spark.read.format("binaryFile").load(path).inputFiles()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     found = []
     for name in files:

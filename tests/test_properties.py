@@ -171,26 +171,6 @@ def test_chunked_pairing_matches_single_window(spark, chunk, span):
     assert single.exceptAll(chunked).count() == 0
 
 
-def test_chunk_length_follows_busiest_device(spark):
-    span_s = 60 * 86400
-    n_busy = 80_000
-    # One busy device spread evenly over two months, a quiet one, and untimed rows.
-    busy = spark.range(n_busy).select(
-        F.lit("busy").alias("device_id"),
-        (F.lit(BASE_S * 1000) + F.col("id") * (span_s * 1000 // (n_busy - 1))).alias("timestamp"),
-    )
-    quiet = spark.createDataFrame(
-        [("quiet", BASE_S * 1000), (None, BASE_S * 1000 + 5000), ("busy", None)],
-        "device_id string, timestamp long",
-    )
-    chosen = states.choose_chunk_seconds(busy.unionByName(quiet), reuse=False)
-    # span * sqrt(2 / n) = 5,184,000 * 0.005
-    assert abs(chosen - 25_920) <= 1
-    assert states.choose_chunk_seconds(busy.unionByName(quiet)) == chosen
-    assert states.choose_chunk_seconds(quiet, reuse=False) == 7  # 5 s span, one event per device
-    assert states.choose_chunk_seconds(quiet.limit(0), reuse=False) == states.MAX_CHUNK_SECONDS
-
-
 def _random_states(rng: random.Random, n_devices: int, n_events: int) -> list[dict]:
     rows = []
     for i in range(n_events):

@@ -8,14 +8,18 @@ whether both sides agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.time import MS_PER_SECOND, ms_to_timestamp
+from fleetflow.functions.metrics import metric_name
+from fleetflow.functions.time import MS_PER_SECOND, ms_to_seconds, ms_to_timestamp, seconds_to_timestamp
 
 PUBLISHED_COLUMNS = ["time_bin_start", "time_bin_size", "name", "metric_count"]
 RECONCILE_COLUMNS = PUBLISHED_COLUMNS + ["qa_count", "is_match"]
 JOIN_TYPES = ("inner", "full")
+_CAUSES = ("happened", "stored_outside", "on_end_edge", "repeats")
 
 
 def select_metrics(published: DataFrame, step_seconds: int) -> DataFrame:
@@ -137,3 +141,64 @@ def reconcile_summary(comparison: DataFrame) -> DataFrame:
         F.count_if(one & ~F.col("published")).alias("n_recomputed_only"),
         F.count_if(F.col("conflicting")).alias("n_conflicting"),
     )
+
+
+def mismatch_causes(events: DataFrame, published: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """Published event counts that differ from the recount, with the events that explain it.
+
+    ``steps`` are the grains in seconds.  Per published row: ``happened``, the
+    events of its name in the half-open bin; of those ``stored_outside`` were
+    not stored within the closed bin, and ``repeats`` were sent again.
+    ``on_end_edge`` events happened exactly when the bin ends.  The recount
+    ``qa_count`` is happened - stored_outside + on_end_edge.  Published rows
+    without a count, or not on a bin edge, have nothing to explain.
+
+    Repeats are merged first, with the id as key, so all later steps add up
+    counts and no busy bin or event type gathers in one task.
+    """
+    sent = events.groupBy("id", "event_type", "timestamp", "recorded").agg(F.count(F.lit(1)).alias("n"))
+    date, stored = ms_to_seconds(F.col("timestamp")), ms_to_seconds(F.col("recorded"))
+    sent = sent.where("timestamp is not null").select("event_type", "n", date.alias("date"), stored.alias("stored"))
+
+    def part(start: Column, step: int, at_end: bool) -> Column:
+        inside = F.coalesce(F.col("stored").between(start, start + step), F.lit(False))
+        none, n = F.lit(0).cast("long"), F.col("n")
+        counted = (
+            (none, none, F.when(inside, n).otherwise(none), none)
+            if at_end
+            else (n, F.when(inside, none).otherwise(n), none, n - 1)
+        )
+        named = (c.alias(name) for c, name in zip(counted, _CAUSES))
+        return F.struct(F.lit(step * MS_PER_SECOND).cast("long").alias("size"), start.alias("start"), *named)
+
+    parts = []
+    for step in steps:
+        since = F.pmod(F.col("date"), F.lit(step))
+        parts.append(part(F.col("date") - since, step, at_end=False))
+        parts.append(F.when(since == 0, part(F.col("date") - step, step, at_end=True)))
+    counted = (
+        sent.select(metric_name("events.", F.col("event_type")).alias("qa_name"), F.explode(F.array_compact(F.array(*parts))).alias("p"))
+        .groupBy("qa_name", "p.size", "p.start")
+        .agg(*(F.sum(f"p.{c}").alias(c) for c in _CAUSES))
+    )
+    rows = published.where(
+        F.col("count").isNotNull()
+        & F.col("name").startswith("events.")
+        & F.col("time_bin_size").isin([s * MS_PER_SECOND for s in steps])
+    )
+    # The size is one of the steps here; nullif keeps the remainder defined if the filters are reordered.
+    rows = rows.where(F.expr("pmod(time_bin_start, nullif(time_bin_size, 0)) = 0")).distinct()
+    on = (
+        (F.col("name") == F.col("qa_name"))
+        & (F.col("time_bin_size") == F.col("size"))
+        & (ms_to_seconds(F.col("time_bin_start")) == F.col("start"))
+    )
+    joined = rows.join(counted, on, "left").select(
+        seconds_to_timestamp(ms_to_seconds(F.col("time_bin_start"))).alias("time_bin_start"),
+        "time_bin_size",
+        "name",
+        F.col("count").alias("metric_count"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in _CAUSES),
+    )
+    qa_count = F.col("happened") - F.col("stored_outside") + F.col("on_end_edge")
+    return joined.select(*PUBLISHED_COLUMNS, qa_count.alias("qa_count"), *_CAUSES).where("metric_count <> qa_count")

@@ -1,7 +1,7 @@
 """Reference SQL of the fleet reports, for checking them against DuckDB.
 
 Each constant is a DuckDB query over the feeds registered as views named
-``vehicle_events``, ``telemetry``, ``published_metrics`` and ``providers``,
+``vehicle_events``, ``telemetry``, ``published_metrics``, ``published_totals`` and ``providers``,
 and returns what the report of the same (lower-case) name returns.  They are
 written as plain grid joins -- every row compared with every bin of a
 generated series -- so they share none of the bin arithmetic the Spark
@@ -373,6 +373,54 @@ RECONCILE_FULL_1D = _reconcile_full(86400000, EVENT_COUNTS_1D)
 RECONCILE_SUMMARY_15M = _reconcile_summary(RECONCILE_FULL_15M)
 RECONCILE_SUMMARY_1D = _reconcile_summary(RECONCILE_FULL_1D)
 
+RECONCILE_TRIPS_15M = f"""
+SELECT DISTINCT coalesce(m.time_bin_start, q.qa_time_bin_start) AS time_bin_start,
+       m.time_bin_size, 'trips' AS name, m.metric_count, q.qa_count,
+       CASE WHEN m.metric_count = q.qa_count THEN 1 ELSE 0 END AS is_match
+FROM ({_published(900000).replace('published_metrics', 'published_totals')} AND name = 'trips') m
+FULL OUTER JOIN ({_trip_counts()}) q ON q.qa_time_bin_start = m.time_bin_start"""
+
+MISMATCH_CAUSES = (
+    "WITH"
+    + _EVENTS
+    + f""",
+p AS (
+    SELECT DISTINCT time_bin_start // 1000 AS b, time_bin_size // 1000 AS w, time_bin_size, name,
+           "count" AS metric_count
+    FROM published_metrics
+    WHERE "count" IS NOT NULL AND starts_with(name, 'events.')
+      AND time_bin_size IN (900000, 3600000, 86400000) AND time_bin_start % time_bin_size = 0
+)
+SELECT {_ts('b')} AS time_bin_start, time_bin_size, name, metric_count,
+       count(*) FILTER (WHERE r_s BETWEEN b AND b + w) AS qa_count,
+       count(*) FILTER (WHERE d_s < b + w) AS happened,
+       count(*) FILTER (WHERE d_s < b + w AND (r_s IS NULL OR r_s NOT BETWEEN b AND b + w)) AS stored_outside,
+       count(*) FILTER (WHERE d_s = b + w AND r_s BETWEEN b AND b + w) AS on_end_edge,
+       count(*) FILTER (WHERE d_s < b + w) - count(DISTINCT id) FILTER (WHERE d_s < b + w) AS repeats
+FROM p LEFT JOIN ev ON concat('events.', event_type) = name AND d_s BETWEEN b AND b + w
+GROUP BY b, time_bin_size, name, metric_count
+HAVING metric_count <> count(*) FILTER (WHERE r_s BETWEEN b AND b + w)"""
+)
+
+VEHICLE_STATUS = (
+    _STATES
+    + f""",
+last AS (
+    SELECT * FROM st WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY "timestamp" DESC, id DESC) = 1
+),
+fix AS (
+    SELECT device_id, CAST(floor("timestamp" / 1000.0) AS BIGINT) AS p_s, gps.lat AS lat, gps.lng AS lng
+    FROM telemetry WHERE gps.lat IS NOT NULL AND gps.lng IS NOT NULL AND NOT (gps.lat = 0 AND gps.lng = 0)
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY "timestamp" DESC, gps.lat DESC, gps.lng DESC) = 1
+)
+SELECT last.device_id, coalesce(p.provider_name, 'unknown') AS provider_name, event_type, state,
+       {_ts('d_s')} AS state_since, {_ts('p_s')} AS position_date, lat, lng
+FROM last LEFT JOIN fix ON fix.device_id = last.device_id
+LEFT JOIN (SELECT provider_id, min(provider_name) AS provider_name
+           FROM providers GROUP BY provider_id) p ON p.provider_id = last.provider_id"""
+)
+
 INVALID_TRANSITIONS = (
     _STATES
     + f"""

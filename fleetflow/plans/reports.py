@@ -1,7 +1,7 @@
 """The fleet acceptance reports, each a function of (session, data folder).
 
 Every report reads the feeds from ``data_dir`` (``vehicle_events``,
-``telemetry``, ``published_metrics``, ``providers`` as Parquet) and returns a
+``telemetry``, ``published_metrics``, ``published_totals``, ``providers`` as Parquet) and returns a
 DataFrame; nothing is collected.  Grids are those of :mod:`fleetflow.plans.grids`.
 State-based reports build the state intervals over the whole event log before
 any time cut, so intervals crossing a report edge are complete.
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.grid import DAY, HOUR, QUARTER_HOUR
 from fleetflow.functions.rules import LATENCY_TRIP_EVENT_TYPES_CORRECTED
+from fleetflow.functions.time import ms_to_timestamp
 from fleetflow.operators import counts as C
-from fleetflow.operators import inspection, occupancy, reconcile, snapshots, states, transitions
+from fleetflow.operators import inspection, occupancy, reconcile, snapshots, states, status, transitions
 from fleetflow.plans import grids as G
 from fleetflow.session import use_utc
 from fleetflow.sources import tables
@@ -281,6 +282,24 @@ def reconcile_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_by_grain(counts, published)
 
 
+def reconcile_trips_15m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published vs recomputed 15-minute trip counts, including bins only one side has.
+
+    A published row without a count matches nothing.
+    """
+    counts = C.trip_counts(_events(spark, data_dir), G.ALWAYS_15M).withColumnRenamed("name", "qa_name")
+    published = reconcile.select_metrics(tables.read_published_totals(spark, data_dir), QUARTER_HOUR)
+    compared = reconcile.reconcile(counts, published.where(F.col("name") == "trips"), how="full")
+    equal = F.col("metric_count") == F.col("qa_count")
+    return compared.withColumn("is_match", F.when(equal, F.lit(1)).otherwise(F.lit(0)))
+
+
+def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why published event counts differ from the recount, at 15 minutes, 1 hour and 1 day."""
+    events = _events(spark, data_dir)
+    return reconcile.mismatch_causes(events, tables.read_published_metrics(spark, data_dir), list(_EVENT_GRIDS))
+
+
 # --- fleet size --------------------------------------------------------------
 
 
@@ -428,6 +447,23 @@ def qa_metric_series_15m(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- inspection --------------------------------------------------------------
 
 
+def vehicle_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's state at the end of the log, since when, and its last known position."""
+    last = states.classify_state(status.last_events(_events(spark, data_dir)))
+    named = states.label_providers(last, tables.read_providers(spark, data_dir))
+    positions = status.last_positions(_telemetry(spark, data_dir))
+    return named.join(positions, "device_id", "left").select(
+        "device_id",
+        "provider_name",
+        "event_type",
+        "state",
+        ms_to_timestamp(F.col("timestamp")).alias("state_since"),
+        "position_date",
+        "lat",
+        "lng",
+    )
+
+
 def telemetry_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """One telemetry row with all its columns."""
     return inspection.peek(_telemetry(spark, data_dir))

@@ -93,5 +93,6 @@ TABLES = {
     "vehicle_events": VEHICLE_EVENTS,
     "telemetry": TELEMETRY,
     "published_metrics": PUBLISHED_METRICS,
+    "published_totals": PUBLISHED_METRICS,
     "providers": PROVIDERS,
 }

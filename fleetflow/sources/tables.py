@@ -39,6 +39,10 @@ def read_published_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "published_metrics")
 
 
+def read_published_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "published_totals")
+
+
 def read_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "providers")
 

@@ -11,7 +11,7 @@ from fleetflow.plans import reference_sql, reports
 from fleetflow.streaming import reports as stream_reports
 from tests.helpers import pandas_rows, spark_rows
 
-FEEDS = ["vehicle_events", "telemetry", "published_metrics", "providers"]
+FEEDS = ["vehicle_events", "telemetry", "published_metrics", "published_totals", "providers"]
 
 BATCH = sorted(n for n in reference_sql.by_report() if "stream" not in n)
 STREAMS = sorted(n for n in reference_sql.by_report() if "stream" in n)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fleetflow.operators import counts, reconcile, states, transitions
+from fleetflow.operators import counts, reconcile, states, status, transitions
 from fleetflow.plans import grids
 from fleetflow.sources import tables
 from fleetflow.streaming import sinks
@@ -49,6 +49,30 @@ def test_every_bin_counts_once_in_the_summary(spark):
     assert tuple(row) == ("x", 1, 1, 1, 1, 1)
 
 
+def test_causes_of_a_published_count_that_differs(spark):
+    start = DAY_MS * 18_400
+    end = start + 900_000
+    times = [(1, start, start), (1, start, start), (2, start + 5, None), (3, start + 5, end + 1000), (4, end, end), (5, end, end + 1000)]
+    events = spark.createDataFrame([(i, "reserve", d, r) for i, d, r in times], "id long, event_type string, timestamp long, recorded long")
+    rows = [(start, 900_000, "events.reserve", n) for n in (3, 9, 9, None)] + [(start + 1, 900_000, "events.reserve", 1), (start, 900_000, "events.x", 2)]
+    published = spark.createDataFrame(rows, "time_bin_start long, time_bin_size long, name string, count long")
+    found = {tuple(r)[2:] for r in reconcile.mismatch_causes(events, published, [900]).collect()}
+    assert found == {("events.reserve", 9, 3, 4, 2, 1, 1), ("events.x", 2, 0, 0, 0, 0, 0)}
+
+
+def test_last_events_and_positions(spark):
+    rows = [
+        dict(id=1, device_id="a", event_type="reserve", timestamp=at(5)),
+        dict(id=2, device_id="a", event_type="trip_start", timestamp=at(5)),
+        dict(id=3, device_id="a", event_type="trip_end", timestamp=None),
+        dict(id=4, device_id=None, event_type="trip_end", timestamp=at(9)),
+    ]
+    assert [(r.device_id, r.event_type) for r in status.last_events(events_frame(spark, rows)).collect()] == [("a", "trip_start")]
+    fixes = [("a", 1000, (1.0, 2.0)), ("a", 2000, (0.0, 3.0)), ("a", 3000, (0.0, 0.0)), ("a", 4000, None), ("b", 1, (None, 1.0))]
+    telemetry = spark.createDataFrame(fixes, "device_id string, timestamp long, gps struct<lat:double,lng:double>")
+    assert [(r.device_id, r.lat, r.lng) for r in status.last_positions(telemetry).collect()] == [("a", 0.0, 3.0)]
+
+
 @pytest.mark.parametrize("year", [1969, 2019, 2021])
 def test_whole_feed_reports_have_no_calendar(spark, year):
     noon = int(dt.datetime(year, 3, 1, 12, 7, tzinfo=dt.timezone.utc).timestamp() * 1000)

@@ -29,8 +29,8 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for module in (reports, stream_reports):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters)
-                if params == ["spark", "data_dir"]:
+                signature = inspect.signature(fn)
+                if list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
                     found[name] = fn
     return dict(sorted(found.items()))
 

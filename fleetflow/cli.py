@@ -30,7 +30,9 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(fn)
-                if list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
+                first, options = list(signature.parameters)[:2], list(signature.parameters.values())[2:]
+                optional = all(o.default is not o.empty for o in options)
+                if first == ["spark", "data_dir"] and optional and signature.return_annotation == "DataFrame":
                     found[name] = fn
     return dict(sorted(found.items()))
 
@@ -42,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one report")
     run.add_argument("report")
     run.add_argument("data_dir", help="folder holding vehicle_events, telemetry, ... as Parquet")
+    run.add_argument("--start", help="first day of the reporting period, for reports that take one")
+    run.add_argument("--end", help="end of the reporting period, not included")
     run.add_argument("--output", help="write the result here as Parquet; must not exist yet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[*]; default from the environment")
@@ -61,10 +65,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.report not in reports_by_name:
         print(f"unknown report {args.report!r}; see 'list'", file=sys.stderr)
         return 2
+    period = {name: value for name in ("start", "end") if (value := getattr(args, name))}
+    if not period.keys() <= inspect.signature(reports_by_name[args.report]).parameters.keys():
+        print(f"{args.report} takes no reporting period", file=sys.stderr)
+        return 2
     spark = get_session(
         args.master, app_name=f"fleetflow-{args.report}", shuffle_partitions=args.shuffle_partitions
     )
-    result = reports_by_name[args.report](spark, args.data_dir)
+    result = reports_by_name[args.report](spark, args.data_dir, **period)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

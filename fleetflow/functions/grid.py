@@ -33,7 +33,7 @@ HOUR = 3600
 DAY = 86400
 
 
-def _epoch_seconds(value: str | int | _dt.datetime) -> int:
+def epoch_seconds(value: str | int | _dt.datetime) -> int:
     if isinstance(value, int):
         return value
     if isinstance(value, str):
@@ -55,15 +55,21 @@ class Grid:
     stop: str | int
     step: int
 
+    @classmethod
+    def starting_in(cls, start: str | int, end: str | int, step: int) -> Grid:
+        """The bins at whole multiples of ``step`` since the epoch that start in ``[start, end)``."""
+        first, after = (-(-epoch_seconds(t) // step) * step for t in (start, end))
+        return cls(first, after - step, step)
+
     @property
     def origin(self) -> int:
         """First bin start, epoch seconds."""
-        return _epoch_seconds(self.start)
+        return epoch_seconds(self.start)
 
     @property
     def last_index(self) -> int:
         """Index ``N`` of the last bin."""
-        return (_epoch_seconds(self.stop) - self.origin) // self.step
+        return (epoch_seconds(self.stop) - self.origin) // self.step
 
     @property
     def span_end(self) -> int:

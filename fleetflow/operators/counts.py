@@ -14,7 +14,9 @@ Clocks are whole seconds (milliseconds floored) before any comparison.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,23 +116,42 @@ def event_counts_by_grain(
     counted by one aggregation.  Output ``time_bin_size`` (seconds),
     ``qa_time_bin_start``, ``qa_name``, ``qa_count``.
     """
-    happened = ms_to_seconds(F.col("timestamp"))
-    stored = ms_to_seconds(F.col("recorded"))
-    on_any = None
-    for grid in grids:
-        cond = _ms_within(F.col("timestamp"), grid, closed) & _ms_within(
-            F.col("recorded"), grid, closed
-        )
-        on_any = cond if on_any is None else on_any | cond
-    bins = point_bins_of_grids(
-        grids, F.least(happened, stored), F.greatest(happened, stored), closed=closed
-    )
-    exploded = events.filter(on_any).select(
-        F.explode(bins).alias("_bin"), metric_name("events.", F.col("event_type")).alias("qa_name")
+    name = metric_name("events.", F.col("event_type"))
+    return _by_grain(events, ["timestamp", "recorded"], grids, closed, name, F.lit(1), F.count)
+
+
+def trip_counts_by_grain(events: DataFrame, grids: Sequence[Grid], closed: str = "both") -> DataFrame:
+    """:func:`trip_counts` on several grids in one pass; columns as :func:`event_counts_by_grain`."""
+    finishing = events.filter(F.col("event_type").isin(TRIP_FINISH_EVENT_TYPES))
+    clocks = ["timestamp", "recorded"]
+    return _by_grain(finishing, clocks, grids, closed, F.lit("trips"), F.col("trip_id"), F.count_distinct)
+
+
+def telemetry_counts_by_grain(telemetry: DataFrame, grids: Sequence[Grid], closed: str = "both") -> DataFrame:
+    """:func:`telemetry_counts` on several grids in one pass; columns as :func:`event_counts_by_grain`."""
+    return _by_grain(telemetry, ["recorded"], grids, closed, F.lit("vehicles.telemetry"), F.lit(1), F.count)
+
+
+def _by_grain(
+    df: DataFrame,
+    clocks: Sequence[str],
+    grids: Sequence[Grid],
+    closed: str,
+    name: Column,
+    value: Column,
+    count: Callable[[str], Column],
+) -> DataFrame:
+    """``count`` of ``value`` per name and bin that holds all ``clocks``, over every grid."""
+    on_grid = [reduce(and_, (_ms_within(F.col(c), grid, closed) for c in clocks)) for grid in grids]
+    seconds = [ms_to_seconds(F.col(c)) for c in clocks]
+    lo, hi = (F.least(*seconds), F.greatest(*seconds)) if len(seconds) > 1 else (seconds[0], seconds[0])
+    bins = point_bins_of_grids(grids, lo, hi, closed=closed)
+    exploded = df.filter(reduce(or_, on_grid)).select(
+        F.explode(bins).alias("_bin"), name.alias("qa_name"), value.alias("_value")
     )
     return (
         exploded.groupBy(F.col("_bin.size").alias("size"), F.col("_bin.start").alias("start"), "qa_name")
-        .agg(F.count(F.lit(1)).alias("qa_count"))
+        .agg(count("_value").alias("qa_count"))
         .select(
             F.col("size").alias("time_bin_size"),
             seconds_to_timestamp(F.col("start")).alias("qa_time_bin_start"),

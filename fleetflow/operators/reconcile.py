@@ -143,6 +143,44 @@ def reconcile_summary(comparison: DataFrame) -> DataFrame:
     )
 
 
+def audit(counts: DataFrame, published: DataFrame) -> DataFrame:
+    """One verdict per bin, grain and metric name that either side reports.
+
+    ``counts`` are recounts by grain (``time_bin_size`` in seconds) and
+    ``published`` the raw published rows.  ``n_published`` is the number of
+    different published counts, a missing count being one of them; only a
+    single one is shown as ``metric_count``.  ``verdict`` is only_recomputed,
+    conflict, only_published, match or differ.
+    """
+    key = ["time_bin_start", "time_bin_size", "name"]
+    reported = (
+        published.withColumn("time_bin_start", ms_to_timestamp(F.col("time_bin_start")))
+        .groupBy(*key)
+        .agg(F.count_distinct(F.struct("count")).alias("n_published"), F.max("count").alias("metric_count"))
+    )
+    recounted = counts.select(
+        F.col("qa_time_bin_start").alias("time_bin_start"),
+        (F.col("time_bin_size") * F.lit(MS_PER_SECOND)).alias("time_bin_size"),
+        F.col("qa_name").alias("name"),
+        "qa_count",
+    )
+    n = F.coalesce("n_published", F.lit(0))
+    verdict = (
+        F.when(n == 0, "only_recomputed")
+        .when(n > 1, "conflict")
+        .when(F.col("qa_count").isNull(), "only_published")
+        .when(F.col("metric_count") == F.col("qa_count"), "match")
+        .otherwise("differ")
+    )
+    return reported.join(recounted, key, "full").select(
+        *key,
+        n.alias("n_published"),
+        F.when(n == 1, F.col("metric_count")).alias("metric_count"),
+        "qa_count",
+        verdict.alias("verdict"),
+    )
+
+
 def mismatch_causes(events: DataFrame, published: DataFrame, steps: Sequence[int]) -> DataFrame:
     """Published event counts that differ from the recount, with the events that explain it.
 

@@ -525,6 +525,46 @@ TELEMETRY_LATENCY_SLA_STREAM_15M = _telemetry_latency("2020-04-20", "2020-12-31"
 VEHICLE_STATE_STREAM = BUILD_VEHICLE_STATE
 
 
+METRIC_AUDIT = f"""
+WITH sizes(w) AS (VALUES (900), (3600), (86400)),
+clocks AS (
+    SELECT event_type, trip_id, CAST(floor("timestamp" / 1000.0) AS BIGINT) AS t,
+           CAST(floor(recorded / 1000.0) AS BIGINT) AS r
+    FROM vehicle_events
+),
+points AS (
+    SELECT 'events.' || coalesce(event_type, '') AS name, NULL AS trip_id, t, r FROM clocks
+    UNION ALL
+    SELECT 'trips', trip_id, t, r FROM clocks WHERE event_type IN ('trip_end', 'trip_leave')
+    UNION ALL
+    SELECT 'vehicles.telemetry', NULL, r, r
+    FROM (SELECT CAST(floor(recorded / 1000.0) AS BIGINT) AS r FROM telemetry)
+),
+placed AS (
+    SELECT name, trip_id, t, r, w, (t // w - k) * w AS b
+    FROM points, sizes, (VALUES (0), (1)) AS edges(k)
+),
+recount AS (
+    SELECT b, w, name, CASE name WHEN 'trips' THEN count(DISTINCT trip_id) ELSE count(*) END AS qa_count
+    FROM placed WHERE t BETWEEN b AND b + w AND r BETWEEN b AND b + w
+    GROUP BY 1, 2, 3
+),
+published AS (
+    SELECT CAST(floor(time_bin_start / 1000.0) AS BIGINT) AS b, time_bin_size // 1000 AS w, name,
+           count(DISTINCT "count") + max(CASE WHEN "count" IS NULL THEN 1 ELSE 0 END) AS n,
+           max("count") AS c
+    FROM (SELECT * FROM published_metrics UNION ALL SELECT * FROM published_totals)
+    WHERE time_bin_size IN (900000, 3600000, 86400000)
+    GROUP BY 1, 2, 3
+)
+SELECT {_ts('b')} AS time_bin_start, CAST(w * 1000 AS BIGINT) AS time_bin_size, name,
+       coalesce(n, 0) AS n_published, CASE WHEN n = 1 THEN c END AS metric_count, qa_count,
+       CASE WHEN n IS NULL THEN 'only_recomputed' WHEN n > 1 THEN 'conflict'
+            WHEN qa_count IS NULL THEN 'only_published' WHEN c = qa_count THEN 'match' ELSE 'differ' END AS verdict
+FROM published FULL JOIN recount USING (b, w, name)
+WHERE b >= epoch(TIMESTAMP '2020-06-01') AND b < epoch(TIMESTAMP '2020-07-01')"""
+
+
 def by_report() -> dict[str, str]:
     """Reference SQL keyed by report name."""
     return {

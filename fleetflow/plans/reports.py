@@ -15,9 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.functions.grid import DAY, HOUR, QUARTER_HOUR
+from fleetflow.functions.grid import DAY, HOUR, QUARTER_HOUR, Grid, epoch_seconds
 from fleetflow.functions.rules import LATENCY_TRIP_EVENT_TYPES_CORRECTED
-from fleetflow.functions.time import ms_to_timestamp
+from fleetflow.functions.time import MS_PER_SECOND, ms_to_timestamp
 from fleetflow.operators import counts as C
 from fleetflow.operators import inspection, occupancy, reconcile, snapshots, states, status, transitions
 from fleetflow.plans import grids as G
@@ -300,6 +300,29 @@ def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.mismatch_causes(events, tables.read_published_metrics(spark, data_dir), list(_EVENT_GRIDS))
 
 
+def metric_audit(
+    spark: SparkSession, data_dir: str, start: str = "2020-06-01", end: str = "2020-07-01"
+) -> DataFrame:
+    """Verdict on every published event, trip and telemetry count of a reporting period.
+
+    Covers the bins of 15 minutes, 1 hour and 1 day that start in ``[start, end)`` (UTC).
+    """
+    grids = [Grid.starting_in(start, end, step) for step in (QUARTER_HOUR, HOUR, DAY)]
+    events = _events(spark, data_dir)
+    counts = (
+        C.event_counts_by_grain(events, grids)
+        .unionByName(C.trip_counts_by_grain(events, grids))
+        .unionByName(C.telemetry_counts_by_grain(_telemetry(spark, data_dir), grids))
+    )
+    published = tables.read_published_metrics(spark, data_dir).unionByName(tables.read_published_totals(spark, data_dir))
+    in_period = published.where(
+        F.col("time_bin_size").isin([grid.step * MS_PER_SECOND for grid in grids])
+        & (F.col("time_bin_start") >= epoch_seconds(start) * MS_PER_SECOND)
+        & (F.col("time_bin_start") < epoch_seconds(end) * MS_PER_SECOND)
+    )
+    return reconcile.audit(counts, in_period)
+
+
 # --- fleet size --------------------------------------------------------------
 
 

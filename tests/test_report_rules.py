@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fleetflow.functions import grid
 from fleetflow.operators import counts, reconcile, states, status, transitions
 from fleetflow.plans import grids
 from fleetflow.sources import tables
@@ -60,6 +61,30 @@ def test_causes_of_a_published_count_that_differs(spark):
     assert found == {("events.reserve", 9, 3, 4, 2, 1, 1), ("events.x", 2, 0, 0, 0, 0, 0)}
 
 
+def test_audit_gives_each_bin_one_verdict(spark):
+    start = dt.datetime(2021, 3, 1)
+    ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    published = [("a", 5), ("a", 5), ("b", 5), ("b", None), ("c", 5), ("d", None), ("e", 4)]
+    rows = spark.createDataFrame([(ms, 900_000, n, c) for n, c in published], "time_bin_start long, time_bin_size long, name string, count long")
+    recounts = [(900, start, n, 5) for n in "abdef"]
+    counted = spark.createDataFrame(recounts, "time_bin_size long, qa_time_bin_start timestamp, qa_name string, qa_count long")
+    found = {r.name: (r.n_published, r.metric_count, r.qa_count, r.verdict) for r in reconcile.audit(counted, rows).collect()}
+    assert found == {
+        "a": (1, 5, 5, "match"),
+        "b": (2, None, 5, "conflict"),
+        "c": (1, 5, None, "only_published"),
+        "d": (1, None, 5, "differ"),
+        "e": (1, 4, 5, "differ"),
+        "f": (0, None, 5, "only_recomputed"),
+    }
+
+
+def test_period_bins_start_inside_the_period():
+    day = grid.Grid.starting_in("2021-03-01T06:00", "2021-03-03T06:00", grid.DAY)
+    assert day.last_index + 1 == 2
+    assert day.origin == grid.epoch_seconds("2021-03-02")
+
+
 def test_last_events_and_positions(spark):
     rows = [
         dict(id=1, device_id="a", event_type="reserve", timestamp=at(5)),

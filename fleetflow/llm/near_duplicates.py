@@ -2,19 +2,19 @@
 
 A document's signature is the smallest hash of its shingles under each of
 ``COORDINATES`` hash functions; two documents agree in a coordinate as often
-as their shingle sets overlap.  Documents are posted under the values of their
-coordinates, two at a time.  A pair that agrees in at least ``MATCHES`` of the
-coordinates must agree in both of some posted two, so the posted prefix finds
-it, and the remaining coordinates are only compared, not posted.  Pairs that
-reach the match threshold are confirmed on their full shingle sets.
-
-Documents with equal sets are joined first and go on as one.  Inside a posting
-list every document is compared with the list's smallest id, which connects
-groups of near copies with a link each.  Only documents that this leaves in
-different components are then compared with each other, so thousands of near
-copies never make all their pairs, yet no link between different groups is
-lost.  With these figures a pair at a similarity of 0.8 has a chance of about
-one in ten thousand to be missed.
+as their shingle sets overlap.  Documents are posted under the values of the
+first ``POSTED`` coordinates, two at a time; the remaining coordinates are only
+compared, not posted.  Pairs of a posting list that agree in at least
+``MATCHES`` coordinates are confirmed on their full shingle sets.
+
+Documents with equal sets are joined first and go on as one.  Then every
+posting list names one of its documents as its hub, and the others are compared
+with it alone, which connects groups of near copies with a link each.  This is
+repeated with other hubs for the lists that still hold several components.
+Only documents that are in different components after that are compared with
+each other, so thousands of near copies never make all their pairs, yet no link
+between different groups is lost.  With these figures a pair at a similarity of
+0.8 has a chance of about one in ten thousand to be missed.
 
 Texts that are null, empty or without words have no shingles and are linked
 with nothing.
@@ -35,8 +35,11 @@ from fleetflow.llm.tables import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-COORDINATES = 32
-MATCHES = COORDINATES // 2 + 1
+COORDINATES = 64
+POSTED = 32
+MATCHES = 39
+# Each turn picks the hub whose id, combined with the turn's number by XOR, is smallest.
+HUB_TURNS = (0, 0x2545F4914F6CDD1D)
 _DIGESTS = COORDINATES // 8
 _LOW_BITS = 0x0101010101010101
 
@@ -67,7 +70,7 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
                 sets[0, some] = np.add.reduceat(found, begins)
                 sets[1, some] = np.add.reduceat(arrays.mix(found), begins)
             values = arrays.mix(values)
-            posted = arrays.mix(values[:, ::2] + arrays.mix(values[:, 1::2] + np.arange(COORDINATES // 2, dtype=np.uint64)))
+            posted = arrays.mix(values[:, :POSTED:2] + arrays.mix(values[:, 1:POSTED:2] + np.arange(POSTED // 2, dtype=np.uint64)))
             packed = values.astype(np.uint8).view(np.int64)
             width = posted.shape[1]
             yield pa.RecordBatch.from_arrays(
@@ -106,6 +109,12 @@ def _agreeing(a: str, b: str) -> Column:
     return F.lit(COORDINATES) - differ
 
 
+def _alike(percent: int) -> Column:
+    """Whether the signatures x and y, and the sizes of their sets, allow the similarity."""
+    sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (_agreeing("x", "y") >= MATCHES)
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = stored(pairs, "candidates")
@@ -118,6 +127,18 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, perce
     return pairs.join(one, "a").join(two, "b").where(100 * common >= percent * all_of_them).select("a", "b")
 
 
+def _undecided(posts: DataFrame, turn: int) -> DataFrame:
+    """The posting lists that hold several components, with the turn's hub and the smallest component of each."""
+    lists = posts.groupBy("key").agg(
+        F.min(F.col("id").bitwiseXOR(F.lit(turn))).bitwiseXOR(F.lit(turn)).alias("hub"),
+        F.min("part").alias("first_part"),
+        F.max("part").alias("last_part"),
+    )
+    kept = stored(posts.join(lists.where("first_part < last_part").drop("last_part"), "key"), "posts")
+    hubs = kept.where("id = hub").select("hub", F.col("part").alias("hub_part")).distinct()
+    return kept.join(hubs, "hub")
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -133,40 +154,35 @@ def near_duplicates(
     members = stored(members.select("doc_id", "first_id"), "classes")
     firsts = signed.join(members.where("doc_id = first_id").select("doc_id"), "doc_id")
 
-    # Posting lists that hold more than one document.
-    packed = [f"d{i}" for i in range(_DIGESTS)]
-    posts = firsts.select(F.col("doc_id").alias("id"), *packed, "keys", F.posexplode("keys").alias("nth", "key"))
-    shared = posts.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    posts = stored(posts.join(shared.select("key", "hub"), "key"), "posts")
-
-    signature = firsts.select("doc_id", *packed)
-    spokes = posts.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    near = (
-        spokes.join(signature.alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(signature.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .where(_agreeing("x", "y") >= MATCHES)
-        .select("a", "b")
-    )
-    links = stored(_confirmed(near, documents, shingle_words, percent), "links")
-    parts = stored(connected_components(links), "parts")
-
-    # What the hubs left apart: pairs of which one at least is outside its hub's component.
-    group = lambda name: parts.select(F.col("id").alias(name), F.col("component").alias(f"{name}_part"))
-    placed = posts.join(group("id"), "id", "left").join(group("hub"), "hub", "left")
-    placed = placed.select(
-        "key", "nth", "keys", "id", *packed, F.coalesce("id_part", "id").alias("part"), F.coalesce("hub_part", "hub").alias("hub_part")
-    )
-    placed = stored(placed, "placed")
-    outside = placed.where("part <> hub_part").alias("x")
+    signature = firsts.select("doc_id", "n_shingles", *(f"d{i}" for i in range(_DIGESTS)))
+    posts = firsts.select(F.col("doc_id").alias("id"), F.posexplode("keys").alias("nth", "key"), F.col("doc_id").alias("part"))
+    links = parts = None
+    for turn in HUB_TURNS:
+        posts = _undecided(posts, turn)
+        spokes = posts.where("part <> hub_part").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+        near = (
+            spokes.join(signature.alias("x"), F.col("a") == F.col("x.doc_id"))
+            .join(signature.alias("y"), F.col("b") == F.col("y.doc_id"))
+            .where(_alike(percent))
+            .select("a", "b")
+        )
+        found = _confirmed(near, documents, shingle_words, percent)
+        links = stored(found if links is None else links.unionByName(found), "links")
+        parts = stored(connected_components(links), "parts")
+        placed = posts.select("id", "nth", "key").join(parts, "id", "left")
+        posts = placed.select("id", "nth", "key", F.coalesce("component", "id").alias("part"))
+
+    # What the hubs left apart: pairs of which one at least is outside its list's first component.
+    posts = _undecided(posts, 0).select(F.col("id").alias("doc_id"), "nth", "key", "part", "first_part")
+    placed = stored(posts.join(firsts, "doc_id"), "placed")
+    outside = placed.where("part <> first_part").alias("x")
     apart = F.col("x.part") != F.col("y.part")
-    once = (F.col("y.part") == F.col("y.hub_part")) | (F.col("x.id") < F.col("y.id"))
+    once = (F.col("y.part") == F.col("y.first_part")) | (F.col("x.doc_id") < F.col("y.doc_id"))
     # A pair that shares several keys is made at the first of them only.
     earlier = F.arrays_overlap(F.slice("x.keys", 1, F.col("x.nth")), F.slice("y.keys", 1, F.col("x.nth")))
-    agree = (F.col("x.key") == F.col("y.key")) & apart & once & (_agreeing("x", "y") >= MATCHES) & ~earlier
-    rest = outside.join(placed.alias("y"), agree)
-    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    more = _confirmed(rest.join(spokes, ["a", "b"], "left_anti"), documents, shingle_words, percent)
-    parts = connected_components(links.unionByName(more))
+    rest = outside.join(placed.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & once & _alike(percent) & ~earlier)
+    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    parts = connected_components(links.unionByName(_confirmed(rest, documents, shingle_words, percent)))
 
     found = members.join(parts.withColumnRenamed("id", "first_id"), "first_id", "left")
     found = found.select("doc_id", F.coalesce("component", "first_id").alias("component_id"))

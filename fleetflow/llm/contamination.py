@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.llm import arrays
+from fleetflow.llm.tables import stored
 
 WINDOW_WORDS = 10
 #: Bytes of benchmark text that are sent to the executors at a time.
@@ -127,7 +128,7 @@ def _search_block(index: DataFrame, ids: list[str], texts: list[str], size: int,
         names = np.array([*windows.ids, ""], object)
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {k: batch.column(k)[i].values for k in batch.schema.names}
+                row = {k: batch.column(k)[i].values for k in batch.schema.names if k != "segment"}
                 segment = {k: row[k].to_numpy(zero_copy_only=False) for k in ("first", "terms", "counts", "places")}
                 segment["terms"] = segment["terms"].view(np.uint64)
                 first = segment["first"]
@@ -146,11 +147,17 @@ def _search_block(index: DataFrame, ids: list[str], texts: list[str], size: int,
                 )
                 bounds = np.searchsorted(owner, np.arange(len(first))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [row["docs"], pa.array(np.diff(first).astype(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), matches)],
-                    ["doc_id", "n_words", "matches"],
+                    [
+                        pa.array([batch.column("segment")[i].as_py()] * (len(first) - 1), pa.int64()),
+                        pa.array(np.arange(len(first) - 1, dtype=np.int32)),
+                        row["docs"],
+                        pa.array(np.diff(first).astype(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(bounds), matches),
+                    ],
+                    ["segment", "nth", "doc_id", "n_words", "matches"],
                 )
 
-    return index.mapInArrow(look_up, MATCH_SCHEMA)
+    return index.mapInArrow(look_up, f"segment bigint, nth int, {MATCH_SCHEMA}")
 
 
 def search(
@@ -165,20 +172,25 @@ def search(
     matches (first word, word after the last, item_id, exact).
 
     The items are sent to the executors in blocks of about ``block_bytes``;
-    each block passes over the index once.
+    each block passes over the index once.  With several blocks the index is
+    stored first, so that a document is the same row in every pass.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
+    if blocks == 1:
+        index = index.withColumn("segment", F.lit(0).cast("bigint"))
+    else:
+        index = stored(index.withColumn("segment", F.monotonically_increasing_id()), "index")
     found = None
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         part = _search_block(index, [r[0] for r in rows], [r[1] for r in rows], window_words, slop)
         found = part if found is None else found.unionByName(part)
     if blocks == 1:
-        return found
-    joined = found.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
-    return joined.withColumn("matches", F.array_sort("matches"))
+        return found.drop("segment", "nth")
+    joined = found.groupBy("segment", "nth", "doc_id", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    return joined.select("doc_id", "n_words", F.array_sort("matches").alias("matches"))
 
 
 def covered(matches: Column) -> Column:

@@ -3,12 +3,16 @@
 Pieces come from merging neighbours, best-scored merge first.  Here each
 candidate merge is also put to a keyed hash, and a share of them is skipped,
 so that a word is cut in different ways at different places.  The hash takes
-the seed, the word, one of a few variants picked by document and place, and
-the merge's own place, never a random state: a retried task gives the same
-pieces.  Without dropout the pieces are those of the model's own encoder.
+the seed, the document, the word's place in it and the merge itself, never a
+random state: a retried task gives the same pieces.  Without dropout the pieces
+are those of the model's own encoder.
 
-All new words of a batch are merged at the same time, one merge a word and
-step, and remembered, since words come back often.
+Skipping a merge changes a word only if the merge would have been made.  So each
+occurrence puts the merges of the whole word to the hash; if some are skipped,
+the word is merged without them, and the merges made then are tried in turn.
+What a word gives without certain merges does not depend on the occurrence: it
+is remembered, since words come back often.  All new ones of a batch are merged
+at the same time, one merge a word and step.
 
 Every text decodes to itself.  Characters outside the vocabulary, and the
 character that stands for a space in pieces, are written as bytes.  A null or
@@ -18,7 +22,6 @@ empty text has no pieces and decodes to an empty text.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -33,13 +36,18 @@ from fleetflow.llm.packing import spans
 
 DROPOUT = 0.1
 SEED = 1
-#: Ways that dropout can cut the same word.
-VARIANTS = 4
 SPACE = "▁"
 #: A longer run without white space is merged in parts of this many characters.
 PART_CHARACTERS = 4096
-#: Words whose pieces a task remembers.
+#: Words, each with the merges it went without, whose pieces a task remembers.
 REMEMBERED = 120_000
+#: More than the characters or bytes of any part.
+_PLACES = 1 << 16
+
+#: A word and the codes of the merges that it goes without.
+Asked = tuple[str, tuple[int, ...]]
+#: Its pieces, and the codes of the merges that were made.
+Cut = tuple[list[int], np.ndarray]
 
 # Pieces never cross from other characters to a space, nor contain a line end.
 _PARTS = re.compile(rf" {{1,{PART_CHARACTERS}}}[^ \n]{{0,{PART_CHARACTERS}}}|[^ \n]{{1,{PART_CHARACTERS}}}|\n").findall
@@ -92,11 +100,11 @@ class PieceModel:
         return ids, bounds
 
 
-def merge_words(model: PieceModel, words: list[str], keys: np.ndarray, dropout: float) -> list[list[int]]:
-    """Pieces of each word; ``keys`` seeds each word's dropout."""
-    firsts, bounds = model.first_ids(words)
+def merge_words(model: PieceModel, asked: list[Asked]) -> list[Cut]:
+    """Pieces and merges of each word without the merges it is to skip."""
+    firsts, bounds = model.first_ids([w for w, _ in asked])
     lengths = np.diff(bounds)
-    out: list[list[int]] = [[] for _ in words]
+    out: list = [None] * len(asked)
     size_class = np.ceil(np.log2(np.maximum(lengths, 2))).astype(int)
     for size in np.unique(size_class):
         members = np.flatnonzero(size_class == size)
@@ -104,14 +112,12 @@ def merge_words(model: PieceModel, words: list[str], keys: np.ndarray, dropout:
         for at in range(0, len(members), step):
             rows = members[at : at + step]
             ids = firsts[spans(bounds[rows], lengths[rows])]
-            for row, ids in zip(rows.tolist(), _merge_table(model, ids, lengths[rows], keys[rows], dropout)):
-                out[row] = ids
+            for row, cut in zip(rows.tolist(), _merge_table(model, ids, lengths[rows], [asked[r][1] for r in rows])):
+                out[row] = cut
     return out
 
 
-def _merge_table(
-    model: PieceModel, firsts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float
-) -> list[list[int]]:
+def _merge_table(model: PieceModel, firsts: np.ndarray, lengths: np.ndarray, skipped: list[tuple[int, ...]]) -> Iterator[Cut]:
     width = int(lengths.max()) + 1
     used = np.arange(width) < lengths[:, None]
     ids = np.full(used.shape, -1, np.int64)
@@ -120,7 +126,12 @@ def _merge_table(
     before = np.tile(np.arange(-1, width - 1), (len(ids), 1))
     scores = np.full(ids.shape, -np.inf)
     merged = np.full(ids.shape, -1, np.int64)
-    limit = np.uint64(int(dropout * 2**63)) * np.uint64(2) if dropout else np.uint64(0)
+    row_codes = width * _PLACES * model.size
+    without = np.fromiter(chain.from_iterable(skipped), np.int64)
+    without = np.sort(np.repeat(np.arange(len(ids)), list(map(len, skipped))) * row_codes + without)
+
+    def codes(left: np.ndarray, right: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        return (left * _PLACES + right) * model.size + piece
 
     def judge(row: np.ndarray, left: np.ndarray) -> None:
         """Score the merge of each place with the next, or rule it out."""
@@ -130,19 +141,22 @@ def _merge_table(
         near = np.minimum(np.searchsorted(model.pairs, pair), len(model.pairs) - 1)
         known = inside & (model.pairs[near] == pair)
         piece = model.merged[near]
-        if dropout:
-            place = (left * 8191 + right).astype(np.uint64) * np.uint64(model.size) + piece.astype(np.uint64)
-            known &= arrays.mix(keys[row] + arrays.mix(place)) >= limit
+        if len(without):
+            code = row * row_codes + codes(left, right, piece)
+            known &= without[np.minimum(np.searchsorted(without, code), len(without) - 1)] != code
         merged[row, left] = piece
         scores[row, left] = np.where(known, model.scores[piece], -np.inf)
 
     judge(*np.nonzero(used))
     open_rows = np.arange(len(ids))
+    made_in, made = [open_rows[:0]], [open_rows[:0]]
     while len(open_rows):
         left = np.argmax(scores[open_rows], axis=1)  # the first of equal scores
         some = scores[open_rows, left] > -np.inf
         open_rows, left = open_rows[some], left[some]
         right = after[open_rows, left]
+        made_in.append(open_rows)
+        made.append(codes(left, right, merged[open_rows, left]))
         ids[open_rows, left] = merged[open_rows, left]
         ids[open_rows, right] = -1
         scores[open_rows, right] = -np.inf
@@ -155,7 +169,11 @@ def _merge_table(
         judge(open_rows[earlier >= 0], earlier[earlier >= 0])
     alive = ids >= 0
     flat, bounds = model.numbers[ids[alive]].tolist(), np.concatenate([[0], np.cumsum(alive.sum(axis=1))]).tolist()
-    return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    rows = np.concatenate(made_in)
+    merges = np.concatenate(made)[np.argsort(rows, kind="stable")]
+    ends = np.cumsum(np.bincount(rows, minlength=len(ids))).tolist()
+    # Copies, so that remembering one word does not keep the whole table.
+    return ((flat[a:b], merges[c:d].copy()) for a, b, c, d in zip(bounds[:-1], bounds[1:], [0, *ends[:-1]], ends))
 
 
 class Encoder:
@@ -163,35 +181,71 @@ class Encoder:
 
     def __init__(self, path: str, dropout: float, seed: int):
         self.model, self.dropout, self.seed = PieceModel(path), dropout, seed
-        self.known: dict[tuple[str, int], list[int]] = {}
-        self.older: dict[tuple[str, int], list[int]] = {}
+        self.known: dict[Asked, Cut] = {}
+        self.older: dict[Asked, Cut] = {}
 
-    def __call__(self, docs: np.ndarray, texts: list[str | None]) -> list[list[int]]:
-        """Piece ids of each text; the document's id and the word's place pick the variant."""
-        words = [_PARTS(" " + t) if t else [] for t in texts]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        place = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-        seeded = arrays.mix(place.astype(np.uint64) + arrays.mix(np.array([self.seed], np.uint64)))
-        drawn = arrays.mix(np.repeat(docs.astype(np.int64).view(np.uint64), counts) + seeded)
-        variants = (drawn % np.uint64(VARIANTS)).tolist() if self.dropout else [0] * len(place)
-        keys = list(zip(chain.from_iterable(words), variants))
+    def _cuts(self, asked: list[Asked]) -> list[Cut]:
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
         known, older = self.known, self.older
         new = []
-        for key in set(keys):
+        for key in dict.fromkeys(asked):
             if key not in known:
                 if key in older:
                     known[key] = older[key]
                 else:
                     new.append(key)
         if new:
-            salts = np.fromiter((zlib.crc32(w.encode()) * VARIANTS + v for w, v in new), np.uint64, len(new))
-            salts = arrays.mix(salts + arrays.mix(np.array([self.seed], np.uint64)))
-            known.update(zip(new, merge_words(self.model, [w for w, _ in new], salts, self.dropout)))
-        pieces = iter([known[k] for k in keys])
+            known.update(zip(new, merge_words(self.model, new)))
+        return [known[k] for k in asked]
+
+    def __call__(self, docs: np.ndarray, texts: list[str | None]) -> list[list[int]]:
+        """Piece ids of each text; the document's id and the word's place seed the dropout."""
+        words = [_PARTS(" " + t) if t else [] for t in texts]
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        place = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+        seeded = arrays.mix(place.astype(np.uint64) + arrays.mix(np.array([self.seed], np.uint64)))
+        drawn = arrays.mix(np.repeat(docs.astype(np.int64).view(np.uint64), counts) + seeded)
+        number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+        asked: list[Asked] = [(w, ()) for w in number]
+        cuts = self._cuts(asked)
+        chosen = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, len(place))
+        if self.dropout:
+            self._drop(drawn, chosen, asked, cuts)
+        pieces = iter([cuts[k][0] for k in chosen.tolist()])
         return [list(chain.from_iterable(next(pieces) for _ in range(n))) for n in counts.tolist()]
 
+    def _drop(self, drawn: np.ndarray, chosen: np.ndarray, asked: list[Asked], cuts: list[Cut]) -> None:
+        """Choose for each occurrence the cut in which no merge is one that its hash skips."""
+        limit = np.uint64(int(self.dropout * 2**63)) * np.uint64(2)
+        open_, begin = np.arange(len(chosen)), 0
+        while len(open_):
+            # All open occurrences have one of the cuts added last.
+            sizes = np.fromiter((len(m) for _, m in cuts[begin:]), np.int64, len(cuts) - begin)
+            merges = np.concatenate([m for _, m in cuts[begin:]])
+            mixed = arrays.mix(merges.view(np.uint64))
+            cut = chosen[open_] - begin
+            tried = spans((np.cumsum(sizes) - sizes)[cut], sizes[cut])
+            skipped = np.flatnonzero(arrays.mix(np.repeat(drawn[open_], sizes[cut]) + mixed[tried]) < limit)
+            owner = np.repeat(np.arange(len(open_)), sizes[cut])[skipped]
+            tried = tried[skipped]
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            if not len(first):
+                return
+            # Occurrences of one cut that skip the same merges go on together.
+            some = owner[first]
+            same = arrays.mix(np.add.reduceat(arrays.mix(mixed[tried]), first) + arrays.mix(cut[some].astype(np.uint64)))
+            _, example, group = np.unique(same, return_index=True, return_inverse=True)
+            last = np.append(first[1:], len(owner))
+            new = []
+            for old, a, b in zip(chosen[open_[some[example]]].tolist(), first[example].tolist(), last[example].tolist()):
+                word, before = asked[old]
+                new.append((word, tuple(sorted([*before, *merges[tried[a:b]].tolist()]))))
+            open_, begin = open_[some], len(cuts)
+            chosen[open_] = begin + group
+            asked += new
+            cuts += self._cuts(new)
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str, dropout: float, seed: int) -> Encoder:

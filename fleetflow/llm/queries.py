@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetflow.llm import (
     contamination,
     labelled,
+    language_id,
     language_model,
     near_duplicates,
     quality_classifier,
@@ -58,6 +59,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_verdict(quality_classifier.score(documents, model), held_out)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the languages given for three folds in four."""
+    documents, held_out = read(spark, data_dir, "documents"), labelled.fold(4) == 2
+    found = language_id.detect(documents, language_id.train(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their two-word shingles."""
     found = near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle_words=2, percent=80)

@@ -16,6 +16,7 @@ from fleetflow.operators import counts as C
 from fleetflow.plans import grids as G
 from fleetflow.session import use_utc
 from fleetflow.sources import tables
+from fleetflow.streaming import intake
 from fleetflow.streaming.sinks import run_aggregation, stream_location
 from fleetflow.streaming.state import maintain_vehicle_state
 
@@ -64,3 +65,15 @@ def vehicle_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     directory = tables.read_providers(spark, data_dir)
     location = stream_location(spark, "vehicle_state_slots", data_dir)
     return maintain_vehicle_state(events, directory, location)
+
+
+#: Feed files that one micro-batch of the intake takes at most.
+INTAKE_FILES = 1_000
+
+
+def event_log_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log in clean form, each event once, taken in from the feed as a stream."""
+    events = tables.stream_table(spark, data_dir, "vehicle_events", max_files_per_trigger=INTAKE_FILES)
+    location = stream_location(spark, "event_log_intake", data_dir)
+    intake.take_in_events(events, location)
+    return intake.read_log(spark, location)

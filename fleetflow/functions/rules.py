@@ -48,6 +48,9 @@ LATENCY_TRIP_EVENT_TYPES = ["trip_start", "trip_end", "tri_enter", "trip_leave"]
 # The same list with the spelling corrected.
 LATENCY_TRIP_EVENT_TYPES_CORRECTED = ["trip_start", "trip_end", "trip_enter", "trip_leave"]
 
+# Event types that begin a trip in the area: a trip starts, or enters it.
+TRIP_START_EVENT_TYPES = ["trip_start", "trip_enter"]
+
 # Event types that finish a trip in the area: a trip ends, or leaves it.
 TRIP_FINISH_EVENT_TYPES = ["trip_end", "trip_leave"]
 

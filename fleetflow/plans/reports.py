@@ -19,7 +19,7 @@ from fleetflow.functions.grid import DAY, HOUR, QUARTER_HOUR, Grid, epoch_second
 from fleetflow.functions.rules import LATENCY_TRIP_EVENT_TYPES_CORRECTED
 from fleetflow.functions.time import MS_PER_SECOND, ms_to_timestamp
 from fleetflow.operators import counts as C
-from fleetflow.operators import inspection, occupancy, reconcile, snapshots, states, status, transitions
+from fleetflow.operators import inspection, occupancy, reconcile, snapshots, states, status, transitions, trips
 from fleetflow.plans import grids as G
 from fleetflow.session import use_utc
 from fleetflow.sources import tables
@@ -408,6 +408,11 @@ def trip_counts_valid_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.trip_counts(_events(spark, data_dir), G.TRIPS_15M, valid_only=True)
 
 
+def trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, duration and distance of every trip."""
+    return trips.trip_table(_events(spark, data_dir), tables.read_telemetry(spark, data_dir))
+
+
 def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return tables.read_telemetry(spark, data_dir)

@@ -191,6 +191,16 @@ def trip_counts(
     )
 
 
+def provider_trip_counts(
+    events: DataFrame, grid: Grid, event_types: Sequence[str] = TRIP_FINISH_EVENT_TYPES
+) -> DataFrame:
+    """Distinct trips finishing per ``provider_name`` and bin, counted as in :func:`trip_counts`."""
+    on_grid, bins = _two_clock_bins(events.filter(F.col("event_type").isin(list(event_types))), grid, "both")
+    exploded = on_grid.select("provider_name", "trip_id", F.explode(bins).alias("_bin"))
+    counts = exploded.groupBy("_bin", "provider_name").agg(F.count_distinct("trip_id").alias("trips"))
+    return counts.select(grid.bin_start(F.col("_bin")).alias("timebin"), "provider_name", "trips")
+
+
 def _late(threshold_seconds: int) -> Column:
     delay = ms_to_seconds(F.col("recorded")) - ms_to_seconds(F.col("timestamp"))
     return delay > F.lit(threshold_seconds)

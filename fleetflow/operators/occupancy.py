@@ -8,6 +8,8 @@ are half-open; empty and NULL intervals cover nothing.  Bins are half-open
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +60,10 @@ def slice_intervals(states: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def state_seconds(states: DataFrame, grid: Grid) -> DataFrame:
-    """Total vehicle-seconds in each state per bin (``timebin``, ``state``, ``vehicle_sum``).
+def state_seconds(states: DataFrame, grid: Grid, keys: Sequence[str] = ("state",)) -> DataFrame:
+    """Total vehicle-seconds in each state per bin (``timebin``, the keys, ``vehicle_sum``).
+
+    Further ``keys``, such as the provider, divide the total.
 
     Counts every interval, repeats included; only (bin, state) pairs with
     positive time give rows.
@@ -84,12 +88,12 @@ def state_seconds(states: DataFrame, grid: Grid) -> DataFrame:
     )
     per_bin = (
         _on_grid(live, grid, lo, hi)
-        .select("state", F.inline(parts))
-        .groupBy("state", "bin")
+        .select(*keys, F.inline(parts))
+        .groupBy(*keys, "bin")
         .agg(F.sum("secs").alias("secs"), F.sum("delta").alias("delta"))
     )
-    seconds = expand_coverage(per_bin, ["state"], "bin", "secs", "delta", grid.step, "vehicle_sum")
-    return seconds.select(grid.bin_start(F.col("bin")).alias("timebin"), "state", "vehicle_sum")
+    seconds = expand_coverage(per_bin, list(keys), "bin", "secs", "delta", grid.step, "vehicle_sum")
+    return seconds.select(grid.bin_start(F.col("bin")).alias("timebin"), *keys, "vehicle_sum")
 
 
 def avg_vehicles(states: DataFrame, grid: Grid, rounding: str = "half_up") -> DataFrame:

@@ -60,6 +60,27 @@ def expand_coverage(
     )
 
 
+def coverage_runs(
+    agg: DataFrame, keys: list[str], bin_col: str, point_col: str, delta_col: str, value_name: str
+) -> DataFrame:
+    """The values of :func:`expand_coverage` for a full value of 1, as runs of bins.
+
+    Output the keys, ``value_name``, and the indexes ``first`` and ``last`` of
+    the run's bins.  A bin with a row of its own is a run; the bins up to the
+    next row, which all have the same value, are another.
+    """
+    order = Window.partitionBy(*keys).orderBy(bin_col)
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cover = agg.withColumns({"_cover": F.sum(delta_col).over(running), "_next_bin": F.lead(bin_col).over(order)})
+    own, cov, one = F.col(bin_col), F.col("_cover"), F.lit(1).cast("long")
+    runs = struct_rows(
+        (cov + F.col(point_col), own, own),
+        (cov, own + one, F.col("_next_bin") - one),
+        names=(value_name, "first", "last"),
+    )
+    return cover.select(*keys, F.inline(runs)).where((F.col(value_name) > 0) & (F.col("first") <= F.col("last")))
+
+
 def struct_rows(*rows: tuple[Column, ...], names: tuple[str, ...]) -> Column:
     """Array of structs with the given field names, one per row tuple."""
     return F.array(*[F.struct(*[c.alias(n) for c, n in zip(row, names)]) for row in rows])

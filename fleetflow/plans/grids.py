@@ -29,6 +29,7 @@ LATENCY_15M = Grid("2020-05-13", "2020-05-14", QUARTER_HOUR)
 
 # Every bin there is, for reports over whole feeds of any period.  Bins are found
 # by arithmetic, so a long grid costs nothing.
+ALWAYS_1M = Grid("0001-01-01", "9998-12-31", MINUTE)
 ALWAYS_15M = Grid("0001-01-01", "9998-12-31", QUARTER_HOUR)
 ALWAYS_1H = Grid("0001-01-01", "9998-12-31", HOUR)
 ALWAYS_1D = Grid("0001-01-01", "9998-12-31", DAY)

@@ -483,6 +483,73 @@ UNION ALL
 UNION ALL
 {_rollup('1 DAY', 86400)}"""
 
+# Non-empty intervals, and the days and minutes that each overlaps.
+_OVERLAPS = """,
+live AS (SELECT * FROM st WHERE start_s < end_s),
+by_day AS (
+    SELECT live.*, d, least(end_s, (d + 1) * 86400) - greatest(start_s, d * 86400) AS secs
+    FROM live, unnest(generate_series(start_s // 86400, (end_s - 1) // 86400)) AS days(d)
+),
+by_minute AS (
+    SELECT state, m, count(DISTINCT device_id) AS c
+    FROM live, unnest(generate_series(start_s // 60, (end_s - 1) // 60)) AS minutes(m)
+    WHERE device_id IS NOT NULL GROUP BY ALL
+)"""
+
+FLEET_SIZE_TWO_WAYS_1D = (
+    _STATES
+    + _OVERLAPS
+    + f""",
+snapshots AS (
+    SELECT m // 1440 AS d, state, c FROM by_minute
+    UNION ALL SELECT m // 1440 - 1, state, c FROM by_minute WHERE m % 1440 = 0
+),
+sampled AS (
+    SELECT d, state, max(c) AS most, min(c) AS least, CAST(round(avg(c)) AS BIGINT) AS mean FROM snapshots GROUP BY ALL
+),
+weighted AS (SELECT d, state, CAST(round(sum(secs) / 86400.0, 0) AS BIGINT) AS mean FROM by_day GROUP BY ALL)
+SELECT {_ts('s.d * 86400')} AS timebin, s.state, most AS "max", least AS "min", s.mean AS snapshot_avg,
+       coalesce(w.mean, 0) AS weighted_avg, s.mean - coalesce(w.mean, 0) AS difference
+FROM sampled s LEFT JOIN weighted w USING (d, state)"""
+)
+
+PROVIDER_UTILISATION_1D = (
+    _STATES
+    + _OVERLAPS
+    + f""",
+named AS (SELECT provider_id, min(provider_name) AS provider_name FROM providers GROUP BY ALL),
+vehicles AS (
+    SELECT d, coalesce(provider_name, 'unknown') AS provider_name,
+           coalesce(sum(secs) FILTER (state = 'available'), 0) / 86400.0::DOUBLE AS available_vehicles,
+           coalesce(sum(secs) FILTER (state = 'reserved'), 0) / 86400.0::DOUBLE AS reserved_vehicles,
+           coalesce(sum(secs) FILTER (state = 'trip'), 0) / 86400.0::DOUBLE AS trip_vehicles
+    FROM by_day LEFT JOIN named USING (provider_id)
+    WHERE state IN ('available', 'reserved', 'trip') GROUP BY 1, 2
+),
+finished AS (
+    SELECT d, coalesce(provider_name, 'unknown') AS provider_name, count(DISTINCT trip_id) AS trips
+    FROM (SELECT DISTINCT unnest([d_s // 86400, (d_s - 1) // 86400]) AS d, d_s, r_s, provider_id, trip_id
+          FROM ev WHERE event_type IN ('trip_end', 'trip_leave')) e
+    LEFT JOIN named USING (provider_id)
+    WHERE r_s BETWEEN d * 86400 AND d * 86400 + 86400 GROUP BY 1, 2
+),
+found AS (
+    SELECT d, provider_name, coalesce(available_vehicles, 0) AS available_vehicles,
+           coalesce(reserved_vehicles, 0) AS reserved_vehicles, coalesce(trip_vehicles, 0) AS trip_vehicles,
+           coalesce(trips, 0) AS trips
+    FROM vehicles FULL JOIN finished USING (d, provider_name)
+)
+SELECT {_ts('d * 86400')} AS timebin, provider_name, available_vehicles, reserved_vehicles, trip_vehicles, trips,
+       trips / nullif(available_vehicles + reserved_vehicles + trip_vehicles, 0) AS trips_per_vehicle
+FROM found WHERE available_vehicles + reserved_vehicles + trip_vehicles > 0 OR trips > 0"""
+)
+
+_clean = lambda c: f"translate(trim({c}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS {c}"
+EVENT_LOG_INTAKE = f"""
+SELECT DISTINCT id, {_clean('provider_id')}, {_clean('device_id')}, {_clean('trip_id')}, {_clean('event_type')},
+       event_type_reason, "timestamp", recorded, battery_pct, event_location
+FROM vehicle_events WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL"""
+
 TRIP_COUNTS_15M = _trip_counts()
 TRIP_COUNTS_1H = _trip_counts(step="1 HOUR", step_s=3600)
 TRIP_COUNTS_VALID_15M = _trip_counts(valid_only=True)

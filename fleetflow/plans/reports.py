@@ -19,7 +19,7 @@ from fleetflow.functions.grid import DAY, HOUR, QUARTER_HOUR, Grid, epoch_second
 from fleetflow.functions.rules import LATENCY_TRIP_EVENT_TYPES_CORRECTED
 from fleetflow.functions.time import MS_PER_SECOND, ms_to_timestamp
 from fleetflow.operators import counts as C
-from fleetflow.operators import inspection, occupancy, reconcile, snapshots, states, status, transitions, trips
+from fleetflow.operators import inspection, occupancy, reconcile, snapshots, states, status, transitions, trips, utilisation
 from fleetflow.plans import grids as G
 from fleetflow.session import use_utc
 from fleetflow.sources import tables
@@ -389,6 +389,18 @@ def snapshot_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- trips, telemetry and lateness ------------------------------------------
 
 
+def fleet_size_two_ways_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily fleet size per state over the whole log, from minute snapshots and weighted by time."""
+    return snapshots.fleet_size_two_ways(_intervals(spark, data_dir), G.ALWAYS_1M, G.ALWAYS_1D)
+
+
+def provider_utilisation_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per state, trips and trips per vehicle of each provider and day."""
+    return utilisation.provider_utilisation(
+        _events(spark, data_dir), tables.read_providers(spark, data_dir), G.ALWAYS_1D
+    )
+
+
 def trip_counts_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips ending or leaving per 15-minute bin."""
     return C.trip_counts(_events(spark, data_dir), G.TRIPS_15M)

@@ -13,8 +13,8 @@ from tests.helpers import pandas_rows, spark_rows
 
 FEEDS = ["vehicle_events", "telemetry", "published_metrics", "published_totals", "providers"]
 
-BATCH = sorted(n for n in reference_sql.by_report() if "stream" not in n)
-STREAMS = sorted(n for n in reference_sql.by_report() if "stream" in n)
+BATCH = sorted(n for n in reference_sql.by_report() if hasattr(reports, n))
+STREAMS = sorted(n for n in reference_sql.by_report() if not hasattr(reports, n))
 
 
 def _folders(data_root: str) -> list[str]:

@@ -10,9 +10,10 @@ are those of the model's own encoder.
 Skipping a merge changes a word only if the merge would have been made.  So each
 occurrence puts the merges of the whole word to the hash; if some are skipped,
 the word is merged without them, and the merges made then are tried in turn.
-What a word gives without certain merges does not depend on the occurrence: it
-is remembered, since words come back often.  All new ones of a batch are merged
-at the same time, one merge a word and step.
+What a word gives with all its merges is remembered for later batches, since
+words come back often; what it gives without some of them seldom does, and is
+forgotten after the batch.  All new ones of a batch are merged at the same
+time, one merge a word and step.
 
 Every text decodes to itself.  Characters outside the vocabulary, and the
 character that stands for a space in pieces, are written as bytes.  A null or
@@ -39,8 +40,10 @@ SEED = 1
 SPACE = "▁"
 #: A longer run without white space is merged in parts of this many characters.
 PART_CHARACTERS = 4096
-#: Words, each with the merges it went without, whose pieces a task remembers.
-REMEMBERED = 120_000
+#: Words whose pieces a task remembers; twice as many for a short time.
+REMEMBERED = 40_000
+#: Longer words are not remembered.
+REMEMBERED_CHARACTERS = 64
 #: More than the characters or bytes of any part.
 _PLACES = 1 << 16
 
@@ -177,27 +180,25 @@ def _merge_table(model: PieceModel, firsts: np.ndarray, lengths: np.ndarray, ski
 
 
 class Encoder:
-    """Encodes texts and remembers the pieces of words it has seen."""
+    """Encodes texts and remembers the pieces of words it has seen, with all merges made."""
 
     def __init__(self, path: str, dropout: float, seed: int):
         self.model, self.dropout, self.seed = PieceModel(path), dropout, seed
-        self.known: dict[Asked, Cut] = {}
-        self.older: dict[Asked, Cut] = {}
-
-    def _cuts(self, asked: list[Asked]) -> list[Cut]:
-        if len(self.known) > REMEMBERED:
-            self.older, self.known = self.known, {}
-        known, older = self.known, self.older
-        new = []
-        for key in dict.fromkeys(asked):
-            if key not in known:
-                if key in older:
-                    known[key] = older[key]
-                else:
-                    new.append(key)
-        if new:
-            known.update(zip(new, merge_words(self.model, new)))
-        return [known[k] for k in asked]
+        self.known: dict[str, Cut] = {}
+        self.older: dict[str, Cut] = {}
+
+    def _whole_cuts(self, words: list[str]) -> list[Cut]:
+        """Pieces and merges of each word (all different)."""
+        older = self.older
+        cuts = {w: cut for w in words if (cut := self.known.get(w) or older.get(w))}
+        new = [w for w in words if w not in cuts]
+        cuts.update(zip(new, merge_words(self.model, [(w, ()) for w in new])))
+        for word, cut in cuts.items():
+            if len(self.known) >= REMEMBERED:
+                self.older, self.known = self.known, {}
+            if len(word) <= REMEMBERED_CHARACTERS:
+                self.known[word] = cut
+        return [cuts[w] for w in words]
 
     def __call__(self, docs: np.ndarray, texts: list[str | None]) -> list[list[int]]:
         """Piece ids of each text; the document's id and the word's place seed the dropout."""
@@ -208,7 +209,7 @@ class Encoder:
         drawn = arrays.mix(np.repeat(docs.astype(np.int64).view(np.uint64), counts) + seeded)
         number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
         asked: list[Asked] = [(w, ()) for w in number]
-        cuts = self._cuts(asked)
+        cuts = self._whole_cuts(list(number))
         chosen = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, len(place))
         if self.dropout:
             self._drop(drawn, chosen, asked, cuts)
@@ -244,7 +245,7 @@ class Encoder:
             open_, begin = open_[some], len(cuts)
             chosen[open_] = begin + group
             asked += new
-            cuts += self._cuts(new)
+            cuts += merge_words(self.model, new)
 
 
 @lru_cache(maxsize=1)

@@ -192,7 +192,8 @@ class Encoder:
         older = self.older
         cuts = {w: cut for w in words if (cut := self.known.get(w) or older.get(w))}
         new = [w for w in words if w not in cuts]
-        cuts.update(zip(new, merge_words(self.model, [(w, ()) for w in new])))
+        if new:
+            cuts.update(zip(new, merge_words(self.model, [(w, ()) for w in new])))
         for word, cut in cuts.items():
             if len(self.known) >= REMEMBERED:
                 self.older, self.known = self.known, {}

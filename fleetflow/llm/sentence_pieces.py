@@ -42,6 +42,8 @@ SPACE = "▁"
 PART_CHARACTERS = 4096
 #: Words whose pieces a task remembers; twice as many for a short time.
 REMEMBERED = 40_000
+#: Bytes of text that one step encodes.
+STEP_BYTES = 1 << 18
 #: Longer words are not remembered.
 REMEMBERED_CHARACTERS = 64
 #: More than the characters or bytes of any part.
@@ -269,7 +271,7 @@ def encode(documents: DataFrame, model: str, dropout: float = DROPOUT, seed: int
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of = _encoder(model, dropout, seed)
-        for batch in arrays.chunks(batches):
+        for batch in arrays.chunks(batches, size=STEP_BYTES):
             docs = batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
             pieces = pa.array(pieces_of(docs, batch.column("text").to_pylist()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pieces], [*others, "pieces"])

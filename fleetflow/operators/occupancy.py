@@ -60,13 +60,11 @@ def slice_intervals(states: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def state_seconds(states: DataFrame, grid: Grid, keys: Sequence[str] = ("state",)) -> DataFrame:
-    """Total vehicle-seconds in each state per bin (``timebin``, the keys, ``vehicle_sum``).
-
-    Further ``keys``, such as the provider, divide the total.
+def second_changes(states: DataFrame, grid: Grid, keys: Sequence[str] = ("state",)) -> DataFrame:
+    """What the intervals add to the keys' totals: ``bin``, seconds in that bin alone
+    (``secs``) and the change in the number of vehicles that fill this and later bins (``delta``).
 
-    Counts every interval, repeats included; only (bin, state) pairs with
-    positive time give rows.
+    These can be added up over any division of the intervals, and taken back.
     """
     live, lo, hi = _interval_seconds(states)
     o, w = F.lit(grid.origin), F.lit(grid.step)
@@ -86,16 +84,29 @@ def state_seconds(states: DataFrame, grid: Grid, keys: Sequence[str] = ("state",
             names=names,
         )
     )
-    per_bin = (
+    return (
         _on_grid(live, grid, lo, hi)
         .select(*keys, F.inline(parts))
         .groupBy(*keys, "bin")
         .agg(F.sum("secs").alias("secs"), F.sum("delta").alias("delta"))
     )
+
+
+def seconds_per_bin(per_bin: DataFrame, grid: Grid, keys: Sequence[str] = ("state",)) -> DataFrame:
+    """Totals (``timebin``, the keys, ``vehicle_sum``) from summed :func:`second_changes`."""
     seconds = expand_coverage(per_bin, list(keys), "bin", "secs", "delta", grid.step, "vehicle_sum")
     return seconds.select(grid.bin_start(F.col("bin")).alias("timebin"), *keys, "vehicle_sum")
 
 
+def state_seconds(states: DataFrame, grid: Grid, keys: Sequence[str] = ("state",)) -> DataFrame:
+    """Total vehicle-seconds in each state per bin (``timebin``, the keys, ``vehicle_sum``).
+
+    Further ``keys``, such as the provider, divide the total.  Counts every
+    interval, repeats included; only bins with positive time give rows.
+    """
+    return seconds_per_bin(second_changes(states, grid, keys), grid, keys)
+
+
 def avg_vehicles(states: DataFrame, grid: Grid, rounding: str = "half_up") -> DataFrame:
     """Time-weighted number of vehicles per state and bin.
 

@@ -590,6 +590,13 @@ TELEMETRY_COUNTS_STREAM_15M = TELEMETRY_COUNTS_15M
 EVENT_LATENCY_SLA_STREAM_15M = EVENT_LATENCY_SLA_15M
 TELEMETRY_LATENCY_SLA_STREAM_15M = _telemetry_latency("2020-04-20", "2020-12-31", "15 MINUTE", 900)
 VEHICLE_STATE_STREAM = BUILD_VEHICLE_STATE
+LIVE_FLEET_SIZE = " UNION ALL ".join(
+    f"""
+SELECT timebin AS time_bin_start, CAST({step} AS BIGINT) AS time_bin_size, state, vehicle_sum,
+       CAST(round(vehicle_sum / {step}.0, 0) AS BIGINT) AS avg_deployed_vehicles
+FROM ({seconds})"""
+    for step, seconds in ((900, STATE_SECONDS_15M), (3600, STATE_SECONDS_1H), (86400, STATE_SECONDS_1D))
+)
 
 
 METRIC_AUDIT = f"""

@@ -17,9 +17,13 @@ from fleetflow.plans import grids as G
 from fleetflow.session import use_utc
 from fleetflow.sources import tables
 from fleetflow.streaming import intake
+from fleetflow.streaming.fleet_size import maintain_fleet_size
 from fleetflow.streaming.sinks import run_aggregation, stream_location
 from fleetflow.streaming.state import maintain_vehicle_state
 
+#: Feed files that one micro-batch takes in at most, where batches do more than count.
+FILES_PER_BATCH = 1_000
+
 
 def event_counts_stream_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per 15-minute bin and type (both clocks in the bin), from the event stream."""
@@ -61,19 +65,23 @@ def event_latency_sla_stream_15m(spark: SparkSession, data_dir: str) -> DataFram
 def vehicle_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle state table, maintained from the event stream."""
     use_utc(spark)
-    events = tables.stream_table(spark, data_dir, "vehicle_events")
+    events = tables.stream_table(spark, data_dir, "vehicle_events", max_files_per_trigger=FILES_PER_BATCH)
     directory = tables.read_providers(spark, data_dir)
-    location = stream_location(spark, "vehicle_state_slots", data_dir)
+    location = stream_location(spark, "vehicle_state_files", data_dir)
     return maintain_vehicle_state(events, directory, location)
 
 
-#: Feed files that one micro-batch of the intake takes at most.
-INTAKE_FILES = 1_000
-
-
 def event_log_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log in clean form, each event once, taken in from the feed as a stream."""
-    events = tables.stream_table(spark, data_dir, "vehicle_events", max_files_per_trigger=INTAKE_FILES)
+    events = tables.stream_table(spark, data_dir, "vehicle_events", max_files_per_trigger=FILES_PER_BATCH)
     location = stream_location(spark, "event_log_intake", data_dir)
     intake.take_in_events(events, location)
     return intake.read_log(spark, location)
+
+
+def live_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per state and quarter-hour, hour and day, corrected as late events arrive."""
+    use_utc(spark)
+    events = tables.stream_table(spark, data_dir, "vehicle_events", max_files_per_trigger=FILES_PER_BATCH)
+    location = stream_location(spark, "live_fleet_size", data_dir)
+    return maintain_fleet_size(events, location, (G.OCCUPANCY_15M, G.OCCUPANCY_1H, G.OCCUPANCY_1D))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetflow.session import checkpoint_root
+from fleetflow.sources.tables import COMMITTED, read_latest, write_table
 
 BATCH_COLUMN = "_batch"
 
@@ -33,24 +35,48 @@ def stream_location(spark: SparkSession, name: str, source: str) -> str:
     return os.path.join(checkpoint_root(spark), "fleetflow_stream_logs", name, key)
 
 
-def partition_values(spark: SparkSession, path: str) -> list[dict[str, str]]:
-    """Partition column values (``name=value`` folders) of every file under ``path``.
+def listed_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file under ``path``, from the file listing only.
 
-    Uses the file listing only; no data is read.  Only a path that does not
-    exist yet counts as empty.  Any other failure is raised, so that a
-    micro-batch fails and is retried instead of taking stored rows for absent.
+    Only a path that does not exist yet counts as empty.  Any other failure is
+    raised, so that a micro-batch fails and is retried instead of taking
+    stored rows for absent.
     """
     try:
-        files = spark.read.format("binaryFile").load(path).inputFiles()
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
-    found = []
-    for name in files:
-        parts = dict(p.split("=", 1) for p in name.split("/") if "=" in p)
-        found.append(parts)
-    return found
+
+
+class BatchTable:
+    """A small table of which every micro-batch stores a complete new edition.
+
+    A batch reads the edition of the batch before it, whatever a repeated or
+    interrupted attempt has left behind, so repeating a batch changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch-{batch_id}"
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_table(rows, self._folder(batch_id), replace=True)
+
+    def read(self, batch_id: int) -> DataFrame:
+        """The edition of a batch; empty if it stored none, as before the first one."""
+        try:
+            return read_latest(self.spark, self._folder(batch_id), self.schema)
+        except FileNotFoundError:
+            return self.spark.createDataFrame([], self.schema)
+
+    def read_last(self) -> DataFrame:
+        """The newest complete edition.  Only here are the batches listed."""
+        complete = (re.search(rf"/batch-(\d+)/{COMMITTED}/", name) for name in listed_files(self.spark, self.path))
+        return self.read(max((int(found[1]) for found in complete if found), default=-1))
 
 
 def latest_per_key(
@@ -58,7 +84,7 @@ def latest_per_key(
 ) -> DataFrame:
     """Current values of a change log: per key, the row of its latest batch."""
     logged = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if not partition_values(spark, path):
+    if not listed_files(spark, path):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(logged).parquet(path)
     values = [f.name for f in schema.fields if f.name not in keys]

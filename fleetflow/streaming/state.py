@@ -15,17 +15,18 @@ latest new event (``S``).  Each micro-batch therefore
    rows: the recomputed rows plus the slot's unchanged rows.
 
 The table keeps each event's raw millisecond time, so rows can be re-paired
-without the original feed.  Readers take the newest version of every slot.
-Nothing is overwritten or deleted; a batch replayed after a failure reads
-only versions of earlier batches and writes a newer version of the same
-slots, so a restart resumes from the checkpoint without losing or repeating
-events.
+without the original feed.  Each batch stores a list of the current version of
+every slot, and readers open just these files: superseded versions are neither
+read nor listed.  Nothing is overwritten or deleted; a batch replayed after a
+failure starts from the list of the batch before it, so a restart resumes from
+the checkpoint without losing or repeating events.
 """
 
 from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,6 @@ from pyspark.sql import types as T
 
 from fleetflow.functions.rules import FLEET_LIFECYCLE, Lifecycle
 from fleetflow.operators.states import (
-    DEFAULT_CHUNK_SECONDS,
     STATE_TABLE_COLUMNS,
     classify_state,
     label_providers,
@@ -43,7 +43,7 @@ from fleetflow.operators.states import (
     validate_transitions,
 )
 from fleetflow.sources import schemas
-from fleetflow.streaming.sinks import partition_values
+from fleetflow.streaming.sinks import BatchTable
 
 # Number of device buckets the state table is split into (times days).
 DEFAULT_BUCKETS = 64
@@ -82,43 +82,16 @@ def _device_keys(df: DataFrame) -> DataFrame:
     )
 
 
-def _new_version(batch_id: int) -> str:
-    """Sortable version name: batch id, then the attempt's wall-clock time."""
-    return f"{batch_id:012d}-{time.time_ns():020d}"
-
-
-def _batch_of(version: str) -> int:
-    return int(version.split("-", 1)[0])
-
-
-def _newest_versions(spark: SparkSession, state: str, before_batch: int | None) -> DataFrame | None:
-    """(bucket, day, version) of the newest version of every slot, from the listing."""
-    newest: dict[tuple[int, int], str] = {}
-    for parts in partition_values(spark, state):
-        if not all(k in parts for k in ("_bucket", "_day", "version")):
-            continue
-        version = parts["version"]
-        if before_batch is not None and _batch_of(version) >= before_batch:
-            continue
-        slot = (int(parts["_bucket"]), int(parts["_day"]))
-        if version > newest.get(slot, ""):
-            newest[slot] = version
-    if not newest:
+def _read_slots(spark: SparkSession, state: str, slots: list) -> DataFrame | None:
+    """The rows of the given (bucket, day, version) slots; no other file is listed."""
+    if not slots:
         return None
-    rows = [(b, d, v) for (b, d), v in newest.items()]
-    return spark.createDataFrame(rows, "_bucket int, _day long, version string")
-
-
-def _current(spark: SparkSession, state: str, before_batch: int | None = None) -> DataFrame | None:
-    chosen = _newest_versions(spark, state, before_batch)
-    if chosen is None:
-        return None
-    table = spark.read.schema(_STATE_SCHEMA).parquet(state)
-    return table.join(F.broadcast(chosen), [*_SLOT, "version"], "left_semi")
+    paths = [f"{state}/_bucket={b}/_day={d}/version={v}" for b, d, v in slots]
+    return spark.read.schema(_STATE_SCHEMA).option("basePath", state).parquet(*paths)
 
 
 def _recompute(
-    rows: DataFrame, directory: DataFrame, rules: Lifecycle, chunk_seconds: int
+    rows: DataFrame, directory: DataFrame, rules: Lifecycle, chunk_seconds: int | None
 ) -> DataFrame:
     """State rows of ``rows``: raw event columns, the ``_at_p`` / ``_at_s`` flags
     and the device's outer neighbours (``_outer_*``).
@@ -155,15 +128,21 @@ def maintain_vehicle_state(
     location: str,
     buckets: int = DEFAULT_BUCKETS,
     rules: Lifecycle = FLEET_LIFECYCLE,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
+    on_change: Callable[[DataFrame | None, DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Run the streaming ``events`` into the state table at ``location`` and return it.
 
     Processes all input available now, then stops; the table then equals the
     batch state table over every event seen so far.
+
+    ``on_change`` is called once in each micro-batch with the rows of the
+    changed slots before (None if there were none) and after it, and the
+    batch's number.  It must bear being called again for the same batch.
     """
     spark = events.sparkSession
     state = os.path.join(location, "state")
+    files = BatchTable(spark, os.path.join(location, "files"), "_bucket int, _day long, version string")
     no_stored = {
         "_at_p": F.lit(False),
         "_at_s": F.lit(False),
@@ -174,18 +153,15 @@ def maintain_vehicle_state(
     }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = _new_version(batch_id)
+        version = f"{batch_id:012d}-{time.time_ns():020d}"
         new = _device_keys(
             batch.select("id", "provider_id", "device_id", "trip_id", "event_type", "timestamp", "recorded")
         ).withColumn("_order", _order(F.col("timestamp")))
         spans = new.groupBy(*_DEVICE).agg(F.min("_order").alias("_lo"), F.max("_order").alias("_hi"))
-        current = _current(spark, state, before_batch=batch_id)
-        if current is not None:
-            # At most ``buckets`` ids: read only the touched buckets' slots.
-            touched_buckets = [
-                r[0] for r in new.select(device_bucket(buckets)).distinct().collect()
-            ]
-            current = current.filter(F.col("_bucket").isin(touched_buckets))
+        # At most ``buckets`` ids: read only the touched buckets' slots.
+        touched_buckets = {r[0] for r in new.select(device_bucket(buckets)).distinct().collect()}
+        stored_slots = [tuple(r) for r in files.read(batch_id - 1).collect()]
+        current = _read_slots(spark, state, [s for s in stored_slots if s[0] in touched_buckets])
 
         if current is None:
             changed = new.withColumns(no_stored)
@@ -276,20 +252,36 @@ def maintain_vehicle_state(
                 "left_anti",
             )
 
+        slot_day = F.call_function("div", F.col("_order"), F.lit(_DAY_MS))
+        # Buckets times days at most, as in the table of files.
+        slots = changed.select(device_bucket(buckets).alias("_bucket"), slot_day.alias("_day")).distinct().collect()
+        written = {tuple(s) for s in slots}
+        if not written:
+            if on_change:
+                on_change(None, spark.createDataFrame([], _STATE_SCHEMA), batch_id)
+            files.write(spark.createDataFrame(stored_slots, files.schema).coalesce(1), batch_id)
+            return
+        slot_day = F.call_function("div", _order(F.col("_timestamp_ms")), F.lit(_DAY_MS))
         recomputed = _recompute(changed, directory, rules, chunk_seconds).withColumns(
             {
                 "_bucket": device_bucket(buckets),
-                "_day": F.call_function("div", _order(F.col("_timestamp_ms")), F.lit(_DAY_MS)),
+                "_day": slot_day,
             }
         )
-        slots = recomputed.select(*_SLOT).distinct()
         rows = recomputed
         if kept is not None:
-            unchanged = kept.join(slots, _SLOT, "left_semi").select(*recomputed.columns)
+            touched_slots = F.broadcast(spark.createDataFrame(slots, "_bucket int, _day long"))
+            unchanged = kept.join(touched_slots, _SLOT, "left_semi").select(*recomputed.columns)
             rows = recomputed.unionByName(unchanged)
-        rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy(
-            *_SLOT, "version"
-        ).parquet(state)
+        # Each slot's rows go to one task, or to a few if they are many: a file for each slot touched.
+        grouped = rows.withColumn("version", F.lit(version)).hint("rebalance", *_SLOT)
+        grouped.write.mode("append").partitionBy(*_SLOT, "version").parquet(state)
+        if on_change:
+            before = _read_slots(spark, state, [s for s in stored_slots if s[:2] in written])
+            on_change(before, _read_slots(spark, state, [(*s, version) for s in written]), batch_id)
+        kept_slots = [s for s in stored_slots if s[:2] not in written]
+        now = spark.createDataFrame([*kept_slots, *((*s, version) for s in written)], files.schema)
+        files.write(now.coalesce(1), batch_id)
 
     query = (
         events.writeStream.foreachBatch(apply)
@@ -298,7 +290,7 @@ def maintain_vehicle_state(
         .start()
     )
     query.awaitTermination()
-    table = _current(spark, state)
+    table = _read_slots(spark, state, [tuple(r) for r in files.read_last().collect()])
     if table is None:
         return spark.createDataFrame([], schemas.VEHICLE_STATE)
     return table.select(*STATE_TABLE_COLUMNS)

@@ -127,7 +127,7 @@ def test_half_written_versions_are_not_read(spark, scratch):
 
 
 def test_only_a_missing_folder_counts_as_empty(spark, scratch, monkeypatch):
-    assert sinks.partition_values(spark, f"{scratch}/none") == []
+    assert sinks.listed_files(spark, f"{scratch}/none") == []
 
     class Broken:
         @property
@@ -135,4 +135,4 @@ def test_only_a_missing_folder_counts_as_empty(spark, scratch, monkeypatch):
             raise OSError("listing failed")
 
     with pytest.raises(OSError):
-        sinks.partition_values(Broken(), scratch)
+        sinks.listed_files(Broken(), scratch)

@@ -8,11 +8,16 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetflow.functions.grid import Grid
 from fleetflow.operators import counts
+from fleetflow.operators.occupancy import state_seconds
+from fleetflow.operators.states import vehicle_intervals
 from fleetflow.plans import grids, reports
 from fleetflow.sources import tables
-from fleetflow.sources import tables
 from fleetflow.streaming import reports as stream_reports
+from fleetflow.streaming.fleet_size import maintain_fleet_size
+from fleetflow.streaming.sinks import listed_files
+from tests.helpers import at, events_frame
 
 
 def _same(a, b) -> bool:
@@ -113,6 +118,31 @@ def test_state_stream_with_events_arriving_in_any_order(spark, data_root, scratc
     for k in range(4):
         events.filter(part == k).coalesce(1).write.parquet(os.path.join(feed, f"part={k}"))
     stream = tables.stream_table(spark, os.path.dirname(feed), "vehicle_events", max_files_per_trigger=1)
-    got = maintain_vehicle_state(stream, directory, os.path.join(scratch, "state"), buckets=4)
+    location = os.path.join(scratch, "state")
+    got = maintain_vehicle_state(stream, directory, location, buckets=4)
     expected = states.build_vehicle_state(events, directory)
     assert _same(got, expected)
+    # Each batch writes one file for each slot that it touches, and only current ones are read.
+    written = listed_files(spark, os.path.join(location, "state"))
+    slots = {os.path.dirname(name) for name in written}
+    assert len(written) == len(slots) > len(got.inputFiles())
+
+
+def test_fleet_size_is_corrected_by_late_events(spark, scratch):
+    """Made-up events, the later ones of a vehicle first, with a run after each file and one file sent twice."""
+    grids = (Grid("2020-05-12", "2020-05-14", 900), Grid("2020-05-12", "2020-05-14", 86_400))
+    kinds = ["trip_start", "trip_end", "reserve", "service_end", "provider_pick_up"]
+    rows = [
+        {"id": i, "device_id": f"d{i % 3}", "event_type": kinds[i % 5], "timestamp": at(minutes=(i * 997) % 4000)} for i in range(60)
+    ]
+    feed, sent = os.path.join(scratch, "feed", "vehicle_events.parquet"), []
+    for part in (rows[40:], rows[:20], rows[:20], rows[20:40]):
+        events_frame(spark, part).coalesce(1).write.mode("append").parquet(feed)
+        sent += part
+        stream = tables.stream_table(spark, os.path.dirname(feed), "vehicle_events")
+        got = maintain_fleet_size(stream, os.path.join(scratch, "live"), grids)
+        states = vehicle_intervals(events_frame(spark, sent), chunk_seconds=3600)
+        for grid in grids:
+            expected = state_seconds(states, grid)
+            found = got.where(F.col("time_bin_size") == grid.step).select("time_bin_start", "state", "vehicle_sum")
+            assert sorted(found.collect()) == sorted(expected.collect())

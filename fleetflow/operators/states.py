@@ -49,11 +49,6 @@ DEFAULT_UNTIMED_ID_SPAN = 100_000
 # Directories up to this many providers are broadcast to the event scan.
 MAX_BROADCAST_PROVIDERS = 100_000
 
-# Per-device boundary times for up to this many devices (about 20 MB; a
-# broadcast passes through Spark's driver) are broadcast when cutting the
-# log to a report window; more devices are joined with a shuffle.
-MAX_BROADCAST_BOUNDS = 250_000
-
 # Chunk numbers of events without a time, ordered after every timed chunk
 # (epoch milliseconds divided by at least 1,000 stay far below 2**60).  The
 # id ranges are numbered around 2**62; a NULL id sorts first, at 2**60.
@@ -240,53 +235,29 @@ def pair_events(
     return inside.unionByName(edges).drop(*keys, "_pos", "_is_tail", *extra)
 
 
-def events_near_window(
-    events: DataFrame,
-    start_s: int,
-    end_s: int,
-    max_broadcast_rows: int = MAX_BROADCAST_BOUNDS,
-) -> DataFrame:
+def events_near_window(events: DataFrame, start_s: int, end_s: int) -> DataFrame:
     """The events needed for the state intervals that overlap ``[start_s, end_s)``.
 
     An interval overlapping the window either starts inside it, or belongs to
     a device's last event before it; its end is the device's next event,
     inside the window or the first one after it.  So the events inside the
-    window, plus every event at a device's last time before the window and at
-    its first time after it, give exactly the same intervals over the window
-    as the whole log.  (Only the intervals and states of events overlapping
-    the window are meant to be read from the result: boundary events lack
-    their outer neighbours.)
-
-    The per-device boundary times come from one partial aggregation over two
-    columns, one row per device.  After counting that there are at most
-    ``max_broadcast_rows`` devices they are broadcast to a map-side join that
-    picks the boundary events; otherwise the join shuffles.  The aggregation
-    is cheap enough to run twice (for the count and for the join) rather than
-    being stored.
+    window, with each device's last event before it and first event after it,
+    give exactly the same intervals over the window as the whole log.  (Only
+    the intervals and states of events overlapping the window are meant to be
+    read from the result: boundary events lack their outer neighbours.)
+
+    One partial aggregation carries the two boundary events of each device
+    whole, so nothing is joined back to the log.  Only the columns that make
+    intervals are kept.
     """
-    ts = F.col("timestamp")
+    columns = ["timestamp", "id", "event_type"]
+    ts, event = F.col("timestamp"), F.struct(*columns)
     lo_ms, hi_ms = F.lit(start_s * 1000), F.lit(end_s * 1000)
-    keyed = events.withColumns(
-        {
-            "_dev_key": F.coalesce(F.col("device_id"), F.lit("")),
-            "_dev_null": F.col("device_id").isNull(),
-        }
-    )
-    device = ["_dev_key", "_dev_null"]
-    outside = keyed.filter((ts < lo_ms) | (ts >= hi_ms))
-    bounds = outside.groupBy(*device).agg(
-        F.max(F.when(ts < lo_ms, ts)).alias("_last_before"),
-        F.min(F.when(ts >= hi_ms, ts)).alias("_first_after"),
-    )
-    if bounds.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        bounds = F.broadcast(bounds)
-    at_bounds = (
-        outside.join(bounds, device)
-        .filter((ts == F.col("_last_before")) | (ts == F.col("_first_after")))
-        .drop(*device, "_last_before", "_first_after")
+    around = events.filter((ts < lo_ms) | (ts >= hi_ms)).groupBy("device_id").agg(
+        F.array_compact(F.array(F.max(F.when(ts < lo_ms, event)), F.min(F.when(ts >= hi_ms, event)))).alias("_edges")
     )
-    inside = events.filter((ts >= lo_ms) & (ts < hi_ms))
-    return inside.unionByName(at_bounds)
+    inside = events.filter((ts >= lo_ms) & (ts < hi_ms)).select("device_id", *columns)
+    return inside.unionByName(around.select("device_id", F.inline("_edges")))
 
 
 def classify_state(pairs: DataFrame, rules: Lifecycle = FLEET_LIFECYCLE) -> DataFrame:

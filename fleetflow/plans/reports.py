@@ -38,8 +38,9 @@ def _intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _intervals_near(spark: SparkSession, data_dir: str, grid) -> DataFrame:
     """Intervals overlapping ``grid``'s span, paired from the events near it only."""
-    events = states.events_near_window(_events(spark, data_dir), grid.origin, grid.span_end)
-    return states.vehicle_intervals(events)
+    events = _events(spark, data_dir)
+    near = states.events_near_window(events, grid.origin, grid.span_end)
+    return states.vehicle_intervals(near, chunk_seconds=states.choose_chunk_seconds(events))
 
 
 # --- the vehicle state table -------------------------------------------------

@@ -258,8 +258,7 @@ def test_input_order_changes_nothing(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [states.MAX_BROADCAST_BOUNDS, 0])
-def test_window_cut_gives_the_same_window_metrics(spark, max_broadcast_rows):
+def test_window_cut_gives_the_same_window_metrics(spark):
     rng = random.Random(21)
     rows = _random_states(rng, 6, 500)
     # Devices idle across the window: their only interval starts before it.
@@ -270,7 +269,7 @@ def test_window_cut_gives_the_same_window_metrics(spark, max_broadcast_rows):
     events = events_frame(spark, rows)
     window = Grid(GRID.origin + 1800, GRID.origin + 5400, 60)
     near = states.vehicle_intervals(
-        states.events_near_window(events, window.origin, window.span_end, max_broadcast_rows)
+        states.events_near_window(events, window.origin, window.span_end)
     )
     full = states.vehicle_intervals(events)
     for metric in (snapshots.state_snapshots, occupancy.state_seconds):

@@ -96,6 +96,21 @@ class Lifecycle:
             return F.lit(0)
         return expr.otherwise(F.lit(0))
 
+    def missing_steps(self) -> dict[tuple[str, str], int]:
+        """By (state, next event type): how many events must come in between to make it allowed.
+
+        Pairs that no sequence of events connects are left out.
+        """
+        found = {}
+        for state in self.states():
+            steps, reached = 0, {state}
+            while reached:
+                following = {t for s in reached for t in self.allowed_next.get(s, []) if (state, t) not in found}
+                found |= {(state, t): steps for t in following}
+                reached = {self.event_states[t] for t in following if t in self.event_states}
+                steps += 1
+        return found
+
     def valid_pairs(self) -> list[tuple[str, str]]:
         """Every allowed (event type, next event type) pair among known types."""
         return [

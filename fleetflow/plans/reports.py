@@ -19,9 +19,9 @@ from fleetflow.functions.grid import DAY, HOUR, QUARTER_HOUR, Grid, epoch_second
 from fleetflow.functions.rules import LATENCY_TRIP_EVENT_TYPES_CORRECTED
 from fleetflow.functions.time import MS_PER_SECOND, ms_to_timestamp
 from fleetflow.operators import counts as C
-from fleetflow.operators import inspection, occupancy, reconcile, snapshots, states, status, transitions, trips, utilisation
+from fleetflow.operators import inspection, metrics_table as M, missing_events as missing, occupancy, reconcile, snapshots, states, status, transitions, trips, utilisation
 from fleetflow.plans import grids as G
-from fleetflow.session import use_utc
+from fleetflow.session import checkpoint_root, use_utc
 from fleetflow.sources import tables
 
 STATE_TABLE_NAME = "vehicle_state"
@@ -46,11 +46,16 @@ def _intervals_near(spark: SparkSession, data_dir: str, grid) -> DataFrame:
 # --- the vehicle state table -------------------------------------------------
 
 
-def state_table_location(spark: SparkSession, data_dir: str) -> str:
-    """Where the vehicle state table of a data folder is stored, in the session's warehouse folder."""
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table made from a data folder is stored, in the session's warehouse folder."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return os.path.join(warehouse, STATE_TABLE_NAME, folder)
+    return os.path.join(warehouse, name, folder)
+
+
+def state_table_location(spark: SparkSession, data_dir: str) -> str:
+    """Where the vehicle state table of a data folder is stored."""
+    return table_location(spark, data_dir, STATE_TABLE_NAME)
 
 
 def build_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,6 +329,32 @@ def metric_audit(
     return reconcile.audit(counts, in_period)
 
 
+def metrics_table(
+    spark: SparkSession, data_dir: str, start: str = "2020-06-01", end: str = "2020-07-01"
+) -> DataFrame:
+    """All metrics of a reporting period, stored in the metrics table and returned.
+
+    Covers the bins of 15 minutes, 1 hour and 1 day that start in ``[start, end)``
+    (UTC).  A rerun replaces the period's rows; those of other periods stay.
+    """
+    grids = [Grid.starting_in(start, end, step) for step in (QUARTER_HOUR, HOUR, DAY)]
+    checkpoint_root(spark)
+    intervals = _intervals(spark, data_dir).select("device_id", "state", "state_start", "state_end").checkpoint()
+    found = M.metrics_table(_events(spark, data_dir), _telemetry(spark, data_dir), intervals, grids)
+    location, first, after = table_location(spark, data_dir, "metrics"), epoch_seconds(start), epoch_seconds(end)
+    if tables.table_versions(spark, location):
+        found = M.with_period_replaced(tables.read_latest(spark, location), found, first, after)
+    written = spark.read.parquet(tables.write_table(found, location, replace=True))
+    return written.where(
+        (F.col("time_bin_start") >= first * MS_PER_SECOND) & (F.col("time_bin_start") < after * MS_PER_SECOND)
+    )
+
+
+def missing_events_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of each provider and day, and how many are missing in its vehicles' timelines."""
+    return missing.missing_events(_events(spark, data_dir), tables.read_providers(spark, data_dir), G.ALWAYS_1D)
+
+
 # --- fleet size --------------------------------------------------------------
 
 

@@ -14,7 +14,7 @@ Clocks are whole seconds (milliseconds floored) before any comparison.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -117,19 +117,19 @@ def event_counts_by_grain(
     ``qa_time_bin_start``, ``qa_name``, ``qa_count``.
     """
     name = metric_name("events.", F.col("event_type"))
-    return _by_grain(events, ["timestamp", "recorded"], grids, closed, name, F.lit(1), F.count)
+    return _by_grain(events, ["timestamp", "recorded"], grids, closed, name, F.lit(1))
 
 
 def trip_counts_by_grain(events: DataFrame, grids: Sequence[Grid], closed: str = "both") -> DataFrame:
     """:func:`trip_counts` on several grids in one pass; columns as :func:`event_counts_by_grain`."""
     finishing = events.filter(F.col("event_type").isin(TRIP_FINISH_EVENT_TYPES))
     clocks = ["timestamp", "recorded"]
-    return _by_grain(finishing, clocks, grids, closed, F.lit("trips"), F.col("trip_id"), F.count_distinct)
+    return _by_grain(finishing, clocks, grids, closed, F.lit("trips"), F.col("trip_id"), distinct=True)
 
 
 def telemetry_counts_by_grain(telemetry: DataFrame, grids: Sequence[Grid], closed: str = "both") -> DataFrame:
     """:func:`telemetry_counts` on several grids in one pass; columns as :func:`event_counts_by_grain`."""
-    return _by_grain(telemetry, ["recorded"], grids, closed, F.lit("vehicles.telemetry"), F.lit(1), F.count)
+    return _by_grain(telemetry, ["recorded"], grids, closed, F.lit("vehicles.telemetry"), F.lit(1))
 
 
 def _by_grain(
@@ -139,9 +139,12 @@ def _by_grain(
     closed: str,
     name: Column,
     value: Column,
-    count: Callable[[str], Column],
+    distinct: bool = False,
 ) -> DataFrame:
-    """``count`` of ``value`` per name and bin that holds all ``clocks``, over every grid."""
+    """Non-NULL (``distinct``) values per name and bin that holds all ``clocks``, over every grid.
+
+    Repeats are dropped before counting, which Spark can also do on a stream.
+    """
     on_grid = [reduce(and_, (_ms_within(F.col(c), grid, closed) for c in clocks)) for grid in grids]
     seconds = [ms_to_seconds(F.col(c)) for c in clocks]
     lo, hi = (F.least(*seconds), F.greatest(*seconds)) if len(seconds) > 1 else (seconds[0], seconds[0])
@@ -149,9 +152,11 @@ def _by_grain(
     exploded = df.filter(reduce(or_, on_grid)).select(
         F.explode(bins).alias("_bin"), name.alias("qa_name"), value.alias("_value")
     )
+    if distinct:
+        exploded = exploded.dropDuplicates()
     return (
         exploded.groupBy(F.col("_bin.size").alias("size"), F.col("_bin.start").alias("start"), "qa_name")
-        .agg(count("_value").alias("qa_count"))
+        .agg(F.count("_value").alias("qa_count"))
         .select(
             F.col("size").alias("time_bin_size"),
             seconds_to_timestamp(F.col("start")).alias("qa_time_bin_start"),

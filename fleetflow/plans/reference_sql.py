@@ -599,7 +599,7 @@ FROM ({seconds})"""
 )
 
 
-METRIC_AUDIT = f"""
+_AUDIT = f"""
 WITH sizes(w) AS (VALUES (900), (3600), (86400)),
 clocks AS (
     SELECT event_type, trip_id, CAST(floor("timestamp" / 1000.0) AS BIGINT) AS t,
@@ -635,8 +635,29 @@ SELECT {_ts('b')} AS time_bin_start, CAST(w * 1000 AS BIGINT) AS time_bin_size,
        coalesce(n, 0) AS n_published, CASE WHEN n = 1 THEN c END AS metric_count, qa_count,
        CASE WHEN n IS NULL THEN 'only_recomputed' WHEN n > 1 THEN 'conflict'
             WHEN qa_count IS NULL THEN 'only_published' WHEN c = qa_count THEN 'match' ELSE 'differ' END AS verdict
-FROM published FULL JOIN recount USING (b, w, name)
-WHERE b >= epoch(TIMESTAMP '2020-06-01') AND b < epoch(TIMESTAMP '2020-07-01')"""
+FROM published FULL JOIN recount USING (b, w, name)"""
+
+LIVE_METRIC_AUDIT = _AUDIT
+
+METRIC_AUDIT = _AUDIT + "\nWHERE b >= epoch(TIMESTAMP '2020-06-01') AND b < epoch(TIMESTAMP '2020-07-01')"
+
+SILENT_VEHICLES_1D = (
+    _STATES
+    + _OVERLAPS
+    + f""",
+named AS (SELECT provider_id, min(provider_name) AS provider_name FROM providers GROUP BY ALL),
+fixes AS (SELECT DISTINCT device_id, CAST(floor("timestamp" / 1000.0) AS BIGINT) AS t FROM telemetry),
+judged AS (
+    SELECT d, coalesce(provider_name, 'unknown') AS provider_name, state, by_day.device_id,
+           max(CASE WHEN t IS NULL THEN 0 ELSE 1 END) AS heard
+    FROM by_day LEFT JOIN named USING (provider_id)
+    LEFT JOIN fixes ON fixes.device_id = by_day.device_id AND t // 86400 = d AND t >= start_s AND t < end_s
+    WHERE by_day.device_id IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT {_ts('d * 86400')} AS timebin, provider_name, state, count(*) AS vehicles,
+       count(*) FILTER (heard = 0) AS silent_vehicles
+FROM judged GROUP BY 1, 2, 3"""
+)
 
 
 def by_report() -> dict[str, str]:

@@ -19,7 +19,7 @@ from fleetflow.functions.grid import DAY, HOUR, QUARTER_HOUR, Grid, epoch_second
 from fleetflow.functions.rules import LATENCY_TRIP_EVENT_TYPES_CORRECTED
 from fleetflow.functions.time import MS_PER_SECOND, ms_to_timestamp
 from fleetflow.operators import counts as C
-from fleetflow.operators import inspection, metrics_table as M, missing_events as missing, occupancy, reconcile, snapshots, states, status, transitions, trips, utilisation
+from fleetflow.operators import inspection, metrics_table as M, missing_events as missing, occupancy, reconcile, silence, snapshots, states, status, transitions, trips, utilisation
 from fleetflow.plans import grids as G
 from fleetflow.session import checkpoint_root, use_utc
 from fleetflow.sources import tables
@@ -433,6 +433,14 @@ def provider_utilisation_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silent_vehicles_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of each provider, state and day, and how many of them sent no position reading while in it."""
+    labelled = states.label_providers(_events(spark, data_dir), tables.read_providers(spark, data_dir))
+    checkpoint_root(spark)
+    intervals = states.vehicle_intervals(labelled).select("device_id", "provider_name", "state", "state_start", "state_end")
+    return silence.silent_vehicles(intervals.checkpoint(), tables.read_telemetry(spark, data_dir), G.ALWAYS_1D)
+
+
 def trip_counts_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips ending or leaving per 15-minute bin."""
     return C.trip_counts(_events(spark, data_dir), G.TRIPS_15M)

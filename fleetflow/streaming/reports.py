@@ -17,6 +17,7 @@ from fleetflow.plans import grids as G
 from fleetflow.session import use_utc
 from fleetflow.sources import tables
 from fleetflow.streaming import intake
+from fleetflow.streaming.audit import maintain_audit
 from fleetflow.streaming.fleet_size import maintain_fleet_size
 from fleetflow.streaming.sinks import run_aggregation, stream_location
 from fleetflow.streaming.state import maintain_vehicle_state
@@ -85,3 +86,14 @@ def live_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
     events = tables.stream_table(spark, data_dir, "vehicle_events", max_files_per_trigger=FILES_PER_BATCH)
     location = stream_location(spark, "live_fleet_size", data_dir)
     return maintain_fleet_size(events, location, (G.OCCUPANCY_15M, G.OCCUPANCY_1H, G.OCCUPANCY_1D))
+
+
+def live_metric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every published event, trip and telemetry count, corrected as any of the feeds arrives."""
+    use_utc(spark)
+    events, telemetry, metrics, totals = (
+        tables.stream_table(spark, data_dir, name, max_files_per_trigger=FILES_PER_BATCH)
+        for name in ("vehicle_events", "telemetry", "published_metrics", "published_totals")
+    )
+    location = stream_location(spark, "live_metric_audit", data_dir)
+    return maintain_audit(events, telemetry, metrics.unionByName(totals), location, (G.ALWAYS_15M, G.ALWAYS_1H, G.ALWAYS_1D))

@@ -8,7 +8,8 @@ decoding those before it.  Frequent ids are small in common vocabularies and
 take one byte.
 
 A shard is a row of a Parquet table: its documents' ids and sizes, and the
-codes of all their tokens.  Shards hold ascending, separate ranges of doc_id.
+codes of all their tokens.  Each task writes the shards of one range of doc_id
+(``part``), in order, and notes how many tokens it wrote before each.
 Spark writes and commits them, so a lost executor leaves no half shard.
 
 A null text counts as an empty one and has only the end token; null doc_ids
@@ -19,13 +20,13 @@ from __future__ import annotations
 
 import re
 import struct
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +34,16 @@ from fleetflow.llm import arrays
 
 END_ID = 0
 RANK_BITS = 512
-SHARD_SCHEMA = "shard string, first_doc bigint, n_tokens bigint, docs array<bigint>, sizes array<int>, codes binary"
+SHARD_SCHEMA = "part int, before bigint, n_tokens bigint, docs array<bigint>, sizes array<int>, codes binary"
 TOKEN_SCHEMA = "doc_id bigint, start bigint, tokens array<int>"
-#: Distinct pieces of text whose ids a task remembers.
+#: A word with the white space before it.  Latin letters and digits end at ASCII punctuation,
+#: which starts a new word.  (Python also takes \x1c to \x1f for white space, Unicode does not.)
+_SPACE, _LATIN = r"[^\S\x1c-\x1f]*+", r"[0-9A-Za-zÀ-ÖØ-öø-ſ]++"
+WORDS = rf"{_SPACE}{_LATIN}(?![^\s!-/:-@\[-`{{-~])|{_SPACE}[\S\x1c-\x1f]++|\s+"
+#: Distinct words whose ids a worker remembers; above that it forgets the older ones.
 REMEMBERED = 400_000
+#: Longer words, in characters, are not remembered.
+LONG_WORD = 40
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -95,39 +102,37 @@ class Codes:
 
 
 class Encoder:
-    """A byte-level tokenizer that remembers the ids of pieces it has seen.
+    """A byte-level tokenizer that remembers the ids of words it has seen.
 
-    The tokenizer merges only inside the pieces its split pattern makes, so a
-    text's ids are those of its pieces in order.  Texts that contain one of
-    its special tokens go to the tokenizer whole.
+    Such a tokenizer never joins a character with white space after it, nor a
+    letter with punctuation, so a text's ids are those of its words in order.
+    Texts that contain one of its special tokens go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
-        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.pieces = regex.compile(
-            r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-        ).findall
+        self.words = re.compile(WORDS).findall
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, text: str) -> list[int]:
-        if self.special(text):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        pieces = self.pieces(text)
-        known = self.known
-        try:
-            return list(chain.from_iterable([known[p] for p in pieces]))
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = list({p for p in pieces if p not in known})
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = found.ids
-            return list(chain.from_iterable([known[p] for p in pieces]))
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        words = [[text] if self.special(text) else self.words(text) for text in texts]
+        new = list(set().union(*words).difference(self.known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = found.ids
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        encoded = [b"".join(map(self.known.__getitem__, parts)) for parts in words]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.known[word]
+        if len(self.known) > REMEMBERED:
+            for word in list(islice(self.known, REMEMBERED // 2)):
+                del self.known[word]
+        return encoded
 
 
 @lru_cache(maxsize=1)
@@ -141,23 +146,26 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     ``tokenizer`` is a byte-level tokenizer file that every executor can read.
     """
 
+    end = struct.pack("<I", end_id)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer)
+        part, before, ids_of = TaskContext.get().partitionId(), 0, encoder(tokenizer)
         for batch in arrays.chunks(batches):
-            tokens = [[*ids_of(t or ""), end_id] for t in batch.column("text").to_pylist()]
-            sizes = np.fromiter(map(len, tokens), np.int32, len(tokens))
-            ids = np.fromiter(chain.from_iterable(tokens), np.uint32, int(sizes.sum()))
+            tokens = [ids + end for ids in ids_of(batch.column("text").fill_null("").to_pylist())]
+            sizes = np.fromiter(map(len, tokens), np.int32, len(tokens)) // 4
+            ids = np.frombuffer(b"".join(tokens), "<u4")
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([uuid.uuid4().hex]),
-                    batch.column("doc_id").slice(0, 1),
+                    pa.array([part], pa.int32()),
+                    pa.array([before], pa.int64()),
                     pa.array([len(ids)], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, len(tokens)], pa.int32()), batch.column("doc_id")),
                     arrays.lists(sizes, np.array([0, len(sizes)])),
                     pa.array([pack(ids)], pa.binary()),
                 ],
-                ["shard", "first_doc", "n_tokens", "docs", "sizes", "codes"],
+                ["part", "before", "n_tokens", "docs", "sizes", "codes"],
             )
+            before += len(ids)
 
     columns = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     ordered = columns.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -167,9 +175,10 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Per document: doc_id, the number of ids before it in all files, and its ids."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    before = Window.orderBy("first_doc", F.element_at("docs", -1), "shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-    placed = shards.join(starts, "shard").select("start", "docs", "sizes", "codes")
+    # One row for each task that wrote, however many tokens there are: small enough for one window and a broadcast.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    placed = shards.join(F.broadcast(parts), "part").select((F.col("offset") + F.col("before")).alias("start"), "docs", "sizes", "codes")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

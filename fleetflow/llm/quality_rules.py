@@ -24,6 +24,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Documents that the rules' costs and rejection rates are measured on.
 SAMPLE_ROWS = 1000
+#: Times that each rule is run over the sample; the quickest run counts.
+TIMED_RUNS = 2
 
 
 @dataclass(frozen=True)
@@ -104,23 +106,42 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def ordered(documents: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejections per second on a sample of the documents (doc_id, text), most first.
+def _seconds(df: DataFrame) -> list[float]:
+    """How long some runs of a small query take, after one that compiles it."""
+    df.first()
+    found = []
+    for _ in range(TIMED_RUNS):
+        began = time.perf_counter()
+        df.first()
+        found.append(time.perf_counter() - began)
+    return found
+
+
+def measured(documents: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> dict[str, tuple[float, float]]:
+    """Each rule's cost in seconds and its share of rejections on a random sample of about ``sample_rows`` documents.
 
-    The sample is the first ``sample_rows`` documents that Spark comes to, so
-    that taking it does not touch the others.
+    A rule is timed from the text on, with all that it has to compute, and what
+    a query without any rule takes is subtracted.  Costs that disappear in the
+    spread of that query's times count as equal.
     """
     texts = documents.select("text")
-    sample = documents.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
-    sample = tables.stored(with_measures(sample), "rule-sample")
-    gain = {}
+    share = min(1.0, sample_rows / max(texts.count(), 1))
+    sample = tables.stored(texts.sample(share, seed=1).repartition(1), "rule-sample").coalesce(1)
+    nothing = _seconds(sample.agg(F.sum(F.length("text"))))
+    least, spread = min(nothing), max(nothing) - min(nothing)
+    found = {}
     for rule in rules:
-        rejected = sample.agg(F.count_if(rule.rejects), F.count(F.lit(1)))
-        rejected.first()  # compiles the expression
-        began = time.perf_counter()
-        n, total = rejected.first()
-        gain[rule.name] = (n + 1) / (total + 2) / (time.perf_counter() - began)
-    return sorted(rules, key=lambda rule: -gain[rule.name])
+        judged = with_measures(sample).agg(F.count_if(rule.rejects), F.count(F.lit(1)))
+        cost = max(min(_seconds(judged)) - least, spread)
+        n, total = judged.first()
+        found[rule.name] = cost, (n + 1) / (total + 2)
+    return found
+
+
+def ordered(documents: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """The rules by rejections per second on a sample of the documents (doc_id, text), most first."""
+    found = measured(documents, rules, sample_rows)
+    return sorted(rules, key=lambda rule: -found[rule.name][1] / found[rule.name][0])
 
 
 def verdict(rules: list[Rule]) -> Column:

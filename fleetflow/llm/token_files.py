@@ -18,6 +18,7 @@ come first; repeated documents are stored each on its own.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -41,7 +42,9 @@ TOKEN_SCHEMA = "doc_id bigint, start bigint, tokens array<int>"
 _SPACE, _LATIN = r"[^\S\x1c-\x1f]*+", r"[0-9A-Za-zÀ-ÖØ-öø-ſ]++"
 WORDS = rf"{_SPACE}{_LATIN}(?![^\s!-/:-@\[-`{{-~])|{_SPACE}[\S\x1c-\x1f]++|\s+"
 #: Distinct words whose ids a worker remembers; above that it forgets the older ones.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+#: Words that the tokenizer gets at a time.
+WORDS_A_STEP = 2_000
 #: Longer words, in characters, are not remembered.
 LONG_WORD = 40
 
@@ -110,6 +113,8 @@ class Encoder:
     """
 
     def __init__(self, path: str):
+        # Spark already runs a task on every core; threads of the tokenizer's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -122,9 +127,11 @@ class Encoder:
         """The ids of each text as little-endian 32-bit integers."""
         words = [[text] if self.special(text) else self.words(text) for text in texts]
         new = list(set().union(*words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
-            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for at in range(0, len(new), WORDS_A_STEP):
+            step = new[at : at + WORDS_A_STEP]
+            for word, found in zip(step, self.tokenizer.encode_batch_fast(step, add_special_tokens=False)):
+                ids = found.ids
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         encoded = [b"".join(map(self.known.__getitem__, parts)) for parts in words]
         for word in new:
             if len(word) > LONG_WORD:

@@ -312,6 +312,19 @@ def test_language_model(spark, documents, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_rare_words_are_predicted_from_their_contexts(spark):
+    """Contexts count however small their share of a large corpus is."""
+    rare = "alpha beta gamma delta"  # made up for the test, five times among 60,000 other words
+    rows = [(i, rare) for i in range(5)] + [(100 + i, " ".join(f"n{(i * 600 + k) * 7919 % 5003}" for k in range(600))) for i in range(100)]
+    rows += [(1000, rare), (1001, "delta gamma beta alpha")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    known, reversed_ = found[1000], found[1001]
+    assert known.n_known == reversed_.n_known == 5 and abs(known.base_score - reversed_.base_score) < 1e-9
+    assert known.score > reversed_.score + 5
+    assert known.train_tokens == 60_000 + 20 + 105
+
+
 def test_quality_rules(documents, empty):
     rows = {r.doc_id: r for r in quality_rules.with_measures(documents).collect()}
     assert (rows[5].n_words, rows[5].n_repeat_words, rows[0].n_words, rows[4].n_symbols) == (9, 9, 0, 4)

@@ -179,8 +179,8 @@ def test_exact_copies_are_found_wherever_their_phrases_stand(spark):
     assert found == {(2, 30, 80, 90), (4, 0, 60, 0), (4, 60, 120, 160)}
 
 
-def test_every_earlier_near_copy_of_a_passage_counts(spark):
-    """In a family of variants the only near copy can be neither the first nor the one just before."""
+def family_of_variants(spark):
+    """Eight texts with variants of one passage, then eight with a near copy of one of these each."""
     draw = random.Random(4)
 
     def variant(words, changes):
@@ -193,11 +193,20 @@ def test_every_earlier_near_copy_of_a_passage_counts(spark):
     far = [variant(base, range(3 + i, 60, 12)) for i in range(8)]  # each at a similarity far below the limit
     texts = [*far, *(variant(words, [30]) for words in far)]
     texts = [[f"x{i}a{k}" for k in range(20)] + words + [f"y{i}a{k}" for k in range(20)] for i, words in enumerate(texts)]
-    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
-    found = {(r.doc_id, r.source_id) for r in repeated_passages.repeated_passages(docs).collect()}
+    return spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+
+
+def test_every_earlier_near_copy_of_a_passage_counts(spark):
+    """In a family of variants the only near copy can be neither the first nor the one just before."""
+    found = {(r.doc_id, r.source_id) for r in repeated_passages.repeated_passages(family_of_variants(spark)).collect()}
     assert found == {(i + 8, i) for i in range(8)}
 
 
+def test_near_copies_inside_a_family_are_cut(spark):
+    left = {r.doc_id: len(r.text.split()) for r in repeated_passages.remove_repeated_passages(family_of_variants(spark)).collect()}
+    assert all(left[i] == 100 and left[i + 8] < 50 for i in range(8))
+
+
 def test_copies_with_repeated_phrases_are_not_lost():
     draw = np.random.default_rng(5)
     for _ in range(200):

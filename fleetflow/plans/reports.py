@@ -9,9 +9,6 @@ any time cut, so intervals crossing a report edge are complete.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +20,7 @@ from fleetflow.operators import inspection, metrics_table as M, missing_events a
 from fleetflow.plans import grids as G
 from fleetflow.session import checkpoint_root, use_utc
 from fleetflow.sources import tables
+from fleetflow.sources.tables import table_location
 
 STATE_TABLE_NAME = "vehicle_state"
 
@@ -46,13 +44,6 @@ def _intervals_near(spark: SparkSession, data_dir: str, grid) -> DataFrame:
 # --- the vehicle state table -------------------------------------------------
 
 
-def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table made from a data folder is stored, in the session's warehouse folder."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return os.path.join(warehouse, name, folder)
-
-
 def state_table_location(spark: SparkSession, data_dir: str) -> str:
     """Where the vehicle state table of a data folder is stored."""
     return table_location(spark, data_dir, STATE_TABLE_NAME)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -313,6 +315,28 @@ def test_dropout_equals_merging_step_by_step():
         assert encoder(np.array([doc]), ["unbelievably"]) == [[p for _, p in parts]]
 
 
+def test_new_words_cost_no_memory_and_little_time():
+    """Encoding a text of words that never come back takes a few array steps, not some for each word."""
+    encoder, draw = sentence_pieces.Encoder(tokenizer("piece_bpe_32k.model"), 0.1, 1), random.Random(6)
+    text = " ".join("".join(draw.choices("aeinorst", k=7)) for _ in range(30_000))
+    calls = 0
+
+    def count(frame, event, _):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    tracemalloc.start()
+    sys.setprofile(count)
+    try:
+        (ids,) = encoder(np.array([1]), [text])
+    finally:
+        sys.setprofile(None)
+    assert calls < 30_000 < len(ids)
+    del ids
+    assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    tracemalloc.stop()
+
+
 def test_language_model(spark, documents, empty):
     found = {r.doc_id: r for r in language_model.score_texts(documents, F.col("doc_id") != 7).collect()}
     assert len(found) == len(ODD_TEXTS) and found[0].n_tokens == 1 and found[7].n_known == 71

@@ -257,6 +257,22 @@ def test_ids_of_words_are_those_of_the_text():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(part)] == [e.ids for e in own]
 
 
+def test_words_of_letters_are_merged_without_being_split():
+    encoder = token_files.Encoder(tokenizer("byte_bpe_50k.json"))
+    text, own, split = "Plain words, déjà ſeen Ŧwice; it's 3 more  and\tso on", encoder.tokenizer, []
+
+    class Recorder:
+        model = own.model
+
+        def encode_batch_fast(self, words, **options):
+            split.extend(words)
+            return own.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = encoder.known.tokenizer = Recorder()
+    assert np.frombuffer(encoder([text])[0], "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
+    assert not {"Plain", " words", " déjà", " ſeen", " Ŧwice", " on"} & set(split) and " 3" in split
+
+
 def test_token_files_round_trip(spark, documents, empty, scratch):
     from tokenizers import Tokenizer
 

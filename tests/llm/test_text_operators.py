@@ -87,6 +87,23 @@ def test_families_of_near_copies_keep_every_link(spark):
     assert len(set(smallest)) > 3 and {r.doc_id: r.component_id for r in found} == dict(enumerate(smallest))
 
 
+def test_families_under_the_threshold_leave_few_pairs_to_confirm(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [" ".join(f"x{draw.random()}" if draw.random() < 0.06 else w for w in WORDS) for _ in range(100)]
+    counted, stored = [], near_duplicates.stored
+
+    def count(df, name):
+        out = stored(df, name)
+        counted.extend([out.count()] if name == "candidates" else [])
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stored", count)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(rows, shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(100)}
+    assert sum(counted) < 1000  # of 4950 pairs, most at similarities of 0.6 to 0.7
+
+
 def test_contamination_phrases_and_proximity(spark, documents, empty):
     items = spark.createDataFrame([("a", " ".join(WORDS[5:20])), ("b", "one"), ("c", None), ("a", "")], "item_id string, text string")
     found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination.contamination_report(documents, items).collect()}

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import sys
+import time
 import tracemalloc
 
 import numpy as np
@@ -24,6 +25,7 @@ from fleetflow.llm import (
     repeated_bytes,
     repeated_passages,
     sentence_pieces,
+    tables,
     token_files,
     toxicity,
 )
@@ -391,6 +393,25 @@ def test_rare_words_are_predicted_from_their_contexts(spark):
     assert known.train_tokens == 60_000 + 20 + 105
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {b for b in blocks.getAllBlocks().mkString(" ").split() if b.startswith("shuffle_")}
+    before = shuffled()
+    numbers = tables.stored(spark.range(1000).repartition(4, "id"), "numbers")
+    for _ in range(100):  # they are removed in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before and numbers.count() == 1000
+
+
+def test_squeezed_numbers_come_back():
+    values, cuts = np.array([5, 1 << 40, 7, 0, 2**63], np.uint64), np.array([0, 2, 2, 5])
+    rows = pa.table({"n": np.diff(cuts).astype(np.int32), "x": language_model.squeezed(values, cuts), "y": language_model.squeezed(values, cuts, 6)})
+    assert language_model.expanded(rows, "x", np.uint64).tolist() == values.tolist()
+    assert language_model.expanded(rows, "y", np.uint64, 6).tolist() == [5, 1 << 40, 7, 0, 0]
+
+
 def test_quality_rules(documents, empty):
     rows = {r.doc_id: r for r in quality_rules.with_measures(documents).collect()}
     assert (rows[5].n_words, rows[5].n_repeat_words, rows[0].n_words, rows[4].n_symbols) == (9, 9, 0, 4)

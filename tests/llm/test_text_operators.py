@@ -372,6 +372,23 @@ def test_new_words_cost_no_memory_and_little_time():
     tracemalloc.stop()
 
 
+def test_stored_in_buckets(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None)], "key int, text string")
+    kept = tables.stored(rows, "buckets", by="key", parts=3)
+    assert kept.schema == rows.schema
+    assert sorted(kept.collect(), key=str) == sorted(rows.collect(), key=str)
+    sizes = kept.groupBy("key").applyInArrow(lambda x: pa.table({"n": pa.array([len(x)], pa.int64())}), "n bigint")
+    assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.n for r in sizes.collect()) == [1, 1, 2]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("stored_")]
+
+
+def test_language_model_shuffles_texts_once(documents):
+    plan = language_model.score_texts(documents, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1  # the answers
+
+
 def test_language_model(spark, documents, empty):
     found = {r.doc_id: r for r in language_model.score_texts(documents, F.col("doc_id") != 7).collect()}
     assert len(found) == len(ODD_TEXTS) and found[0].n_tokens == 1 and found[7].n_known == 71

live_metric_audit: reserve no disk for small state stores

Symptom: the live audit used over 0.3 GB of disk on the smallest tables and was stopped for it, so its CPU use could not be measured.
Evidence: every partition of every stateful step has its own RocksDB store, and each reserved megabytes that it never filled.
Fix: stores that streams keep on disk no longer reserve space ahead of writing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1190 -> 894 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3547 -> 1563 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 1 GB of input CPU 1150 -> 992 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -24,8 +24,11 @@ from fleetflow.sources import schemas
 LOG, QUARANTINE = "log", "quarantine"
 QUARANTINE_SCHEMA = T.StructType([*schemas.VEHICLE_EVENTS.fields, T.StructField("reason", T.StringType())])
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: There is a store for every partition, most of them small: without the second setting each reserves megabytes.
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @contextmanager
@@ -34,15 +37,17 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     A stream that has a checkpoint goes on with the store it began with.
     """
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _ON_DISK}
+    for name, value in _ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_STATE_STORE)
-        else:
-            spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def take_in_events(events: DataFrame, location: str) -> None:

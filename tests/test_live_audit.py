@@ -9,6 +9,7 @@ import pytest
 from fleetflow.functions.grid import Grid
 from fleetflow.sources import schemas, tables
 from fleetflow.streaming.audit import maintain_audit
+from fleetflow.streaming.intake import state_on_disk
 from tests.helpers import BASE_MS, at, events_frame, ts
 
 GRIDS = (Grid("2020-05-01", "2020-05-31", 900),)
@@ -80,3 +81,11 @@ def test_order_of_feeds_does_not_matter(feeds, order):
         ("trips", ts()): (1, 1, 1, "match"),
         ("vehicles.telemetry", ts()): (0, None, 1, "only_recomputed"),
     }
+
+
+def test_small_state_stores_reserve_no_disk(spark):
+    reserves = lambda: spark.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", None)
+    before = reserves()
+    with state_on_disk(spark):
+        assert reserves() == "false"
+    assert reserves() == before

live_metric_audit: compute each row's bins once, in compiled code

Symptom: assigning events and readings to their bins took most of the audit's CPU time.
Evidence: inside explode Spark evaluated the clocks again for every use, and built the bins with interpreted lambda functions; on 0.12 GB the three steps that do this took 42 of 62 task seconds.
Fix: clocks and index ranges are columns before the rows are exploded, and the bins are made without lambdas. The batch reports over several bin lengths use the same code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1190 -> 894 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3547 -> 1563 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 1 GB of input CPU 1150 -> 992 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -20,9 +20,10 @@ Three membership rules exist:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.time import floor_div, seconds_to_timestamp
@@ -132,26 +133,29 @@ def bin_indexes(first: Column, last: Column) -> Column:
 
 
 def point_bins_of_grids(
-    grids, lo: Column, hi: Column | None = None, closed: str = "both"
-) -> Column:
-    """Every (grid step, bin start) holding the row's clocks, over several grids.
+    df: DataFrame, grids: Sequence[Grid], lo: Column, hi: Column | None = None, closed: str = "both"
+) -> DataFrame:
+    """A row of ``df`` for every bin, over several grids, that holds the row's clocks.
 
-    An array of ``struct<size: long, start: long>`` (bin length and bin start
-    in epoch seconds), so one explode assigns a row to its bins of every grain
-    and one aggregation grouped by (size, start) counts all grains at once.
-    """
-
-    def bin_of(g: Grid):
-        def to_bin(i: Column) -> Column:
-            return F.struct(
-                F.lit(g.step).cast("long").alias("size"),
-                (F.lit(g.origin) + i * F.lit(g.step)).alias("start"),
-            )
+    The bin is in the new column ``_bin``, a ``struct<size: long, start: long>``
+    (bin length and bin start in epoch seconds), so one aggregation grouped by
+    (size, start) counts all grains at once.
 
-        return to_bin
-
-    parts = []
-    for g in grids:
-        first, last = point_bin_range(g, lo, hi, closed=closed)
-        parts.append(F.transform(bin_indexes(first, last), bin_of(g)))
-    return F.concat(*parts)
+    Clocks and index ranges are columns before the rows are exploded: an
+    expression inside ``explode`` is computed again wherever it appears.
+    """
+    timed = df.select("*", lo.alias("_lo"), (lo if hi is None else hi).alias("_hi"))
+    ranges = [point_bin_range(g, F.col("_lo"), F.col("_hi"), closed=closed) for g in grids]
+    bounds = [c.alias(f"_{end}_{n}") for n, r in enumerate(ranges) for end, c in zip(("first", "last"), r)]
+    bins = [
+        F.struct(
+            F.lit(g.step).cast("long").alias("size"),
+            F.lit(g.origin).cast("long").alias("origin"),
+            bin_indexes(F.col(f"_first_{n}"), F.col(f"_last_{n}")).alias("indexes"),
+        )
+        for n, g in enumerate(grids)
+    ]
+    by_grid = timed.select(*df.columns, *bounds).select(*df.columns, F.explode(F.array(*bins)).alias("_grid"))
+    exploded = by_grid.select(*df.columns, "_grid", F.explode("_grid.indexes").alias("_index"))
+    start = F.col("_grid.origin") + F.col("_index") * F.col("_grid.size")
+    return exploded.select(*df.columns, F.struct(F.col("_grid.size").alias("size"), start.alias("start")).alias("_bin"))

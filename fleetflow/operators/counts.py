@@ -148,10 +148,8 @@ def _by_grain(
     on_grid = [reduce(and_, (_ms_within(F.col(c), grid, closed) for c in clocks)) for grid in grids]
     seconds = [ms_to_seconds(F.col(c)) for c in clocks]
     lo, hi = (F.least(*seconds), F.greatest(*seconds)) if len(seconds) > 1 else (seconds[0], seconds[0])
-    bins = point_bins_of_grids(grids, lo, hi, closed=closed)
-    exploded = df.filter(reduce(or_, on_grid)).select(
-        F.explode(bins).alias("_bin"), name.alias("qa_name"), value.alias("_value")
-    )
+    named = df.filter(reduce(or_, on_grid)).select(*clocks, name.alias("qa_name"), value.alias("_value"))
+    exploded = point_bins_of_grids(named, grids, lo, hi, closed=closed).select("_bin", "qa_name", "_value")
     if distinct:
         exploded = exploded.dropDuplicates()
     return (

@@ -97,9 +97,7 @@ def snapshot_rollup(snapshots: DataFrame, grids: Sequence[Grid]) -> DataFrame:
     exist are summarised, so ``min`` is never 0.
     """
     t = F.unix_seconds(F.col("timebin"))
-    exploded = snapshots.select(
-        "state", "count", F.explode(point_bins_of_grids(grids, t)).alias("_bin")
-    )
+    exploded = point_bins_of_grids(snapshots.select("timebin", "state", "count"), grids, t)
     summary = exploded.groupBy(
         F.col("_bin.start").alias("start"), F.col("_bin.size").alias("size"), "state"
     ).agg(

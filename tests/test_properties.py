@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetflow.functions.grid import Grid, bin_indexes, interval_bin_range, point_bin_range
+from fleetflow.functions.grid import Grid, bin_indexes, interval_bin_range, point_bin_range, point_bins_of_grids
 from fleetflow.functions.rules import FLEET_LIFECYCLE, EVENT_STATES
 from fleetflow.operators import occupancy, snapshots, states
+from fleetflow.operators.counts import event_counts_by_grain
 from tests.helpers import BASE_S, events_frame
 
 GRID = Grid(BASE_S, BASE_S + 10 * 900 + 123, 900)
@@ -67,6 +68,30 @@ def test_bin_arithmetic_matches_brute_force(spark):
             assert r["interval"] == _interval_bins(GRID, r["a"], r["b"]), (r["a"], r["b"])
 
 
+@pytest.mark.parametrize("closed", ["both", "left"])
+def test_bins_of_several_grids(spark, closed):
+    grids = (GRID, Grid(BASE_S, BASE_S + 7200, 3600))
+    edges = [GRID.origin + k * 900 for k in range(-2, 14)]
+    rng = random.Random(11)
+    rows = [(i, rng.choice(edges) + rng.choice([-1, 0, 1]), rng.choice([0, 1, 900, 3600])) for i in range(300)]
+    rows += [(300, BASE_S, 0), (300, BASE_S, 0)]
+    df = spark.createDataFrame([(i, a, a + more) for i, a, more in rows], "id long, a long, b long")
+    exploded = point_bins_of_grids(df, grids, F.col("a"), F.col("b"), closed=closed)
+    inside = {"both": _closed_bins, "left": _left_bins}[closed]
+    expected = [
+        (i, g.step, g.origin + k * g.step) for i, a, more in rows for g in grids for k in inside(g, [a, a + more])
+    ]
+    assert sorted((r["id"], r["_bin"]["size"], r["_bin"]["start"]) for r in exploded.collect()) == sorted(expected)
+    # All of it is compiled: functions with a lambda are interpreted for each row.
+    assert "lambda" not in exploded._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_without_a_clock_are_in_no_bin(spark):
+    ms = BASE_S * 1000 + 1000
+    events = events_frame(spark, [{"id": i, "event_type": "trip_end", "timestamp": t, "recorded": r} for i, (t, r) in enumerate([(ms, ms), (None, ms), (ms, None), (None, None)])])
+    assert [r.qa_count for r in event_counts_by_grain(events, [GRID]).collect()] == [1]
+
+
 def test_forty_valid_pairs():
     pairs = FLEET_LIFECYCLE.valid_pairs()
     assert len(pairs) == 40

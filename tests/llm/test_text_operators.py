@@ -372,6 +372,22 @@ def test_new_words_cost_no_memory_and_little_time():
     tracemalloc.stop()
 
 
+def test_a_hub_of_many_lists_is_no_join_key(spark):
+    # key: (id, part) of the documents in its list
+    lists = {1: [(5, 5), (7, 3), (9, 9)], 2: [(5, 5), (8, 8)], 3: [(7, 3), (3, 3)], 4: [(6, 6)], 5: [(5, 5), (5, 5), (9, 9)]}
+    posts = spark.createDataFrame([(k, *x) for k, rows in lists.items() for x in rows], "key long, id long, part long")
+    for turn in near_duplicates.HUB_TURNS:
+        found = near_duplicates._undecided(posts, turn)
+        expected = []
+        for key, rows in lists.items():
+            hub, hub_part = min(rows, key=lambda x: x[0] ^ turn)
+            first = min(part for _, part in rows)
+            expected += [(key, *x, hub, hub_part, first) for x in rows if len({part for _, part in rows}) > 1]
+        got = found.select("key", "id", "part", "hub", "hub_part", "first_part").collect()
+        assert sorted(map(tuple, got)) == sorted(expected)
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_in_buckets(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None)], "key int, text string")
     kept = tables.stored(rows, "buckets", by="key", parts=3)
